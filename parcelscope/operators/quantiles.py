@@ -23,6 +23,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelscope.session import cut_lineage
+
 DEFAULT_BUCKETS = 128
 DEFAULT_ACCURACY = 10000
 
@@ -49,9 +51,9 @@ def value_ranks(
     """Distinct non-NULL (group, value) rows with ``_n`` (rows holding it) and ``_below`` (rows of the group with a
     strictly smaller value).  Each column in ``sum_cols`` gets its sum ``<c>`` and its below-sum ``<c>_below``."""
     g = list(group_cols)
-    counts = df.where(F.col(value_col).isNotNull()).groupBy(*g, value_col).agg(
+    counts = cut_lineage(df.where(F.col(value_col).isNotNull()).groupBy(*g, value_col).agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(c) for c in sum_cols]
-    )
+    ))
     probs = [i / buckets for i in range(1, buckets)]
     cuts = counts.groupBy(*g).agg(F.percentile_approx(value_col, probs, accuracy).alias("_cuts"))
     v = F.col(value_col)
@@ -94,7 +96,7 @@ def exact_percentiles(
     """Per group: row count ``_count`` and, for each named probability, the percentile by linear interpolation
     between closest ranks (position (n - 1) p), over non-NULL values."""
     g = list(group_cols)
-    ranks = value_ranks(df, g, value_col, buckets=buckets)
+    ranks = cut_lineage(value_ranks(df, g, value_col, buckets=buckets))
     totals = ranks.groupBy(*g).agg(F.sum("_n").alias("_count"))
     wanted = F.array(*[
         F.struct(F.lit(name).alias("_name"), F.lit(float(p)).alias("_p")) for name, p in probs.items()
@@ -131,6 +133,13 @@ def fill_with_group_median(df: DataFrame, group_cols: Sequence[str], cols: Seque
     ).select(*g, "_s._col", "_s._val")
     med = exact_percentiles(stacked, g + ["_col"], "_val", {"_median": 0.5}, buckets=buckets)
     wide = med.groupBy(*g).agg(*[F.max(F.when(F.col("_col") == c, F.col("_median"))).alias(f"_med_{c}") for c in cols])
+    if not g:
+        # A whole-table median is one row of numbers: it is applied as literals, not joined.
+        row = wide.collect()[0]
+        return df.select(*[
+            (F.coalesce(F.col(c), F.lit(row[f"_med_{c}"]).cast(df.schema[c].dataType)) if c in cols else F.col(c)).alias(c)
+            for c in df.columns
+        ])
     joined = join_on_groups(df, wide, g, "left")
     return joined.select(
         *[

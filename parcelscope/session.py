@@ -38,3 +38,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(d)
         d = spark.sparkContext.getCheckpointDir() or d
     return d.rstrip("/")
+
+
+def cut_lineage(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the stored copy.
+
+    Used where one intermediate result feeds several branches of a plan: each branch then reads the stored
+    rows instead of recomputing (and re-planning) everything upstream, and a lost executor costs a re-read,
+    not a recomputation from the raw tables."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
