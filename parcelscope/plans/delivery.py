@@ -17,13 +17,17 @@ from pyspark.sql import functions as F
 from parcelscope.operators.quantiles import box_stats, join_on_groups
 from parcelscope.plans.facts import Facts, pct, ratio, share_of_total
 
-STATUS = F.when(F.col("is_late") == 1, F.lit("Late")).otherwise(F.lit("On-Time"))
+
+
+def delivery_status() -> F.Column:
+    """'Late' or 'On-Time' from ``is_late``."""
+    return F.when(F.col("is_late") == 1, F.lit("Late")).otherwise(F.lit("On-Time"))
 
 
 def late_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of late and on-time deliveries among delivered orders."""
     d = Facts(spark, data_dir).orders().where(F.col("is_delivered") == 1)
-    g = d.groupBy(STATUS.alias("delivery_status")).agg(F.count(F.lit(1)).alias("orders"))
+    g = d.groupBy(delivery_status().alias("delivery_status")).agg(F.count(F.lit(1)).alias("orders"))
     return g.select("delivery_status", "orders", share_of_total("orders").alias("share_pct"))
 
 
@@ -47,7 +51,7 @@ def _delivered_ratios(spark: SparkSession, data_dir: str, cap: float) -> DataFra
     f = Facts(spark, data_dir)
     d = f.orders().where(F.col("is_delivered") == 1).select("order_id", "is_late")
     return d.join(f.order_freight(), "order_id").where(F.col("freight_to_price_ratio") < cap).select(
-        STATUS.alias("delivery_status"), "freight_to_price_ratio"
+        delivery_status().alias("delivery_status"), "freight_to_price_ratio"
     )
 
 
@@ -73,7 +77,7 @@ def review_mix_by_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     f = Facts(spark, data_dir)
     d = f.orders().where(F.col("is_delivered") == 1).select("order_id", "is_late")
     r = d.join(f.latest_scores().where(F.col("review_score").isNotNull()), "order_id")
-    cells = r.groupBy(STATUS.alias("delivery_status"), "review_score").agg(F.count(F.lit(1)).alias("n"))
+    cells = r.groupBy(delivery_status().alias("delivery_status"), "review_score").agg(F.count(F.lit(1)).alias("n"))
     cells = cells.withColumn("_pct", F.lit(100.0) * F.col("n") / F.sum("n").over(Window.partitionBy("delivery_status")))
     return cells.groupBy("delivery_status").agg(
         *[F.max(F.when(F.col("review_score") == s, F.col("_pct"))).alias(f"score_{s}") for s in range(1, 6)]

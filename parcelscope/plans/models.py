@@ -39,6 +39,17 @@ from parcelscope.plans.features import NUMERIC_FEATURES, model_feature_rows
 from parcelscope.session import checkpoint_dir, cut_lineage
 from parcelscope.sources.tables import read_score_requests
 
+def _ship_kernels() -> None:
+    """Pickle the attribution kernels by value into Python tasks, so executors need no installed copy of
+    this package."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(TS)
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 MODEL_ORDER: tuple[str, ...] = ("logistic", "random_forest", "boosted_trees")
 STORE_VERSION = "1"
 
@@ -313,6 +324,7 @@ def _attribution_frame(t: Trained, df: DataFrame, key: str = "order_id") -> tupl
     value.  Trees are explained with Tree SHAP inside ``mapInPandas`` (one Arrow batch at a time); a logistic
     winner with coefficient x (value - training mean)."""
     spark = t.store.spark
+    _ship_kernels()
     names = t.meta.feature_names
     cols = [f"f_{i}" for i in range(len(names))]
     fm = _feature_matrix(t, df).select(key, *cols)
@@ -386,6 +398,7 @@ def evaluate_late_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_boosted_model(spark: SparkSession, data_dir: str, checkpoints: tuple[int, ...] = (50, 100, 150, 200)) -> DataFrame:
     """Test AUC and F1 of the boosted model using only its first 50, 100, 150 and 200 trees."""
     t = train_all(spark, data_dir)
+    _ship_kernels()
     trees, scale = _tree_ensemble(t, "boosted_trees")
     names = t.meta.feature_names
     cols = [f"f_{i}" for i in range(len(names))]

@@ -185,3 +185,39 @@ def check_catalog(spark: SparkSession, data_dir: str, lake: Lake | None = None)
     lake = _lake(spark, lake)
     load_raw_tables(spark, data_dir, lake=lake).collect()
     return catalog_check(spark, lake)
+
+
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "multiLine": "true"}
+
+
+def write_csv_extract(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a headed CSV folder (NULL as an empty field, empty text as ``""``) and read it back with
+    the same schema."""
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    return df.sparkSession.read.schema(df.schema).options(**CSV_OPTIONS).csv(path)
+
+
+def export_bi_extracts(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Write three headed CSV extracts for a dashboard tool (order master, raw items, model features) into a
+    new folder of the lake, and report rows and columns as read back."""
+    from parcelscope.plans.features import model_feature_rows
+
+    lake = _lake(spark, lake)
+    raw = RawTables(spark, data_dir)
+    clean = {
+        "clean_orders": C.clean_orders(raw.raw_orders),
+        "clean_payments": C.clean_payments(raw.raw_order_payments),
+        "clean_customers": C.clean_customers(raw.raw_customers),
+        "clean_sellers": C.clean_sellers(raw.raw_sellers),
+    }
+    extracts = {
+        "orders_master": _build_master(raw, clean),
+        "order_items": raw.raw_order_items,
+        "model_features": model_feature_rows(spark, data_dir),
+    }
+    parts = []
+    for name, df in extracts.items():
+        back = write_csv_extract(df, lake.path(f"extracts/{name}"))
+        parts.append(back.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("extract_name"), "row_count", F.lit(len(df.columns)).alias("column_count")))
+    return reduce(DataFrame.unionByName, parts)

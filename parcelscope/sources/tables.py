@@ -61,3 +61,11 @@ class RawTables:
         if key not in RAW_SCHEMAS:
             raise AttributeError(name)
         return read_raw(self.spark, self.data_dir, key)
+
+
+def stream_path(data_dir: str, name: str) -> str:
+    """Path for streaming one export, whether ``<name>.parquet`` is a file or a folder of files.
+
+    The file stream source treats a plain path as its base folder, which a single file cannot be; a glob
+    that matches exactly the export's own name (a one-letter character class) is accepted for both."""
+    return f"{data_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
