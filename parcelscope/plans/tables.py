@@ -16,7 +16,7 @@ from parcelscope.operators import orders as O
 from parcelscope.plans.facts import pct
 from parcelscope.sources.lake import Lake
 from parcelscope.sources.schemas import CLEAN_TABLES, MASTER_TABLE, RAW_SCHEMAS, RAW_TABLES
-from parcelscope.sources.tables import RawTables, read_raw, read_raw_csv
+from parcelscope.sources.tables import RawTables, read_raw_checked, read_raw_csv
 
 
 def _lake(spark: SparkSession, lake: Lake | None) -> Lake:
@@ -154,7 +154,7 @@ def load_raw_tables(
     lake = _lake(spark, lake)
     audits = []
     for name in RAW_TABLES:
-        src = read_raw(spark, data_dir, name) if fmt == "parquet" else read_raw_csv(spark, f"{data_dir.rstrip('/')}/{name}", name)
+        src = read_raw_checked(spark, data_dir, name) if fmt == "parquet" else read_raw_csv(spark, f"{data_dir.rstrip('/')}/{name}", name)
         t = lake.save(src, name)
         audits.append(t.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count", F.lit(len(RAW_SCHEMAS[name].fields)).alias("column_count")

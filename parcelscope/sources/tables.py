@@ -18,7 +18,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw export with its declared schema (columns bound by name)."""
+    """Read one raw export with its declared schema; Parquet binds columns by name, so file column order does
+    not matter and no footer is read to infer a schema."""
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_raw_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """As :func:`read_raw`, but first check that the stored file has every declared column (an absent column
+    would otherwise read as NULL), and cast stored types to the declared ones."""
     schema = RAW_SCHEMAS[name]
     df = spark.read.parquet(table_path(data_dir, name))
     missing = [f.name for f in schema.fields if f.name not in df.columns]
@@ -28,8 +35,7 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = spark.read.parquet(table_path(data_dir, "score_requests"))
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in SCORE_REQUESTS_SCHEMA.fields])
+    return spark.read.schema(SCORE_REQUESTS_SCHEMA).parquet(table_path(data_dir, "score_requests"))
 
 
 def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
