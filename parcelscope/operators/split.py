@@ -23,7 +23,7 @@ def key_hash(key: Column | str, seed: int, salt: str = "") -> Column:
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
 
 
-def test_quotas(n0: int, n1: int, test_share: float) -> tuple[int, int]:
+def split_quotas(n0: int, n1: int, test_share: float) -> tuple[int, int]:
     """Test rows per class: ceil(share x n) in total, shared by largest remainder of share x class count,
     ties to the positive class."""
     total = math.ceil(round(test_share * (n0 + n1), 9))
@@ -45,7 +45,7 @@ def stratified_split(df: DataFrame, key: str, label: str, test_share: float = 0.
     Only the two class counts reach the driver."""
     h = df.withColumn("_h", key_hash(key, seed))
     counts = {r[label]: r["n"] for r in h.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    t0, t1 = test_quotas(counts.get(0, 0), counts.get(1, 0), test_share)
+    t0, t1 = split_quotas(counts.get(0, 0), counts.get(1, 0), test_share)
     spark = df.sparkSession
     k_df = spark.createDataFrame([(0, t0), (1, t1)], f"{label} int, _k long")
     th = k_smallest_threshold(h.select(label, "_h"), [label], "_h", k_df)

@@ -187,12 +187,17 @@ def check_catalog(spark: SparkSession, data_dir: str, lake: Lake | None = None)
     return catalog_check(spark, lake)
 
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "multiLine": "true"}
+# Headed CSV with double-quote quoting and escaping; NULL is written as \N so that it stays distinct from
+# empty text (written as ""); times are written without a zone.
+CSV_OPTIONS = {
+    "header": "true", "escape": '"', "quote": '"', "nullValue": "\\N",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "multiLine": "true",
+}
 
 
 def write_csv_extract(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a headed CSV folder (NULL as an empty field, empty text as ``""``) and read it back with
-    the same schema."""
+    """Write ``df`` as a headed CSV folder (NULL as ``\\N``, empty text as ``""``) and read it back with the
+    same schema."""
     df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return df.sparkSession.read.schema(df.schema).options(**CSV_OPTIONS).csv(path)
 
