@@ -52,10 +52,13 @@ def seller_prior_late_rate(spark: SparkSession, data_dir: str, buckets_per_day:
     )
 
 
-def _point_in_time(f: Facts, buckets_per_day: int) -> DataFrame:
+def _point_in_time(f: Facts, buckets_per_day: int, purchase_day: str | None = None) -> DataFrame:
     o = f.orders()
     sellers = primary_of(f.raw.raw_order_items).select("order_id", "seller_id")
-    queries = o.where(F.col("order_purchase_timestamp").isNotNull()).select(
+    asked = o.where(F.col("order_purchase_timestamp").isNotNull())
+    if purchase_day is not None:
+        asked = asked.where(F.to_date("order_purchase_timestamp") == F.lit(purchase_day).cast("date"))
+    queries = asked.select(
         "order_id", "order_purchase_timestamp", "order_delivered_customer_date", "is_late",
         (F.col("order_status") == "delivered").alias("_status_delivered"),
     ).join(sellers, "order_id")
@@ -83,11 +86,13 @@ def seller_late_rate_point_in_time(spark: SparkSession, data_dir: str, buckets_p
 
 
 def model_feature_rows(
-    spark: SparkSession, data_dir: str, point_in_time: bool = False, buckets_per_day: int = 1, fill_medians: bool = True
+    spark: SparkSession, data_dir: str, point_in_time: bool = False, buckets_per_day: int = 1, fill_medians: bool = True,
+    purchase_day: str | None = None,
 ) -> DataFrame:
     """Rows of ``model_features``.  By default: delivered orders with an estimate, items and a known product,
     with the seller history over earlier purchases.  With ``point_in_time`` every order with items is kept and
-    the history counts only deliveries completed before the purchase, so open orders can be scored."""
+    the history counts only deliveries completed before the purchase, so open orders can be scored;
+    ``purchase_day`` then limits the rows (not the history they draw on) to one purchase date."""
     f = Facts(spark, data_dir)
     o = f.orders_with_state().select(
         "order_id", "is_delivered", "is_late", "order_purchase_timestamp", "order_estimated_delivery_date",
@@ -95,6 +100,8 @@ def model_feature_rows(
     )
     if not point_in_time:
         o = o.where((F.col("is_delivered") == 1) & F.col("order_estimated_delivery_date").isNotNull())
+    elif purchase_day is not None:
+        o = o.where(F.to_date("order_purchase_timestamp") == F.lit(purchase_day).cast("date"))
     money = f.order_freight().select(
         "order_id", F.col("total_freight").alias("freight_value"), F.col("total_price").alias("price"), "freight_to_price_ratio"
     )
@@ -103,7 +110,7 @@ def model_feature_rows(
         "product_id", "product_weight_g", "product_volume_cm3"
     )
     if point_in_time:
-        hist = _point_in_time(f, buckets_per_day).select(
+        hist = _point_in_time(f, buckets_per_day, purchase_day).select(
             "order_id",
             F.coalesce(F.try_divide(F.col("known_late").cast("double"), F.col("known_deliveries")), F.lit(0.0)).alias("seller_recent_late_rate"),
         )

@@ -35,6 +35,7 @@ from parcelscope.operators.quantiles import exact_percentiles
 from parcelscope.operators.scoring import align_requests
 from parcelscope.operators.split import sample_rows as sample_by_hash
 from parcelscope.operators.split import stratified_split as split_by_hash
+from parcelscope.plans.facts import Facts
 from parcelscope.plans.features import NUMERIC_FEATURES, model_feature_rows
 from parcelscope.session import checkpoint_dir, cut_lineage
 from parcelscope.sources.tables import read_score_requests
@@ -115,11 +116,10 @@ def feature_stage(vocab: Vocabulary, medians: dict[str, float]) -> tuple[SQLTran
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> str:
-    """Hash of the input files' paths, sizes and modification times (file listing only, no content read)."""
-    parts = []
-    for t in tables:
-        listing = spark.read.format("binaryFile").load(f"{data_dir.rstrip('/')}/{t}.parquet").select("path", "length", "modificationTime")
-        parts.extend(sorted(f"{r['path']}|{r['length']}|{r['modificationTime']}" for r in listing.collect()))
+    """Hash of the input files' paths, sizes and modification times (one file listing, no content read)."""
+    paths = [f"{data_dir.rstrip('/')}/{t}.parquet" for t in tables]
+    listing = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+    parts = sorted(f"{r['path']}|{r['length']}|{r['modificationTime']}" for r in listing.collect())
     return hashlib.sha1("\n".join(parts).encode()).hexdigest()
 
 
@@ -218,18 +218,28 @@ def _metrics(scored: DataFrame) -> dict:
 
 @dataclass
 class Trained:
+    """Handle on stored models; each model is loaded at most once per handle."""
+
     store: ModelStore
     key: str
     meta: ModelMeta
     data: TrainingData | None = None
+    loaded: dict = field(default_factory=dict)
 
     def model(self, name: str | None = None) -> PipelineModel:
-        return self.store.model(self.key, name or self.meta.winner)
+        name = name or self.meta.winner
+        if name not in self.loaded:
+            self.loaded[name] = self.store.model(self.key, name)
+        return self.loaded[name]
 
     def metrics(self) -> DataFrame:
         return self.store.spark.read.parquet(self.store.path(self.key, "metrics"))
 
 
+# Handles on stored models already opened in this process, so a model is loaded once per process.
+_HANDLES: dict[tuple[str, str], Trained] = {}
+
+
 def train_all(spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings(),
               models: tuple[str, ...] = MODEL_ORDER, store: ModelStore | None = None) -> Trained:
     """Fit (or load) the models, score the test split, store metrics, models and the winner (highest F1,
@@ -238,9 +248,12 @@ def train_all(spark: SparkSession, data_dir: str, settings: TrainingSettings = T
     key = hashlib.sha1(
         (input_fingerprint(spark, data_dir, MODEL_INPUTS) + settings.key() + ",".join(models) + STORE_VERSION).encode()
     ).hexdigest()[:20]
+    cached = _HANDLES.get((store.root, key))
+    if cached is not None:
+        return cached
     meta = store.meta(key)
     if meta is not None:
-        return Trained(store, key, meta)
+        return _HANDLES.setdefault((store.root, key), Trained(store, key, meta))
     data = training_data(spark, data_dir, settings)
     train = data.rows.where(F.col("split") == "train")
     test = data.rows.where(F.col("split") == "test")
@@ -260,7 +273,7 @@ def train_all(spark: SparkSession, data_dir: str, settings: TrainingSettings = T
     data.rows.write.mode("overwrite").parquet(store.path(key, "rows"))
     meta = ModelMeta(data.feature_names, data.vocab.to_json(), data.medians, list(models), results[best]["model"])
     store.write_meta(key, meta)
-    return Trained(store, key, meta, data)
+    return _HANDLES.setdefault((store.root, key), Trained(store, key, meta, data))
 
 
 def _rows(t: Trained) -> DataFrame:
@@ -290,28 +303,54 @@ def train_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tree_ensemble(t: Trained, name: str) -> tuple[list[TS.Tree], float]:
-    """Trees of a stored forest or boosted model with weights, and the margin scale."""
+    """Trees of a stored forest or boosted model with weights, and the margin scale (cached on the handle).
+
+    The node table is read through Arrow: a few thousand rows per hundred trees."""
+    cache_key = ("trees", name)
+    if cache_key in t.loaded:
+        return t.loaded[cache_key]
     spark = t.store.spark
-    pm = t.model(name)
-    clf = pm.stages[-1]
-    data = spark.read.parquet(f"{t.store.path(t.key, name)}/stages/2_{clf.uid}/data")
-    by_tree: dict[int, list[dict]] = {}
-    for r in data.collect():
-        node = r["nodeData"].asDict(recursive=True)
-        by_tree.setdefault(r["treeID"], []).append(node)
-    if name == "boosted_trees":
-        weights = list(clf.treeWeights)
-        trees = []
-        for tid in sorted(by_tree):
-            nodes = [dict(n, _cover_first=True) for n in by_tree[tid]]
-            trees.append(TS.tree_from_nodes(nodes, weights[tid], lambda n: float(n["prediction"])))
-        return trees, 2.0
-    k = len(by_tree)
-    trees = [
-        TS.tree_from_nodes(by_tree[tid], 1.0 / k, lambda n: float(n["impurityStats"][1]) / max(float(sum(n["impurityStats"])), 1e-300))
-        for tid in sorted(by_tree)
-    ]
-    return trees, 1.0
+    clf = t.model(name).stages[-1]
+    nodes = spark.read.parquet(f"{t.store.path(t.key, name)}/stages/2_{clf.uid}/data").select(
+        "treeID", F.col("nodeData.id").alias("id"), F.col("nodeData.prediction").alias("prediction"),
+        F.col("nodeData.impurityStats").alias("stats"), F.col("nodeData.leftChild").alias("left"),
+        F.col("nodeData.rightChild").alias("right"), F.col("nodeData.split.featureIndex").alias("feature"),
+        F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
+    ).toPandas()
+    boosted = name == "boosted_trees"
+    weights = list(clf.treeWeights) if boosted else None
+    trees = []
+    groups = dict(tuple(nodes.groupby("treeID")))
+    for tid in sorted(groups):
+        g = groups[tid].sort_values("id")
+        n = int(g["id"].max()) + 1
+        idx = g["id"].to_numpy()
+        inner = g["left"].to_numpy() >= 0
+        stats = g["stats"].to_list()
+        left, right = np.full(n, -1, dtype=np.int64), np.full(n, -1, dtype=np.int64)
+        feature, threshold = np.full(n, -1, dtype=np.int64), np.zeros(n)
+        value, cover = np.zeros(n), np.zeros(n)
+        left[idx] = np.where(inner, g["left"].to_numpy(), -1)
+        right[idx] = np.where(inner, g["right"].to_numpy(), -1)
+        feature[idx] = np.where(inner, g["feature"].to_numpy(), -1)
+        threshold[idx] = np.where(inner, g["threshold"].fillna(0.0).to_numpy(dtype=float), 0.0)
+        if boosted:
+            # Regression trees: impurity statistics are (weighted count, sum, sum of squares).
+            cover[idx] = [float(st[0]) for st in stats]
+            value[idx] = g["prediction"].to_numpy(dtype=float)
+        else:
+            # Classification trees: impurity statistics are weighted class counts; a leaf votes its class-1 share.
+            totals = np.array([float(np.sum(st)) for st in stats])
+            cover[idx] = totals
+            value[idx] = np.array([float(st[1]) for st in stats]) / np.maximum(totals, 1e-300)
+        w = weights[tid] if boosted else 1.0
+        trees.append(TS.Tree(left, right, feature, threshold, value, cover, float(w)))
+    if not boosted:
+        for tr in trees:
+            tr.weight = 1.0 / len(trees)
+    result = (trees, 2.0 if boosted else 1.0)
+    t.loaded[cache_key] = result
+    return result
 
 
 def _feature_matrix(t: Trained, df: DataFrame) -> DataFrame:
@@ -479,10 +518,11 @@ def at_risk_orders(spark: SparkSession, data_dir: str, day: str | None = None, k
     purchase date."""
     settings = TrainingSettings(point_in_time=True)
     t = train_all(spark, data_dir, settings, models=("boosted_trees",))
-    rows = model_feature_rows(spark, data_dir, point_in_time=True)
     if day is None:
-        day = rows.agg(F.max(F.to_date("order_purchase_timestamp")).alias("d")).first()["d"]
-    todays = rows.where(F.to_date("order_purchase_timestamp") == F.lit(day).cast("date"))
+        purchases = Facts(spark, data_dir).orders()
+        day = purchases.agg(F.max(F.to_date("order_purchase_timestamp")).alias("d")).first()["d"]
+    # Missing numerics are filled by the stored pipeline with training medians.
+    todays = model_feature_rows(spark, data_dir, point_in_time=True, fill_medians=False, purchase_day=str(day))
     scored = late_probability(t.model(), todays)
     top = scored.orderBy(F.desc("late_probability"), F.asc("order_id")).limit(k)
     top = cut_lineage(top.select("order_id", "late_probability", *[c for c in todays.columns if c not in ("order_id",)]))

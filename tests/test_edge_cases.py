@@ -99,9 +99,14 @@ def test_group_median_fill(spark):
     assert [(r.g, r.w) for r in got] == [("g", 1.0), ("g", 1.5), ("g", 2.0), ("h", None)]
 
 
-def test_exact_percentiles_match_builtin_with_hot_values(spark):
+@pytest.mark.parametrize("small_limit", [1_000_000, 0])
+def test_exact_percentiles_match_builtin_with_hot_values(spark, monkeypatch, small_limit):
     from pyspark.sql import functions as F
 
+    from parcelscope.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "SMALL_DISTINCT", small_limit)
+
     vals = [(i % 3, float(v)) for i, v in enumerate([5] * 400 + list(range(300)) + [7.5] * 50)]
     df = spark.createDataFrame(vals, "g int, v double")
     ours = {r.g: (r.q1, r.median, r.q3) for r in exact_percentiles(df, ["g"], "v", {"q1": 0.25, "median": 0.5, "q3": 0.75}, buckets=8).collect()}
@@ -156,7 +161,11 @@ def test_join_coverage_grades(spark):
     assert (r.left_keys, r.matched, r.coverage_pct, r.status) == (2, 1, 50.0, "fail")
 
 
-def test_split_quotas_and_exact_sizes(spark):
+@pytest.mark.parametrize("small_limit", [1_000_000, 0])
+def test_split_quotas_and_exact_sizes(spark, monkeypatch, small_limit):
+    from parcelscope.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "SMALL_DISTINCT", small_limit)
     assert split_quotas(90, 10, 0.2) == (18, 2)
     df = spark.createDataFrame([(f"o{i}", 1 if i < 10 else 0) for i in range(100)], "order_id string, is_late int")
     s = stratified_split(df, "order_id", "is_late")
@@ -174,7 +183,11 @@ def test_vocabulary_drops_first_and_unseen_is_zero(spark):
     assert all(sum(r) == 0.0 for r in enc.collect())
 
 
-def test_auc_ties_count_half(spark):
+@pytest.mark.parametrize("small_limit", [1_000_000, 0])
+def test_auc_ties_count_half(spark, monkeypatch, small_limit):
+    from parcelscope.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "SMALL_DISTINCT", small_limit)
     df = spark.createDataFrame([(0, 0.1), (0, 0.5), (1, 0.5), (1, 0.9)], "label int, score double")
     assert roc_auc(df).first().auc == pytest.approx(0.875)
     scored = df.withColumn("prediction", (df.score >= 0.5).cast("int"))

@@ -35,10 +35,12 @@ def test_metrics_and_one_winner(trained):
 
 def test_store_reuses_fit_and_reload_scores_same(spark, trained):
     again = M.train_all(spark, data_dir("sf0.01"), SMALL, store=trained.store)
-    assert again.key == trained.key and again.data is None
+    assert again.key == trained.key
+    assert M.ModelStore(spark, trained.store.root).meta(trained.key).winner == trained.meta.winner
+    reloaded = trained.store.model(trained.key, trained.meta.winner)
     test = M._rows(trained).where("split = 'test'")
     a = M.late_probability(trained.model(), test).select("order_id", "late_probability")
-    b = M.late_probability(again.model(), test).select("order_id", F.col("late_probability").alias("p2"))
+    b = M.late_probability(reloaded, test).select("order_id", F.col("late_probability").alias("p2"))
     assert a.join(b, "order_id").where(F.abs(F.col("late_probability") - F.col("p2")) > 1e-12).count() == 0
 
 
