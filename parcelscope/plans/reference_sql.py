@@ -380,7 +380,31 @@ r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY level COLLA
 k AS (SELECT *, CASE WHEN pos > 1 THEN row_number() OVER (ORDER BY pos = 1, column_name, level COLLATE "binary") - 1 END AS s FROM r)
 SELECT column_name, level, pos = 1 AS is_dropped, CAST(s AS INTEGER) AS slot, column_name || '_' || level AS feature_name FROM k"""
 
+LATE_RATE_BY_DISTANCE_SQL = f"""WITH {ORDERS_CTE}, {FIRST_SELLER_CTE}, {FREIGHT_CTE},
+pt AS (SELECT geolocation_zip_code_prefix AS z, avg(geolocation_lat) AS lat, avg(geolocation_lng) AS lng FROM raw_geolocation GROUP BY 1),
+d AS (SELECT ol.is_late, ol.delivery_days, fr.total_freight, c.lat AS clat, c.lng AS clng, s.lat AS slat, s.lng AS slng
+      FROM ol JOIN fs USING (order_id) JOIN fr USING (order_id)
+      JOIN raw_customers cu USING (customer_id) JOIN pt c ON c.z = cu.customer_zip_code_prefix
+      JOIN raw_sellers se ON se.seller_id = fs.seller_id JOIN pt s ON s.z = se.seller_zip_code_prefix
+      WHERE ol.is_delivered = 1),
+k AS (SELECT *, 2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((radians(slat) - radians(clat)) / 2), 2)
+      + cos(radians(clat)) * cos(radians(slat)) * pow(sin((radians(slng) - radians(clng)) / 2), 2)))) AS km FROM d)
+SELECT CAST(floor(km / 250.0) * 250.0 AS BIGINT) AS distance_band_km, count(*) AS delivered_orders, avg(is_late) AS late_rate,
+  avg(total_freight) AS mean_freight, avg(delivery_days) AS mean_delivery_days FROM k GROUP BY 1"""
+
+SELLER_HANDOFF_DELAY_SQL = f"""WITH {ORDERS_CTE}, {FIRST_SELLER_CTE},
+c AS (SELECT order_id, {_ts('order_delivered_carrier_date')} AS carrier FROM raw_orders),
+lim AS (SELECT order_id, min({_ts('shipping_limit_date')}) AS lim FROM raw_order_items GROUP BY 1),
+d AS (SELECT fs.seller_id, ol.is_late, c.carrier, lim.lim,
+        date_diff('day', CAST(ol.appr AS DATE), CAST(c.carrier AS DATE)) * 24 + hour(c.carrier) - hour(ol.appr) AS hrs
+      FROM ol JOIN c USING (order_id) LEFT JOIN lim USING (order_id) JOIN fs USING (order_id) WHERE ol.is_delivered = 1)
+SELECT seller_id, count(*) AS delivered_orders, count(carrier) AS handed_over, avg(hrs) FILTER (WHERE hrs >= 0) AS mean_handoff_hrs,
+  count(*) FILTER (WHERE carrier > lim) / nullif(count(carrier), 0) AS missed_limit_share, avg(is_late) AS late_rate
+FROM d GROUP BY seller_id"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "late_rate_by_distance": LATE_RATE_BY_DISTANCE_SQL,
+    "seller_handoff_delay": SELLER_HANDOFF_DELAY_SQL,
     "late_share": LATE_SHARE_SQL,
     "late_rate_by_state": LATE_RATE_BY_STATE_SQL,
     "freight_ratio_box": FREIGHT_RATIO_BOX_SQL,
