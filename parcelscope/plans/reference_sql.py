@@ -402,7 +402,70 @@ SELECT seller_id, count(*) AS delivered_orders, count(carrier) AS handed_over, a
   count(*) FILTER (WHERE carrier > lim) / nullif(count(carrier), 0) AS missed_limit_share, avg(is_late) AS late_rate
 FROM d GROUP BY seller_id"""
 
+# Delivered orders with the split's key hash: the first 15 hex digits of md5('42:' || order_id) as a number.
+_DELIVERED_HASHED = f"""{ORDERS_CTE},
+d AS (SELECT order_id, is_late, CAST(('0x' || substr(md5('42:' || order_id), 1, 15)) AS BIGINT) AS h FROM ol WHERE is_delivered = 1),
+c AS (SELECT count(*) FILTER (WHERE is_late = 0) AS n0, count(*) FILTER (WHERE is_late = 1) AS n1 FROM d),
+q AS (SELECT ceil(round(0.2 * (n0 + n1), 9)) AS total, floor(0.2 * n0) AS f0, floor(0.2 * n1) AS f1,
+        0.2 * n0 - floor(0.2 * n0) AS r0, 0.2 * n1 - floor(0.2 * n1) AS r1 FROM c),
+k AS (SELECT CASE WHEN total - f0 - f1 = 2 OR (total - f0 - f1 = 1 AND r0 > r1) THEN f0 + 1 ELSE f0 END AS t0,
+             CASE WHEN total - f0 - f1 = 2 OR (total - f0 - f1 = 1 AND r1 >= r0) THEN f1 + 1 ELSE f1 END AS t1 FROM q),
+sp AS (SELECT order_id, is_late, CASE WHEN row_number() OVER (PARTITION BY is_late ORDER BY h) <= CASE WHEN is_late = 1 THEN t1 ELSE t0 END
+             THEN 'test' ELSE 'train' END AS split FROM d, k)"""
+
+STRATIFIED_SPLIT_SQL = f"""WITH {_DELIVERED_HASHED} SELECT order_id, is_late, split FROM sp"""
+
+SPLIT_SUMMARY_SQL = f"""WITH {_DELIVERED_HASHED}, {CUSTOMER_STATE_CTE}, {FIRST_SELLER_CTE},
+v AS (SELECT cs.customer_state, fss.seller_state FROM ol LEFT JOIN cs USING (customer_id) JOIN fss USING (order_id) WHERE is_delivered = 1),
+fc AS (SELECT 9 + greatest(count(DISTINCT customer_state) - 1, 0) + greatest(count(DISTINCT seller_state) - 1, 0) AS feature_count FROM v)
+SELECT split, count(*) AS rows, sum(is_late) AS late_rows, 100.0 * sum(is_late) / count(*) AS late_pct, CAST(any_value(feature_count) AS INTEGER) AS feature_count
+FROM sp, fc GROUP BY split"""
+
+CLASS_WEIGHTS_SQL = f"""WITH {_DELIVERED_HASHED},
+t AS (SELECT CAST(is_late AS INTEGER) AS label, count(*) AS rows FROM sp WHERE split = 'train' GROUP BY 1)
+SELECT label, rows, sum(rows) OVER () / (2.0 * rows) AS balanced_weight,
+  CASE WHEN label = 1 THEN (sum(rows) FILTER (WHERE label = 0) OVER ()) / rows ELSE 1.0 END AS boosting_weight FROM t"""
+
+SAMPLE_ROWS_SQL = f"""WITH {ORDERS_CTE},
+d AS (SELECT order_id, is_late, CAST(('0x' || substr(md5('sample:42:' || order_id), 1, 15)) AS BIGINT) AS h FROM ol WHERE is_delivered = 1)
+SELECT order_id, is_late FROM d QUALIFY row_number() OVER (ORDER BY h) <= 5000"""
+
+_ORDER_FEATURE_NUMERICS = (
+    "est_delivery_days", "day_of_week_ordered", "month_ordered", "order_to_approval_hrs", "total_price", "total_freight",
+    "freight_to_price_ratio", "item_count", "total_payment", "max_installments", "payment_types_count", "paid_credit_card", "paid_boleto",
+)
+
+_ORDER_FEATURE_ROWS = f"""{ORDERS_CTE}, {CUSTOMER_STATE_CTE}, {FIRST_SELLER_CTE}, {FREIGHT_CTE},
+pay AS ({CLEAN_PAYMENTS_SQL}),
+b AS (SELECT ol.order_id, CAST(is_late AS INTEGER) AS is_late,
+        CAST(date_diff('day', CAST(pur AS DATE), CAST(est AS DATE)) AS DOUBLE) AS est_delivery_days,
+        CAST(dayofweek(pur) AS DOUBLE) AS day_of_week_ordered, CAST(month(pur) AS DOUBLE) AS month_ordered,
+        CAST(approval_hrs AS DOUBLE) AS order_to_approval_hrs, fr.total_price, fr.total_freight, fr.ratio AS freight_to_price_ratio,
+        CAST(fr.item_count AS DOUBLE) AS item_count, pay.total_payment, CAST(pay.max_installments AS DOUBLE) AS max_installments,
+        CAST(pay.payment_types_count AS DOUBLE) AS payment_types_count, CAST(pay.paid_credit_card AS DOUBLE) AS paid_credit_card,
+        CAST(pay.paid_boleto AS DOUBLE) AS paid_boleto, cs.customer_state, fss.seller_state,
+        CASE WHEN cs.customer_state IS NOT NULL AND cs.customer_state = fss.seller_state THEN 0 ELSE 1 END AS is_interstate
+      FROM ol LEFT JOIN cs USING (customer_id) LEFT JOIN fr USING (order_id) LEFT JOIN pay USING (order_id)
+      LEFT JOIN fss USING (order_id) WHERE is_delivered = 1),
+m AS (SELECT {", ".join(f"median({c}) AS m_{c}" for c in _ORDER_FEATURE_NUMERICS)} FROM b),
+of AS (SELECT order_id, is_late, {", ".join(f"coalesce({c}, m_{c}) AS {c}" for c in _ORDER_FEATURE_NUMERICS)},
+         customer_state, seller_state, is_interstate FROM b, m)"""
+
+ORDER_FEATURES_SQL = f"""WITH {_ORDER_FEATURE_ROWS} SELECT * FROM of"""
+
+FEATURE_AUDIT_SQL = f"""WITH {_ORDER_FEATURE_ROWS},
+t AS (SELECT count(*) AS total_rows, count(*) FILTER (WHERE is_late = 1) AS late_rows FROM of),
+n AS ({" UNION ALL ".join(f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM of" for c in ("is_late", *_ORDER_FEATURE_NUMERICS, "customer_state", "seller_state", "is_interstate"))})
+SELECT column_name, null_count, total_rows, late_rows, total_rows - late_rows AS on_time_rows,
+  CASE WHEN total_rows > 0 THEN 100.0 * late_rows / total_rows END AS late_pct FROM n, t"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "stratified_split": STRATIFIED_SPLIT_SQL,
+    "split_summary": SPLIT_SUMMARY_SQL,
+    "class_weights": CLASS_WEIGHTS_SQL,
+    "sample_rows": SAMPLE_ROWS_SQL,
+    "order_features": ORDER_FEATURES_SQL,
+    "feature_audit": FEATURE_AUDIT_SQL,
     "late_rate_by_distance": LATE_RATE_BY_DISTANCE_SQL,
     "seller_handoff_delay": SELLER_HANDOFF_DELAY_SQL,
     "late_share": LATE_SHARE_SQL,
