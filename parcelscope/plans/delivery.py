@@ -194,16 +194,11 @@ def freight_by_review(spark: SparkSession, data_dir: str, cap: float = 100.0) ->
 
 def late_count_chart_series(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """Bar-chart series of the customer states with the most late deliveries: title, ordered labels and values."""
+    from parcelscope.operators.charts import chart_series
+
     late = Facts(spark, data_dir).orders_with_state(False).where((F.col("is_late") == 1) & F.col("customer_state").isNotNull())
     g = late.groupBy("customer_state").agg(F.count(F.lit(1)).alias("late_orders"))
-    top = g.orderBy(F.desc("late_orders"), F.asc("customer_state")).limit(limit)
-    pairs = F.array_sort(F.collect_list(F.struct((-F.col("late_orders")).alias("k"), F.col("customer_state").alias("s"), F.col("late_orders").alias("n"))))
-    one = top.agg(pairs.alias("_p"))
-    return one.select(
-        F.lit("Late deliveries by customer state").alias("title"),
-        F.transform("_p", lambda e: e["s"]).alias("labels"),
-        F.transform("_p", lambda e: e["n"]).alias("values"),
-    )
+    return chart_series(g, "customer_state", "late_orders", "Late deliveries by customer state", limit)
 
 
 def approx_delivery_days_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:

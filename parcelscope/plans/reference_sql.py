@@ -459,7 +459,14 @@ n AS ({" UNION ALL ".join(f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE
 SELECT column_name, null_count, total_rows, late_rows, total_rows - late_rows AS on_time_rows,
   CASE WHEN total_rows > 0 THEN 100.0 * late_rows / total_rows END AS late_pct FROM n, t"""
 
+LATE_COUNT_CHART_SERIES_SQL = f"""WITH {ORDERS_CTE}, {CUSTOMER_STATE_CTE},
+g AS (SELECT cs.customer_state AS s, count(*) AS n FROM ol JOIN cs USING (customer_id) WHERE is_late = 1 AND cs.customer_state IS NOT NULL GROUP BY 1),
+t AS (SELECT * FROM g ORDER BY n DESC, s LIMIT 10)
+SELECT 'Late deliveries by customer state' AS title, coalesce(list(s ORDER BY n DESC, s), []) AS labels,
+  coalesce(list(n ORDER BY n DESC, s), []) AS "values" FROM t"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "late_count_chart_series": LATE_COUNT_CHART_SERIES_SQL,
     "stratified_split": STRATIFIED_SPLIT_SQL,
     "split_summary": SPLIT_SUMMARY_SQL,
     "class_weights": CLASS_WEIGHTS_SQL,

@@ -39,16 +39,23 @@ def read_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a headed CSV export with the declared schema, keeping quotes, commas and line breaks inside fields."""
-    return (
-        spark.read.schema(RAW_SCHEMAS[name])
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-        .csv(path)
+    """Read a headed CSV export and bind its columns to the declared schema by header name.
+
+    Every field is read as text first (quotes escaped by doubling, commas and line breaks inside quoted
+    fields kept, leading zeros kept), then numeric columns are converted; text that is not a number becomes
+    NULL.  A declared column missing from the header raises."""
+    schema = RAW_SCHEMAS[name]
+    text = (
+        spark.read.option("header", True).option("inferSchema", False).option("multiLine", True)
+        .option("escape", '"').option("mode", "FAILFAST").csv(path)
     )
+    missing = [f.name for f in schema.fields if f.name not in text.columns]
+    if missing:
+        raise ValueError(f"{name}: CSV header lacks declared columns {missing}")
+    return text.select([
+        (F.col(f.name) if f.dataType.simpleString() == "string" else F.col(f.name).try_cast(f.dataType)).alias(f.name)
+        for f in schema.fields
+    ])
 
 
 class RawTables:

@@ -38,3 +38,21 @@ def test_csv_round_trip(spark):
     df = spark.createDataFrame(rows, "zip string, msg string, note string")
     back = write_csv_extract(df, tempfile.mkdtemp(prefix="run-csv-") + "/out")
     assert sorted(back.collect(), key=lambda r: r.zip) == sorted(df.collect(), key=lambda r: r.zip)
+
+
+def test_csv_ingest_binds_by_name_and_keeps_text(spark, tmp_path):
+    import csv
+
+    from parcelscope.sources.tables import read_raw_csv
+
+    # Customer and review rows made up for the test; the header order differs from the declared order.
+    folder = tmp_path / "raw_customers"
+    folder.mkdir()
+    with open(folder / "part.csv", "w", newline="", encoding="utf-8") as fh:
+        w = csv.writer(fh)
+        w.writerow(["customer_state", "customer_id", "customer_unique_id", "customer_city", "customer_zip_code_prefix"])
+        w.writerow(["SP", "c1", "u1", 'vila "nova",\nnorte', "01234"])
+    df = read_raw_csv(spark, str(folder), "raw_customers")
+    assert df.columns == ["customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"]
+    r = df.collect()
+    assert len(r) == 1 and r[0].customer_zip_code_prefix == "01234" and r[0].customer_city == 'vila "nova",\nnorte'
