@@ -465,7 +465,87 @@ t AS (SELECT * FROM g ORDER BY n DESC, s LIMIT 10)
 SELECT 'Late deliveries by customer state' AS title, coalesce(list(s ORDER BY n DESC, s), []) AS labels,
   coalesce(list(n ORDER BY n DESC, s), []) AS "values" FROM t"""
 
+def _load_raw_tables_sql() -> str:
+    from parcelscope.sources.schemas import RAW_SCHEMAS
+
+    return " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, count(*) AS row_count, {len(s.fields)} AS column_count, 'OK' AS status FROM {t}"
+        for t, s in RAW_SCHEMAS.items()
+    )
+
+
+LOAD_RAW_TABLES_SQL = _load_raw_tables_sql()
+
+BUILD_CLEAN_TABLES_SQL = f"""WITH {ORDERS_CTE},
+lp AS (SELECT CASE WHEN count(*) > 0 THEN 100.0 * sum(is_late) / count(*) END AS late_pct FROM ol WHERE is_delivered = 1),
+c AS (
+  SELECT 'clean_orders' AS table_name, (SELECT count(*) FROM raw_orders) AS row_count
+  UNION ALL SELECT 'clean_order_items', (SELECT count(*) FROM raw_order_items)
+  UNION ALL SELECT 'clean_payments', (SELECT count(DISTINCT order_id) FROM raw_order_payments)
+  UNION ALL SELECT 'clean_reviews', (SELECT count(*) FROM raw_order_reviews)
+  UNION ALL SELECT 'clean_customers', (SELECT count(*) FROM raw_customers)
+  UNION ALL SELECT 'clean_sellers', (SELECT count(*) FROM raw_sellers)
+  UNION ALL SELECT 'clean_products', (SELECT count(*) FROM raw_products)
+  UNION ALL SELECT 'clean_geolocation', (SELECT count(DISTINCT geolocation_zip_code_prefix) + max(CASE WHEN geolocation_zip_code_prefix IS NULL THEN 1 ELSE 0 END) FROM raw_geolocation)
+  UNION ALL SELECT 'orders_master', (SELECT count(*) FROM raw_orders))
+SELECT table_name, row_count, late_pct FROM c, lp"""
+
+
+def _profile_raw_tables_sql() -> str:
+    from parcelscope.sources.schemas import DECLARED_KEYS, RAW_SCHEMAS
+
+    parts = []
+    for t, schema in RAW_SCHEMAS.items():
+        cols = [f.name for f in schema.fields]
+        high = " UNION ALL ".join(
+            f"SELECT '{c}' AS c, CASE WHEN count(*) > 0 THEN round(100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*), 1) ELSE 0.0 END AS p FROM {t}"
+            for c in cols
+        )
+        k = DECLARED_KEYS.get(t)
+        dup = f"(SELECT count(*) FROM (SELECT {k} FROM {t} GROUP BY {k} HAVING count(*) > 1))" if k else "CAST(NULL AS BIGINT)"
+        parts.append(
+            f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS row_count, {len(cols)} AS column_count, {dup} AS duplicate_keys, "
+            f"(SELECT coalesce(string_agg(c, ', ' ORDER BY c), '') FROM ({high}) WHERE p > 10.0) AS high_null_columns"
+        )
+    return " UNION ALL ".join(parts)
+
+
+PROFILE_RAW_TABLES_SQL = _profile_raw_tables_sql()
+
+_REQUEST_NUMERICS = (
+    "product_weight_g", "product_volume_cm3", "freight_value", "price", "freight_to_price_ratio",
+    "order_to_approval_hrs", "day_of_week_ordered", "month_ordered", "seller_recent_late_rate",
+)
+
+
+def _num(name: str) -> str:
+    p = f"'$.\"{name}\"'"
+    return (
+        f"CASE WHEN NOT ok THEN NULL WHEN json_type(j, {p}) IS NULL THEN 0.0 "
+        f"WHEN json_type(j, {p}) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST(json_extract(j, {p}) AS DOUBLE) "
+        f"WHEN json_type(j, {p}) = 'VARCHAR' THEN TRY_CAST(json_extract_string(j, {p}) AS DOUBLE) END AS {name}"
+    )
+
+
+def _state(name: str) -> str:
+    p = f"'$.\"{name}\"'"
+    return f"CASE WHEN ok AND json_type(j, {p}) NOT IN ('NULL') THEN json_extract_string(j, {p}) END AS {name}"
+
+
+ALIGN_SCORE_REQUESTS_SQL = f"""WITH v AS (
+  SELECT request_id, features_json, coalesce(json_valid(features_json), false) AS valid FROM score_requests),
+r AS (
+  SELECT request_id, CASE WHEN valid THEN features_json END AS j,
+    valid AND coalesce(json_type(CASE WHEN valid THEN features_json END) = 'OBJECT', false) AS ok FROM v)
+SELECT request_id, CASE WHEN NOT ok THEN 'invalid_json' END AS parse_error,
+  {", ".join(_num(n) for n in _REQUEST_NUMERICS)}, {_state("customer_state")}, {_state("seller_state")}
+FROM r"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "load_raw_tables": LOAD_RAW_TABLES_SQL,
+    "build_clean_tables": BUILD_CLEAN_TABLES_SQL,
+    "profile_raw_tables": PROFILE_RAW_TABLES_SQL,
+    "align_score_requests": ALIGN_SCORE_REQUESTS_SQL,
     "late_count_chart_series": LATE_COUNT_CHART_SERIES_SQL,
     "stratified_split": STRATIFIED_SPLIT_SQL,
     "split_summary": SPLIT_SUMMARY_SQL,

@@ -138,7 +138,8 @@ def build_clean_tables(spark: SparkSession, data_dir: str, lake: Lake | None = N
         DataFrame.unionByName,
         [t.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count") for n, t in tables.items()],
     )
-    late = clean["clean_orders"].where(F.col("is_delivered") == 1).agg(
+    # The summary's late percentage parses times from full 'YYYY-MM-DD HH:MM:SS' text only.
+    late = C.order_status_facts(raw.raw_orders).where(F.col("is_delivered") == 1).agg(
         pct(F.sum("is_late"), F.count(F.lit(1))).alias("late_pct")
     )
     return counts.crossJoin(late).select("table_name", "row_count", "late_pct")
