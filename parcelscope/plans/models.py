@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import hashlib
 import json
+import time
+import uuid
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -38,6 +40,7 @@ from parcelscope.operators.split import stratified_split as split_by_hash
 from parcelscope.plans.facts import Facts
 from parcelscope.plans.features import NUMERIC_FEATURES, model_feature_rows
 from parcelscope.session import checkpoint_dir, cut_lineage
+from parcelscope.sources.lake import Lake
 from parcelscope.sources.tables import read_score_requests
 
 def _ship_kernels() -> None:
@@ -127,24 +130,43 @@ MODEL_INPUTS = ("raw_orders", "raw_order_items", "raw_customers", "raw_sellers",
 
 
 class ModelStore:
-    """Fitted models on shared storage under ``<root>/<key>``; ``meta`` is written last and marks completion."""
+    """Fitted models on shared storage under ``<root>/<key>/<attempt>``.
+
+    Each fit writes into a new attempt folder and, when everything is written, adds its completion marker
+    under ``<root>/<key>/done/attempt=<id>``; readers use a completed attempt.  Nothing is overwritten or
+    deleted, so a fit interrupted half-way leaves only an unused folder."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or f"{checkpoint_dir(spark)}/parcelscope/models").rstrip("/")
 
-    def path(self, key: str, name: str = "") -> str:
-        return f"{self.root}/{key}/{name}".rstrip("/")
+    def new_attempt(self) -> str:
+        return time.strftime("%Y%m%d%H%M%S") + uuid.uuid4().hex[:8]
+
+    def path(self, key: str, name: str = "", attempt: str | None = None) -> str:
+        attempt = attempt or self.attempts.get(key)
+        return f"{self.root}/{key}/{attempt}/{name}".rstrip("/")
+
+    @property
+    def attempts(self) -> dict[str, str]:
+        if not hasattr(self, "_attempts"):
+            self._attempts: dict[str, str] = {}
+        return self._attempts
 
     def meta(self, key: str) -> ModelMeta | None:
         try:
-            row = self.spark.read.text(self.path(key, "meta")).first()
+            rows = self.spark.read.text(f"{self.root}/{key}/done").orderBy("attempt").collect()
         except AnalysisException:
             return None
-        return ModelMeta.from_json(row[0]) if row else None
+        if not rows:
+            return None
+        self.attempts[key] = rows[0]["attempt"]
+        return ModelMeta.from_json(rows[0]["value"])
 
-    def write_meta(self, key: str, meta: ModelMeta) -> None:
-        self.spark.createDataFrame([(meta.to_json(),)], "value string").coalesce(1).write.mode("overwrite").text(self.path(key, "meta"))
+    def write_meta(self, key: str, attempt: str, meta: ModelMeta) -> None:
+        self.spark.createDataFrame([(meta.to_json(),)], "value string").coalesce(1).write.mode("errorifexists").text(
+            f"{self.root}/{key}/done/attempt={attempt}")
+        self.attempts[key] = attempt
 
     def model(self, key: str, name: str) -> PipelineModel:
         return PipelineModel.load(self.path(key, name))
@@ -255,6 +277,7 @@ def train_all(spark: SparkSession, data_dir: str, settings: TrainingSettings = T
     if meta is not None:
         return _HANDLES.setdefault((store.root, key), Trained(store, key, meta))
     data = training_data(spark, data_dir, settings)
+    attempt = store.new_attempt()
     train = data.rows.where(F.col("split") == "train")
     test = data.rows.where(F.col("split") == "test")
     n_train = train.count()
@@ -263,16 +286,16 @@ def train_all(spark: SparkSession, data_dir: str, settings: TrainingSettings = T
     for name in models:
         clf = _classifiers(settings, n_train)[name]
         fitted = Pipeline(stages=[data.stage, assembler, clf]).fit(train)
-        fitted.write().overwrite().save(store.path(key, name))
+        fitted.write().save(store.path(key, name, attempt))
         m = _metrics(late_probability(fitted, test))
         results.append({"model": name, **m})
     best = max(range(len(results)), key=lambda i: (results[i]["f1"], -i))
     rows = [(r["model"], r["auc"], r["precision"], r["recall"], r["f1"], i == best) for i, r in enumerate(results)]
     spark.createDataFrame(rows, "model string, auc double, precision double, recall double, f1 double, is_best boolean").coalesce(1).write.mode(
-        "overwrite").parquet(store.path(key, "metrics"))
-    data.rows.write.mode("overwrite").parquet(store.path(key, "rows"))
+        "errorifexists").parquet(store.path(key, "metrics", attempt))
+    data.rows.write.mode("errorifexists").parquet(store.path(key, "rows", attempt))
     meta = ModelMeta(data.feature_names, data.vocab.to_json(), data.medians, list(models), results[best]["model"])
-    store.write_meta(key, meta)
+    store.write_meta(key, attempt, meta)
     return _HANDLES.setdefault((store.root, key), Trained(store, key, meta, data))
 
 
@@ -408,9 +431,9 @@ def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return attrib.withColumn("base_value", F.lit(base))
 
 
-def explain_late_model(spark: SparkSession, data_dir: str, n: int = 5000, k: int = 5) -> DataFrame:
+def explain_late_model(spark: SparkSession, data_dir: str, n: int = 5000, k: int = 5, lake: Lake | None = None) -> DataFrame:
     """Top ``k`` features by mean absolute attribution over a repeatable sample of min(n, test rows) test rows;
-    the ranking is also written as a table next to the stored model."""
+    the ranking is written as the ``late_model_importance`` table of ``lake`` (a new lake by default)."""
     t = train_all(spark, data_dir)
     test = _rows(t).where(F.col("split") == "test")
     sample = sample_by_hash(test, "order_id", n, 42)
@@ -423,8 +446,7 @@ def explain_late_model(spark: SparkSession, data_dir: str, n: int = 5000, k: int
         F.row_number().over(Window.partitionBy().orderBy(F.desc("mean_abs_attribution"), F.asc("feature"))).cast("int").alias("rank"),
         "feature", "mean_abs_attribution",
     )
-    ranked.write.mode("overwrite").parquet(t.store.path(t.key, f"importance_n{n}_k{k}"))
-    return spark.read.parquet(t.store.path(t.key, f"importance_n{n}_k{k}"))
+    return (lake or Lake(spark)).save(ranked, "late_model_importance")
 
 
 def evaluate_late_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ root on shared storage (by default a ``parcelscope`` folder inside the
 cluster's checkpoint folder).  Every lake run writes into its own new
 ``run-<id>`` folder, so a rerun after a stop rebuilds its tables in full and
 nothing earlier is ever deleted by this library.  Within a run, saving a table
-again replaces it.
+again replaces it; a table the run did not create itself is never replaced.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ class Lake:
         self.root = f"{base}/run-{self.run_id}"
         self.database = database or f"parcelscope_{self.run_id}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/tables'")
+        self.created: set[str] = set()
 
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
@@ -35,7 +36,11 @@ class Lake:
         return f"{self.root}/{folder}"
 
     def save(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        """Write ``df`` as a Parquet table, replacing any table of that name in this lake, and read it back."""
+        """Write ``df`` as a Parquet table, replacing a table of that name written earlier by this lake, and read
+        it back."""
+        if table not in self.created and self.exists(table):
+            raise ValueError(f"{self.name(table)} exists and was not written by this run; it is left untouched")
+        self.created.add(table)
         w = df.write.mode("overwrite").format("parquet")
         if partition_by:
             w = w.partitionBy(*partition_by)
