@@ -518,9 +518,11 @@ def score_requests_frame(t: Trained, requests: DataFrame) -> DataFrame:
     )
 
 
-def score_order_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_order_requests(
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings(), store: ModelStore | None = None
+) -> DataFrame:
     """Late probability (and percentage to two decimals) of every scoring request with the saved winner."""
-    t = train_all(spark, data_dir)
+    t = train_all(spark, data_dir, settings, store=store)
     return score_requests_frame(t, read_score_requests(spark, data_dir)).drop("received_at")
 
 

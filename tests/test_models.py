@@ -61,3 +61,23 @@ def test_attributions_add_up_to_margin(spark, trained, winner):
     for oid, prob in p.items():
         margin = prob if winner == "random_forest" else float(np.log(prob / (1 - prob)))
         assert base + total[oid] == pytest.approx(margin, abs=1e-6)
+
+
+def test_streamed_scores_equal_batch_and_single_request_scores(spark, trained):
+    from parcelscope.sources.lake import Lake
+    from parcelscope.sources.tables import read_score_requests
+    from parcelscope.streaming.scoring import stream_score_requests
+
+    d = data_dir("sf0.01")
+    batch = M.score_order_requests(spark, d, SMALL, store=trained.store)
+    lake = Lake(spark)
+    streamed = stream_score_requests(spark, d, lake=lake, settings=SMALL, store=trained.store)
+    key = ["request_id", "parse_error", "late_probability", "late_pct", "predicted_late"]
+    assert sorted(map(tuple, streamed.select(*key).collect()), key=str) == sorted(map(tuple, batch.select(*key).collect()), key=str)
+    again = stream_score_requests(spark, d, lake=lake, settings=SMALL, store=trained.store)
+    assert again.count() == again.select("request_id").distinct().count() == batch.count()
+    requests = read_score_requests(spark, d).orderBy("request_id").limit(4).collect()
+    whole = {r.request_id: r.late_probability for r in M.score_requests_frame(trained, spark.createDataFrame(requests)).collect()}
+    for r in requests:
+        one = M.score_requests_frame(trained, spark.createDataFrame([r])).first()
+        assert one.late_probability == whole[r.request_id]
