@@ -48,3 +48,26 @@ def cut_lineage(df):
     not a recomputation from the raw tables."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def scale_conf(input_bytes: float, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings sized to the input: enough initial shuffle partitions that each holds about
+    ``target_partition_bytes`` before adaptive execution coalesces them, file splits of the same size, an
+    explicit broadcast limit, and skew splitting for partitions far above the median.
+
+    For 100 TB this gives 400,000 initial shuffle partitions of 256 MiB; adaptive execution merges small
+    ones after each stage, so small queries do not pay for the count."""
+    parts = max(200, int(input_bytes // target_partition_bytes) + 1)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(parts),
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes * 2),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+    }
