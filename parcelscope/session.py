@@ -55,7 +55,7 @@ def scale_conf(input_bytes: float, target_partition_bytes: int = 256 << 20) -> d
     ``target_partition_bytes`` before adaptive execution coalesces them, file splits of the same size, an
     explicit broadcast limit, and skew splitting for partitions far above the median.
 
-    For 100 TB this gives 400,000 initial shuffle partitions of 256 MiB; adaptive execution merges small
+    For 100 TB this gives about 370,000 initial shuffle partitions of 256 MiB; adaptive execution merges small
     ones after each stage, so small queries do not pay for the count."""
     parts = max(200, int(input_bytes // target_partition_bytes) + 1)
     return {
