@@ -303,23 +303,29 @@ def _rows(t: Trained) -> DataFrame:
     return t.store.spark.read.parquet(t.store.path(t.key, "rows"))
 
 
-def train_late_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_late_models(
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings(), store: ModelStore | None = None
+) -> DataFrame:
     """Train logistic, forest and boosted classifiers on the training split, score the test split, pick the
     best by F1 and save it; returns the metrics report."""
-    return train_all(spark, data_dir).metrics()
+    return train_all(spark, data_dir, settings, store=store).metrics()
 
 
-def train_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_logistic_model(
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings(), store: ModelStore | None = None
+) -> DataFrame:
     """Coefficients (log-odds per unit) of the balanced logistic model, intercept last."""
-    t = train_all(spark, data_dir)
+    t = train_all(spark, data_dir, settings, store=store)
     lr = t.model("logistic").stages[-1]
     rows = [(n, float(c)) for n, c in zip(t.meta.feature_names, lr.coefficients.toArray())] + [("(intercept)", float(lr.intercept))]
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
 
-def train_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_forest_model(
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings(), store: ModelStore | None = None
+) -> DataFrame:
     """Impurity-decrease importances of the balanced random forest, summing to 1."""
-    t = train_all(spark, data_dir)
+    t = train_all(spark, data_dir, settings, store=store)
     rf = t.model("random_forest").stages[-1]
     imp = rf.featureImportances.toArray()
     return spark.createDataFrame([(n, float(v)) for n, v in zip(t.meta.feature_names, imp)], "feature string, importance double")
@@ -423,18 +429,23 @@ def _long(keys: pd.Series, names: list[str], phi: np.ndarray, key: str) -> pd.Da
     })
 
 
-def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def shap_values(
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings(), store: ModelStore | None = None
+) -> DataFrame:
     """Per test row and model feature, the winner's exact attribution and the model's base value."""
-    t = train_all(spark, data_dir)
+    t = train_all(spark, data_dir, settings, store=store)
     test = _rows(t).where(F.col("split") == "test")
     attrib, base = _attribution_frame(t, test)
     return attrib.withColumn("base_value", F.lit(base))
 
 
-def explain_late_model(spark: SparkSession, data_dir: str, n: int = 5000, k: int = 5, lake: Lake | None = None) -> DataFrame:
+def explain_late_model(
+    spark: SparkSession, data_dir: str, n: int = 5000, k: int = 5, lake: Lake | None = None,
+    settings: TrainingSettings = TrainingSettings(), store: ModelStore | None = None,
+) -> DataFrame:
     """Top ``k`` features by mean absolute attribution over a repeatable sample of min(n, test rows) test rows;
     the ranking is written as the ``late_model_importance`` table of ``lake`` (a new lake by default)."""
-    t = train_all(spark, data_dir)
+    t = train_all(spark, data_dir, settings, store=store)
     test = _rows(t).where(F.col("split") == "test")
     sample = sample_by_hash(test, "order_id", n, 42)
     attrib, _ = _attribution_frame(t, sample)
@@ -449,16 +460,21 @@ def explain_late_model(spark: SparkSession, data_dir: str, n: int = 5000, k: int
     return (lake or Lake(spark)).save(ranked, "late_model_importance")
 
 
-def evaluate_late_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_late_model(
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings(), store: ModelStore | None = None
+) -> DataFrame:
     """Confusion matrix (actual x predicted at probability 0.5) of the saved winner on the test split."""
-    t = train_all(spark, data_dir)
+    t = train_all(spark, data_dir, settings, store=store)
     scored = late_probability(t.model(), _rows(t).where(F.col("split") == "test"))
     return confusion_counts(scored.select("label", (F.col("late_probability") >= 0.5).cast("int").alias("prediction")))
 
 
-def train_boosted_model(spark: SparkSession, data_dir: str, checkpoints: tuple[int, ...] = (50, 100, 150, 200)) -> DataFrame:
+def train_boosted_model(
+    spark: SparkSession, data_dir: str, checkpoints: tuple[int, ...] = (50, 100, 150, 200),
+    settings: TrainingSettings = TrainingSettings(), store: ModelStore | None = None,
+) -> DataFrame:
     """Test AUC and F1 of the boosted model using only its first 50, 100, 150 and 200 trees."""
-    t = train_all(spark, data_dir)
+    t = train_all(spark, data_dir, settings, store=store)
     _ship_kernels()
     trees, scale = _tree_ensemble(t, "boosted_trees")
     names = t.meta.feature_names
@@ -526,9 +542,11 @@ def score_order_requests(
     return score_requests_frame(t, read_score_requests(spark, data_dir)).drop("received_at")
 
 
-def predicted_late_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def predicted_late_count(
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings(), store: ModelStore | None = None
+) -> DataFrame:
     """How many valid scoring requests the saved winner flags as likely late."""
-    s = score_order_requests(spark, data_dir)
+    s = score_order_requests(spark, data_dir, settings, store)
     g = s.agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(F.col("parse_error").isNull()).alias("valid_requests"),
         F.count_if(F.col("predicted_late") == 1).alias("flagged"),

@@ -81,3 +81,17 @@ def test_streamed_scores_equal_batch_and_single_request_scores(spark, trained):
     for r in requests:
         one = M.score_requests_frame(trained, spark.createDataFrame([r])).first()
         assert one.late_probability == whole[r.request_id]
+
+
+def test_staged_boosted_metrics_match_full_model(spark, trained):
+    d = data_dir("sf0.01")
+    staged = {r.rounds: r for r in M.train_boosted_model(spark, d, checkpoints=(3, SMALL.gbt_rounds), settings=SMALL, store=trained.store).collect()}
+    full = next(r for r in trained.metrics().collect() if r.model == "boosted_trees")
+    assert staged[SMALL.gbt_rounds].auc == pytest.approx(full.auc, abs=1e-9)
+    assert staged[SMALL.gbt_rounds].f1 == pytest.approx(full.f1, abs=1e-9)
+    assert 0.0 <= staged[3].auc <= 1.0
+
+
+def test_predicted_late_count_laws(spark, trained):
+    r = M.predicted_late_count(spark, data_dir("sf0.01"), SMALL, trained.store).first()
+    assert 0 <= r.flagged <= r.valid_requests <= r.requests
