@@ -9,7 +9,7 @@ whole-table medians computed by the distributed rank operator.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelscope.functions import calendar_days
@@ -205,8 +205,7 @@ def class_weights(spark: SparkSession, data_dir: str, test_share: float = 0.2, s
 
 
 def class_weight_table(train: DataFrame, label: str) -> DataFrame:
-    from pyspark.sql import Window
-
+    """Per label of ``train``: rows, balanced weight and boosting weight."""
     g = train.groupBy(F.col(label).cast("int").alias("label")).agg(F.count(F.lit(1)).alias("rows"))
     everything = Window.partitionBy()
     total = F.sum("rows").over(everything)

@@ -16,17 +16,19 @@ from __future__ import annotations
 
 import hashlib
 import json
+import sys
 import time
 import uuid
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -46,10 +48,6 @@ from parcelscope.sources.tables import read_score_requests
 def _ship_kernels() -> None:
     """Pickle the attribution kernels by value into Python tasks, so executors need no installed copy of
     this package."""
-    import sys
-
-    from pyspark import cloudpickle
-
     cloudpickle.register_pickle_by_value(TS)
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -451,8 +449,6 @@ def explain_late_model(
     attrib, _ = _attribution_frame(t, sample)
     imp = attrib.groupBy("feature").agg(F.avg(F.abs("attribution")).alias("mean_abs_attribution"))
     top = imp.orderBy(F.desc("mean_abs_attribution"), F.asc("feature")).limit(k)
-    from pyspark.sql import Window
-
     ranked = top.select(
         F.row_number().over(Window.partitionBy().orderBy(F.desc("mean_abs_attribution"), F.asc("feature"))).cast("int").alias("rank"),
         "feature", "mean_abs_attribution",
@@ -569,8 +565,6 @@ def at_risk_orders(spark: SparkSession, data_dir: str, day: str | None = None, k
     top = scored.orderBy(F.desc("late_probability"), F.asc("order_id")).limit(k)
     top = cut_lineage(top.select("order_id", "late_probability", *[c for c in todays.columns if c not in ("order_id",)]))
     attrib, _ = _attribution_frame(t, top)
-    from pyspark.sql import Window
-
     pos = attrib.where(F.col("attribution") > 0)
     w = Window.partitionBy("order_id").orderBy(F.desc("attribution"), F.asc("feature"))
     drivers = pos.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= 3).groupBy("order_id").agg(

@@ -8,6 +8,8 @@ delivered and late flags) are spelled once below and spliced in.
 
 from __future__ import annotations
 
+from parcelscope.sources.schemas import DECLARED_KEYS, RAW_SCHEMAS
+
 # Text of a full 'YYYY-MM-DD HH:MM:SS' time parsed to a timestamp, else NULL.
 _FULL = r"'^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$'"
 _DATE_OR_FULL = r"'^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$'"
@@ -357,8 +359,6 @@ FROM (SELECT DISTINCT {k} AS k FROM {lt} WHERE {k} IS NOT NULL) l LEFT JOIN (SEL
 
 
 def _null_profile_sql() -> str:
-    from parcelscope.sources.schemas import RAW_SCHEMAS
-
     parts = []
     for t, schema in RAW_SCHEMAS.items():
         for f in schema.fields:
@@ -466,8 +466,6 @@ SELECT 'Late deliveries by customer state' AS title, coalesce(list(s ORDER BY n
   coalesce(list(n ORDER BY n DESC, s), []) AS "values" FROM t"""
 
 def _load_raw_tables_sql() -> str:
-    from parcelscope.sources.schemas import RAW_SCHEMAS
-
     return " UNION ALL ".join(
         f"SELECT '{t}' AS table_name, count(*) AS row_count, {len(s.fields)} AS column_count, 'OK' AS status FROM {t}"
         for t, s in RAW_SCHEMAS.items()
@@ -492,8 +490,6 @@ SELECT table_name, row_count, late_pct FROM c, lp"""
 
 
 def _profile_raw_tables_sql() -> str:
-    from parcelscope.sources.schemas import DECLARED_KEYS, RAW_SCHEMAS
-
     parts = []
     for t, schema in RAW_SCHEMAS.items():
         cols = [f.name for f in schema.fields]
@@ -541,7 +537,26 @@ SELECT request_id, CASE WHEN NOT ok THEN 'invalid_json' END AS parse_error,
   {", ".join(_num(n) for n in _REQUEST_NUMERICS)}, {_state("customer_state")}, {_state("seller_state")}
 FROM r"""
 
+ORDERS_MASTER_SQL = f"""WITH co AS ({CLEAN_ORDERS_SQL}), ro AS ({ORDER_ITEM_ROLLUP_SQL}), pay AS ({CLEAN_PAYMENTS_SQL}),
+{LATEST_REVIEW_CTE}, {FIRST_SELLER_CTE},
+fsc AS (SELECT fs.order_id, upper({_trim('s.seller_state')}) AS seller_state, lower({_trim('s.seller_city')}) AS seller_city
+        FROM fs LEFT JOIN raw_sellers s USING (seller_id)),
+cc AS (SELECT customer_id, upper({_trim('customer_state')}) AS customer_state, lower({_trim('customer_city')}) AS customer_city,
+         customer_zip_code_prefix FROM raw_customers)
+SELECT co.order_id, co.customer_id, co.order_status, co.order_purchase_timestamp, co.order_estimated_delivery_date,
+  co.order_delivered_customer_date, co.is_delivered, co.is_late, co.delivery_days, co.order_to_approval_hrs,
+  co.day_of_week_ordered, co.month_ordered, co.year_ordered, ro.item_count, ro.total_price, ro.total_freight,
+  ro.total_order_value, ro.avg_item_price, ro.freight_to_price_ratio, ro.seller_count, ro.product_count,
+  pay.total_payment, pay.max_installments, pay.payment_types_count, pay.paid_credit_card, pay.paid_boleto,
+  cc.customer_state, cc.customer_city, cc.customer_zip_code_prefix, fsc.seller_state, fsc.seller_city,
+  CASE WHEN cc.customer_state IS NOT NULL AND cc.customer_state = fsc.seller_state THEN 1 ELSE 0 END AS same_state,
+  lr.review_score, CASE WHEN lr.review_score IN (1, 2) THEN 1 WHEN lr.order_id IS NULL THEN NULL ELSE 0 END AS is_low_score,
+  CASE WHEN lr.order_id IS NULL THEN NULL WHEN length({_trim('lr.review_comment_message')}) > 0 THEN 1 ELSE 0 END AS has_comment
+FROM co LEFT JOIN ro USING (order_id) LEFT JOIN pay USING (order_id) LEFT JOIN lr USING (order_id)
+LEFT JOIN fsc USING (order_id) LEFT JOIN cc USING (customer_id)"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "orders_master": ORDERS_MASTER_SQL,
     "load_raw_tables": LOAD_RAW_TABLES_SQL,
     "build_clean_tables": BUILD_CLEAN_TABLES_SQL,
     "profile_raw_tables": PROFILE_RAW_TABLES_SQL,
