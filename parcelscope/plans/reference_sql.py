@@ -555,7 +555,55 @@ SELECT co.order_id, co.customer_id, co.order_status, co.order_purchase_timestamp
 FROM co LEFT JOIN ro USING (order_id) LEFT JOIN pay USING (order_id) LEFT JOIN lr USING (order_id)
 LEFT JOIN fsc USING (order_id) LEFT JOIN cc USING (customer_id)"""
 
+STREAM_CLEAN_ORDERS_SQL = f"""WITH {ORDERS_CTE}
+SELECT order_id, customer_id, order_status, is_delivered, is_late, delivery_days, approval_hrs AS order_to_approval_hrs,
+  CAST(dayofweek(pur) AS INTEGER) AS day_of_week_ordered, CAST(month(pur) AS INTEGER) AS month_ordered,
+  CAST(year(pur) AS INTEGER) AS year_ordered FROM ol"""
+
+STREAM_LATE_RATE_BY_STATE_SQL = f"""WITH {ORDERS_CTE}, {CUSTOMER_STATE_CTE}
+SELECT cs.customer_state, count(*) AS delivered_orders, sum(is_late) AS late_orders, 100.0 * sum(is_late) / count(*) AS late_pct
+FROM ol LEFT JOIN cs USING (customer_id) WHERE is_delivered = 1 GROUP BY 1"""
+
+_MODEL_NUMERICS = (
+    "product_weight_g", "product_volume_cm3", "freight_value", "price", "freight_to_price_ratio",
+    "order_to_approval_hrs", "day_of_week_ordered", "month_ordered", "seller_recent_late_rate",
+)
+
+_MODEL_FEATURE_ROWS = f"""{ORDERS_CTE}, {CUSTOMER_STATE_CTE}, {FIRST_SELLER_CTE}, {FREIGHT_CTE},
+cp AS ({CLEAN_PRODUCTS_SQL}),
+pp AS (SELECT order_id, min(product_id) AS product_id FROM raw_order_items GROUP BY order_id),
+hist AS ({SELLER_PRIOR_LATE_RATE_SQL}),
+b AS (SELECT ol.order_id, CAST(is_late AS INTEGER) AS is_late, cs.customer_state, fss.seller_state,
+        cp.product_weight_g, cp.product_volume_cm3, fr.total_freight AS freight_value, fr.total_price AS price,
+        fr.ratio AS freight_to_price_ratio, CAST(approval_hrs AS DOUBLE) AS order_to_approval_hrs,
+        CAST(dayofweek(pur) AS DOUBLE) AS day_of_week_ordered, CAST(month(pur) AS DOUBLE) AS month_ordered,
+        hist.seller_recent_late_rate
+      FROM ol LEFT JOIN cs USING (customer_id) JOIN pp USING (order_id) JOIN cp USING (product_id) JOIN hist USING (order_id)
+      JOIN fr USING (order_id) LEFT JOIN fss USING (order_id)
+      WHERE is_delivered = 1 AND est IS NOT NULL),
+m AS (SELECT {", ".join(f"median({c}) AS m_{c}" for c in _MODEL_NUMERICS)} FROM b),
+mf AS (SELECT order_id, is_late, customer_state, seller_state, {", ".join(f"coalesce({c}, m_{c}) AS {c}" for c in _MODEL_NUMERICS)} FROM b, m)"""
+
+BUILD_MODEL_FEATURES_SQL = f"""WITH {_MODEL_FEATURE_ROWS} SELECT * FROM mf"""
+
+EXPORT_BI_EXTRACTS_SQL = f"""WITH {_MODEL_FEATURE_ROWS}
+SELECT 'orders_master' AS extract_name, (SELECT count(*) FROM raw_orders) AS row_count, 35 AS column_count
+UNION ALL SELECT 'order_items', (SELECT count(*) FROM raw_order_items), 7
+UNION ALL SELECT 'model_features', (SELECT count(*) FROM mf), 13"""
+
+CHECK_CATALOG_SQL = " UNION ALL ".join(
+    [f"SELECT '{t}' AS table_name, true AS present, (SELECT count(*) FROM {t}) AS row_count" for t in RAW_SCHEMAS]
+    + [f"SELECT '{t}', false, CAST(NULL AS BIGINT)" for t in (
+        "clean_orders", "clean_order_items", "clean_payments", "clean_reviews", "clean_customers", "clean_sellers",
+        "clean_products", "clean_geolocation", "orders_master")]
+)
+
 REFERENCE_SQL: dict[str, str] = {
+    "stream_clean_orders": STREAM_CLEAN_ORDERS_SQL,
+    "stream_late_rate_by_state": STREAM_LATE_RATE_BY_STATE_SQL,
+    "build_model_features": BUILD_MODEL_FEATURES_SQL,
+    "export_bi_extracts": EXPORT_BI_EXTRACTS_SQL,
+    "check_catalog": CHECK_CATALOG_SQL,
     "orders_master": ORDERS_MASTER_SQL,
     "load_raw_tables": LOAD_RAW_TABLES_SQL,
     "build_clean_tables": BUILD_CLEAN_TABLES_SQL,
