@@ -1,10 +1,12 @@
-"""Distance and handoff analyses: where lateness and freight come from.
+"""Distance, handoff and repeat-purchase analyses: where lateness comes from and what it costs.
 
 The geolocation export gives many points per zip prefix; its clean form (one
 mean point per prefix) places customers and sellers, so each order gets a
 great-circle distance between its customer and its first item's seller.
 Sellers' handoff to the carrier is measured against the items' shipping
-limit.  Both only join small per-prefix or per-order tables to the orders.
+limit.  Repeat purchases follow buyers across orders by ``customer_unique_id``.
+Each job joins only small per-prefix, per-order or per-buyer tables to the
+orders.
 """
 
 from __future__ import annotations
@@ -75,3 +77,27 @@ def seller_handoff_delay(spark: SparkSession, data_dir: str) -> DataFrame:
         "seller_id", "delivered_orders", "handed_over", "mean_handoff_hrs",
         ratio("_missed", "handed_over").alias("missed_limit_share"), "late_rate",
     )
+
+
+def repeat_purchase_after_late(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do buyers come back after a late first delivery?  Per buyer (``customer_unique_id``), the first order by
+    purchase time (then order id) among orders with a purchase time; buyers whose first order was delivered
+    are split by whether it was late, with the share that placed any later order.
+
+    Each buyer's first order and order count come from aggregations, which combine map-side, so a very
+    frequent buyer never sends all of its orders to one task."""
+    f = Facts(spark, data_dir)
+    o = f.orders().where(F.col("order_purchase_timestamp").isNotNull()).join(
+        f.customer_states().select("customer_id", "customer_unique_id"), "customer_id"
+    )
+    first = o.groupBy("customer_unique_id").agg(
+        F.min(F.struct("order_purchase_timestamp", "order_id", "is_delivered", "is_late")).alias("_first"),
+        F.count(F.lit(1)).alias("orders"),
+    )
+    delivered_first = first.where(F.col("_first.is_delivered") == 1)
+    status = F.when(F.col("_first.is_late") == 1, F.lit("Late")).otherwise(F.lit("On-Time"))
+    return delivered_first.groupBy(status.alias("first_delivery_status")).agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if(F.col("orders") > 1).alias("repeat_buyers"),
+        (F.count_if(F.col("orders") > 1) / F.count(F.lit(1))).alias("repeat_share"),
+    )

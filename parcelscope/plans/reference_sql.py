@@ -598,7 +598,17 @@ CHECK_CATALOG_SQL = " UNION ALL ".join(
         "clean_products", "clean_geolocation", "orders_master")]
 )
 
+REPEAT_PURCHASE_AFTER_LATE_SQL = f"""WITH {ORDERS_CTE},
+b AS (SELECT c.customer_unique_id AS u, ol.order_id, ol.pur, ol.is_delivered, ol.is_late
+      FROM ol JOIN raw_customers c USING (customer_id) WHERE ol.pur IS NOT NULL),
+f AS (SELECT u, count(*) OVER (PARTITION BY u) AS orders, is_delivered, is_late FROM b
+      QUALIFY row_number() OVER (PARTITION BY u ORDER BY pur, order_id) = 1)
+SELECT CASE WHEN is_late = 1 THEN 'Late' ELSE 'On-Time' END AS first_delivery_status, count(*) AS buyers,
+  count(*) FILTER (WHERE orders > 1) AS repeat_buyers, count(*) FILTER (WHERE orders > 1) / count(*) AS repeat_share
+FROM f WHERE is_delivered = 1 GROUP BY 1"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "repeat_purchase_after_late": REPEAT_PURCHASE_AFTER_LATE_SQL,
     "stream_clean_orders": STREAM_CLEAN_ORDERS_SQL,
     "stream_late_rate_by_state": STREAM_LATE_RATE_BY_STATE_SQL,
     "build_model_features": BUILD_MODEL_FEATURES_SQL,
