@@ -45,6 +45,7 @@ from parcelscope.session import checkpoint_dir, cut_lineage
 from parcelscope.sources.lake import Lake
 from parcelscope.sources.tables import read_score_requests
 
+
 def _ship_kernels() -> None:
     """Pickle the attribution kernels by value into Python tasks, so executors need no installed copy of
     this package."""
@@ -388,8 +389,7 @@ def _feature_matrix(t: Trained, df: DataFrame) -> DataFrame:
 def _attribution_frame(t: Trained, df: DataFrame, key: str = "order_id") -> tuple[DataFrame, float]:
     """Long table (key, feature, attribution) of the winner's attributions for rows of ``df``, with the base
     value.  Trees are explained with Tree SHAP inside ``mapInPandas`` (one Arrow batch at a time); a logistic
-    winner with coefficient x (value - training mean)."""
-    spark = t.store.spark
+    winner with coefficient x (value - training mean), a plain column expression."""
     _ship_kernels()
     names = t.meta.feature_names
     cols = [f"f_{i}" for i in range(len(names))]
@@ -402,13 +402,11 @@ def _attribution_frame(t: Trained, df: DataFrame, key: str = "order_id") -> tupl
         means = train.agg(*[F.avg(c).alias(c) for c in cols]).first()
         mu = np.array([means[c] for c in cols], dtype=float)
         base = float(lr.intercept + coef @ mu)
-
-        def explain(batches):
-            for b in batches:
-                x = b[cols].to_numpy(dtype=float)
-                phi = (x - mu) * coef
-                yield _long(b[key], names, phi, key)
-        return fm.mapInPandas(explain, schema), base
+        terms = F.array(*[
+            F.struct(F.lit(n).alias("feature"), ((F.col(c) - F.lit(float(m))) * F.lit(float(w))).alias("attribution"))
+            for n, c, m, w in zip(names, cols, mu, coef)
+        ])
+        return fm.select(key, F.explode(terms).alias("_a")).select(key, "_a.feature", "_a.attribution"), base
     trees, scale = _tree_ensemble(t, t.meta.winner)
     base = TS.ensemble_expected(trees, scale)
 
