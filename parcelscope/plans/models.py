@@ -548,12 +548,14 @@ def predicted_late_count(
     return g.withColumn("flagged_pct", F.when(F.col("valid_requests") > 0, F.lit(100.0) * F.col("flagged") / F.col("valid_requests")))
 
 
-def at_risk_orders(spark: SparkSession, data_dir: str, day: str | None = None, k: int = 20) -> DataFrame:
+def at_risk_orders(
+    spark: SparkSession, data_dir: str, day: str | None = None, k: int = 20,
+    settings: TrainingSettings = TrainingSettings(point_in_time=True), store: ModelStore | None = None,
+) -> DataFrame:
     """A day's orders with items (delivered or not) ranked by late probability from a boosted model trained on
     point-in-time features, each with its three largest positive attributions.  ``day`` defaults to the latest
     purchase date."""
-    settings = TrainingSettings(point_in_time=True)
-    t = train_all(spark, data_dir, settings, models=("boosted_trees",))
+    t = train_all(spark, data_dir, settings, models=("boosted_trees",), store=store)
     if day is None:
         purchases = Facts(spark, data_dir).orders()
         day = purchases.agg(F.max(F.to_date("order_purchase_timestamp")).alias("d")).first()["d"]

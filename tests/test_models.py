@@ -95,3 +95,24 @@ def test_staged_boosted_metrics_match_full_model(spark, trained):
 def test_predicted_late_count_laws(spark, trained):
     r = M.predicted_late_count(spark, data_dir("sf0.01"), SMALL, trained.store).first()
     assert 0 <= r.flagged <= r.valid_requests <= r.requests
+
+
+def test_best_model_beats_chance_on_held_out_rows(trained):
+    assert max(r.auc for r in trained.metrics().collect()) > 0.5
+
+
+def test_at_risk_orders_are_the_days_riskiest(spark, trained):
+    d = data_dir("sf0.01")
+    pit = dataclasses.replace(SMALL, point_in_time=True)
+    day = "2018-06-01"
+    top = M.at_risk_orders(spark, d, day=day, k=3, settings=pit, store=trained.store).collect()
+    t = M.train_all(spark, d, pit, models=("boosted_trees",), store=trained.store)
+    rows = M.model_feature_rows(spark, d, point_in_time=True, fill_medians=False, purchase_day=day)
+    every = sorted(((r.late_probability, r.order_id) for r in M.late_probability(t.model(), rows).collect()), key=lambda x: (-x[0], x[1]))
+    assert [(r.late_probability, r.order_id) for r in top] == every[:3]
+    assert [r.rank for r in top] == [1, 2, 3]
+    attrib, _ = M._attribution_frame(t, rows.where(F.col("order_id").isin([r.order_id for r in top])))
+    positive = {(a.order_id, a.feature) for a in attrib.collect() if a.attribution > 0}
+    for r in top:
+        for name in (r.driver_1, r.driver_2, r.driver_3):
+            assert name is None or (r.order_id, name) in positive
