@@ -26,13 +26,15 @@ def order_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int
     return r.parquet(stream_path(data_dir, "raw_orders"))
 
 
-def stream_clean_orders(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def stream_clean_orders(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Clean orders as they arrive and keep the clean orders table current (upsert by order id, merge on
     read).  Progress is checkpointed; rerunning with the same ``lake`` resumes without loss or duplicates.
     Runs until the source is drained and returns the current table."""
     lake = lake or Lake(spark)
     out, ckpt = lake.path("stream_clean_orders/data"), lake.path("stream_clean_orders/_checkpoint")
-    cleaned = clean_orders_op(order_stream(spark, data_dir), allow_bare_dates=False).select(*STREAM_ORDER_COLUMNS)
+    cleaned = clean_orders_op(order_stream(spark, data_dir, max_files_per_trigger), allow_bare_dates=False).select(*STREAM_ORDER_COLUMNS)
     q = cleaned.writeStream.foreachBatch(batch_writer(out)).option("checkpointLocation", ckpt).trigger(availableNow=True).start()
     q.awaitTermination()
     return read_clean_orders_stream(spark, out)
@@ -42,14 +44,16 @@ def read_clean_orders_stream(spark: SparkSession, path: str) -> DataFrame:
     return latest_by_key(spark, path, ["order_id"])
 
 
-def stream_late_rate_by_state(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def stream_late_rate_by_state(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Running delivered and late counts per customer state as orders stream in, joined to the customers as a
     fixed table.  The per-state counts are streaming state kept in the checkpoint; each batch writes the
     complete (state-sized) result."""
     lake = lake or Lake(spark)
     out, ckpt = lake.path("stream_late_rate_by_state/data"), lake.path("stream_late_rate_by_state/_checkpoint")
     customers = read_raw(spark, data_dir, "raw_customers").select("customer_id", norm_state("customer_state").alias("customer_state"))
-    o = clean_orders_op(order_stream(spark, data_dir), allow_bare_dates=False).where(F.col("is_delivered") == 1)
+    o = clean_orders_op(order_stream(spark, data_dir, max_files_per_trigger), allow_bare_dates=False).where(F.col("is_delivered") == 1)
     counts = o.join(customers, "customer_id", "left").groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("delivered_orders"), F.sum("is_late").cast("long").alias("late_orders")
     )

@@ -31,3 +31,23 @@ def test_stream_late_rate_by_state_equals_batch(spark):
     s2 = stream_late_rate_by_state(spark, d, lake=lake)
     assert sorted(s2.collect(), key=str) == sorted(b.collect(), key=str)
     assert s2.agg(F.sum("delivered_orders")).first()[0] == b.agg(F.sum("delivered_orders")).first()[0]
+
+
+def test_streams_resume_after_new_files_without_double_counting(spark, tmp_path):
+    src = data_dir("sf0.01")
+    folder = str(tmp_path)
+    orders = RawTables(spark, src).raw_orders
+    chunk = F.abs(F.hash("order_id")) % 4
+    spark.read.parquet(f"{src}/raw_customers.parquet").write.parquet(f"{folder}/raw_customers.parquet")
+    for i in range(3):
+        orders.where(chunk == i).coalesce(1).write.mode("append").parquet(f"{folder}/raw_orders.parquet")
+    lake = Lake(spark)
+    first = stream_late_rate_by_state(spark, folder, lake=lake, max_files_per_trigger=1)
+    assert first.count() > 0
+    cleaned_first = stream_clean_orders(spark, folder, lake=lake, max_files_per_trigger=1).count()
+    orders.where(chunk == 3).coalesce(1).write.mode("append").parquet(f"{folder}/raw_orders.parquet")
+    resumed = stream_late_rate_by_state(spark, folder, lake=lake, max_files_per_trigger=1)
+    batch = late_rate_by_state(spark, folder, min_orders=0).drop("overall_late_pct")
+    assert sorted(resumed.collect(), key=str) == sorted(batch.collect(), key=str)
+    cleaned = stream_clean_orders(spark, folder, lake=lake, max_files_per_trigger=1)
+    assert cleaned.count() == cleaned.select("order_id").distinct().count() == orders.count() > cleaned_first
