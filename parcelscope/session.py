@@ -30,13 +30,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     rather than a machine-local temporary folder.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
+    if d:
+        return d.rstrip("/")
+    try:
+        sc = spark.sparkContext
+    except Exception as e:  # a remote session exposes no SparkContext
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for this session") from e
+    d = sc.getCheckpointDir()
     if not d:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         d = f"{warehouse.rstrip('/')}/_parcelscope_checkpoints"
-        spark.sparkContext.setCheckpointDir(d)
-        d = spark.sparkContext.getCheckpointDir() or d
+        sc.setCheckpointDir(d)
+        d = sc.getCheckpointDir() or d
     return d.rstrip("/")
 
 
