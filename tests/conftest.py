@@ -1,7 +1,8 @@
 """Shared fixtures: one local Spark session per test run and the test-data folders.
 
 The folder holding ``sf0.001``, ``sf0.01``, ``sf0.1`` and ``odd`` comes from the ``TEST_DATA_DIR``
-environment variable.  Checkpoints and written tables go to a fresh scratch folder.
+environment variable.  Checkpoints go to the folder the Spark configuration names, or to a fresh scratch
+folder when it names none; the warehouse is a fresh scratch folder.
 """
 
 from __future__ import annotations
@@ -39,12 +40,13 @@ def spark():
         master="local[4]",
         conf={
             "spark.sql.shuffle.partitions": "4",
-            "spark.checkpoint.dir": f"{scratch}/checkpoints",
             "spark.sql.warehouse.dir": f"{scratch}/warehouse",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
         },
     )
     s.sparkContext.setLogLevel("ERROR")
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield s
     s.stop()
