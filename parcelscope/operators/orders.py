@@ -10,19 +10,32 @@ from parcelscope.functions import has_text, parse_time_or_date
 
 def order_item_rollup(items: DataFrame) -> DataFrame:
     """One row per order with items: counts, money totals, mean price, distinct sellers and products and the
-    freight-to-price ratio (0 when the price sum is not positive).  Repeated rows count each time."""
-    r = items.groupBy("order_id").agg(
+    freight-to-price ratio (0 when the price sum is not positive).  Repeated rows count each time.
+
+    Distinct counts are two-step aggregations ((order, seller) then order), joined back on the order: every
+    step is clustered by the order id, so on items bucketed by order id nothing shuffles, and otherwise each
+    step combines map-side."""
+    totals = items.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("item_count"),
         F.sum("price").alias("total_price"),
         F.sum("freight_value").alias("total_freight"),
         F.sum(F.col("price") + F.col("freight_value")).alias("total_order_value"),
         F.avg("price").alias("avg_item_price"),
-        F.countDistinct("seller_id").alias("seller_count"),
-        F.countDistinct("product_id").alias("product_count"),
     )
-    return r.withColumn(
-        "freight_to_price_ratio",
-        F.when(F.col("total_price") > 0, F.col("total_freight") / F.col("total_price")).otherwise(F.lit(0.0)),
+
+    def distinct_count(col: str, alias: str) -> DataFrame:
+        pairs = items.where(F.col(col).isNotNull()).select("order_id", col).distinct()
+        return pairs.groupBy("order_id").agg(F.count(F.lit(1)).alias(alias))
+
+    r = (
+        totals.join(distinct_count("seller_id", "seller_count"), "order_id", "left")
+        .join(distinct_count("product_id", "product_count"), "order_id", "left")
+    )
+    return r.select(
+        "order_id", "item_count", "total_price", "total_freight", "total_order_value", "avg_item_price",
+        F.coalesce("seller_count", F.lit(0)).alias("seller_count"),
+        F.coalesce("product_count", F.lit(0)).alias("product_count"),
+        F.when(F.col("total_price") > 0, F.col("total_freight") / F.col("total_price")).otherwise(F.lit(0.0)).alias("freight_to_price_ratio"),
     )
 
 
@@ -80,6 +93,18 @@ def latest_review(raw_reviews: DataFrame) -> DataFrame:
     )
 
 
+def latest_clean_review(clean_reviews: DataFrame) -> DataFrame:
+    """:func:`latest_review` over already cleaned reviews (parsed times, flags computed)."""
+    w = Window.partitionBy("order_id").orderBy(
+        F.col("review_creation_date").desc_nulls_last(), F.col("review_answer_timestamp").desc_nulls_last(),
+        F.col("review_id").asc_nulls_last(),
+    )
+    return (
+        clean_reviews.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+        .select("order_id", "review_id", "review_score", "is_low_score", "has_comment")
+    )
+
+
 def orders_master(
     clean_orders: DataFrame,
     items: DataFrame,
@@ -87,16 +112,20 @@ def orders_master(
     customers: DataFrame,
     sellers: DataFrame,
     reviews: DataFrame,
+    reviews_clean: bool = False,
 ) -> DataFrame:
     """The wide fact table: one row per order, left-joined to its item roll-up, payment roll-up, customer,
-    first item's seller and latest review.  ``items``/``reviews`` are raw (or clean) rows; ``payments`` is the
-    clean per-order roll-up; ``customers``/``sellers`` are clean.  The four order-keyed inputs are each
-    aggregated to one row per order before joining, so the joins never multiply rows."""
+    first item's seller and latest review.  ``items`` are item rows (raw or clean); ``reviews`` are raw rows,
+    or clean rows with ``reviews_clean``; ``payments`` is the clean per-order roll-up; ``customers`` and
+    ``sellers`` are clean.  The order-keyed inputs are each reduced to one row per order before joining, so
+    the joins never multiply rows, and when they are read from tables bucketed by ``order_id`` neither the
+    reductions nor the joins shuffle."""
     rollup = order_item_rollup(items)
     seller_of_order = first_seller(items).join(
         sellers.select("seller_id", "seller_state", "seller_city"), "seller_id", "left"
     ).select("order_id", "seller_state", "seller_city")
-    review = latest_review(reviews).select("order_id", "review_score", "is_low_score", "has_comment")
+    latest = latest_clean_review(reviews) if reviews_clean else latest_review(reviews)
+    review = latest.select("order_id", "review_score", "is_low_score", "has_comment")
     m = (
         clean_orders.join(rollup, "order_id", "left")
         .join(payments, "order_id", "left")

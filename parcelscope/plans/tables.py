@@ -116,10 +116,12 @@ def orders_master(spark: SparkSession, data_dir: str, lake: Lake | None = None)
     return _lake(spark, lake).save(_build_master(raw, clean), MASTER_TABLE)
 
 
-def build_clean_tables(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def build_clean_tables(spark: SparkSession, data_dir: str, lake: Lake | None = None, order_buckets: int = 16) -> DataFrame:
     """Clean every raw table, build the master from the written clean tables, and summarise row counts and the
-    late percentage of delivered orders.  Each table is written in full as Parquet; the master reads the clean
-    tables back, so its lineage starts at stored data."""
+    late percentage of delivered orders.  Each table is written in full as Parquet.  The four order-keyed
+    clean tables are bucketed by ``order_id`` into ``order_buckets`` buckets (size it so a bucket is a few
+    hundred MB), so the master is built from them without shuffling them; the master is partitioned by
+    purchase year."""
     lake = _lake(spark, lake)
     raw = RawTables(spark, data_dir)
     builders = {
@@ -132,8 +134,16 @@ def build_clean_tables(spark: SparkSession, data_dir: str, lake: Lake | None = N
         "clean_products": lambda: C.clean_products(raw.raw_products, raw.raw_category_translation),
         "clean_geolocation": lambda: C.clean_geolocation(raw.raw_geolocation),
     }
-    clean = {name: lake.save(build(), name) for name, build in builders.items()}
-    master = lake.save(_build_master(raw, clean), MASTER_TABLE)
+    by_order = {"clean_orders", "clean_order_items", "clean_payments", "clean_reviews"}
+    clean = {
+        name: lake.save(build(), name, bucket_by=("order_id", order_buckets) if name in by_order else None)
+        for name, build in builders.items()
+    }
+    master_rows = O.orders_master(
+        clean["clean_orders"], clean["clean_order_items"], clean["clean_payments"], clean["clean_customers"],
+        clean["clean_sellers"], clean["clean_reviews"], reviews_clean=True,
+    )
+    master = lake.save(master_rows, MASTER_TABLE, partition_by=("year_ordered",))
     tables = {**clean, MASTER_TABLE: master}
     counts = reduce(
         DataFrame.unionByName,

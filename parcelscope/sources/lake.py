@@ -35,17 +35,27 @@ class Lake:
         """A folder of this run for files that are not catalog tables (extracts, models, checkpoints)."""
         return f"{self.root}/{folder}"
 
-    def save(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    def save(
+        self, df: DataFrame, table: str, partition_by: tuple[str, ...] = (), bucket_by: tuple[str, int] | None = None
+    ) -> DataFrame:
         """Write ``df`` as a Parquet table, replacing a table of that name written earlier by this lake, and read
-        it back."""
+        it back with the original column order.
+
+        ``partition_by`` writes one folder per value (later filters on it skip whole folders).  ``bucket_by``
+        = (column, n) hash-partitions the rows into ``n`` buckets by that column, one file per bucket; tables
+        bucketed alike are later joined and grouped on that column without a shuffle."""
         if table not in self.created and self.exists(table):
             raise ValueError(f"{self.name(table)} exists and was not written by this run; it is left untouched")
         self.created.add(table)
+        if bucket_by:
+            df = df.repartition(bucket_by[1], bucket_by[0])
         w = df.write.mode("overwrite").format("parquet")
         if partition_by:
             w = w.partitionBy(*partition_by)
+        if bucket_by:
+            w = w.bucketBy(bucket_by[1], bucket_by[0]).sortBy(bucket_by[0])
         w.saveAsTable(self.name(table))
-        return self.spark.table(self.name(table))
+        return self.spark.table(self.name(table)).select(*df.columns)
 
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))

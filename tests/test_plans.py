@@ -47,3 +47,21 @@ def test_top_one_per_order_limits_before_the_shuffle(spark):
 
     text = plan_text(first_seller(RawTables(spark, data_dir("sf0.001")).raw_order_items))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_master_from_bucketed_tables_does_not_shuffle_order_keys(spark):
+    from parcelscope.operators.orders import orders_master
+    from parcelscope.plans.tables import build_clean_tables
+    from parcelscope.sources.lake import Lake
+
+    lake = Lake(spark)
+    build_clean_tables(spark, data_dir("sf0.001"), lake=lake, order_buckets=4).collect()
+    t = {n: lake.table(n) for n in ("clean_orders", "clean_order_items", "clean_payments", "clean_customers", "clean_sellers", "clean_reviews")}
+    m = orders_master(t["clean_orders"], t["clean_order_items"], t["clean_payments"], t["clean_customers"],
+                      t["clean_sellers"], t["clean_reviews"], reviews_clean=True)
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        m.explain()
+    exchanges = [line for line in buf.getvalue().splitlines() if "Exchange hashpartitioning(" in line]
+    by_order = [line for line in exchanges if "hashpartitioning(order_id" in line]
+    assert exchanges and len(by_order) <= 1, exchanges
