@@ -59,9 +59,15 @@ def test_master_from_bucketed_tables_does_not_shuffle_order_keys(spark):
     t = {n: lake.table(n) for n in ("clean_orders", "clean_order_items", "clean_payments", "clean_customers", "clean_sellers", "clean_reviews")}
     m = orders_master(t["clean_orders"], t["clean_order_items"], t["clean_payments"], t["clean_customers"],
                       t["clean_sellers"], t["clean_reviews"], reviews_clean=True)
-    buf = io.StringIO()
-    with contextlib.redirect_stdout(buf):
-        m.explain()
+    # Broadcasting is switched off so the plan is the shuffle-join plan large tables would get.
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            m.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     exchanges = [line for line in buf.getvalue().splitlines() if "Exchange hashpartitioning(" in line]
     by_order = [line for line in exchanges if "hashpartitioning(order_id" in line]
     assert exchanges and len(by_order) <= 1, exchanges
