@@ -54,7 +54,7 @@ def _ship_kernels() -> None:
 
 
 MODEL_ORDER: tuple[str, ...] = ("logistic", "random_forest", "boosted_trees")
-STORE_VERSION = "1"
+STORE_VERSION = "2"
 
 
 @dataclass(frozen=True)
@@ -87,6 +87,7 @@ class ModelMeta:
     models: list[str]
     winner: str
     class_weights: dict = field(default_factory=dict)
+    attempt: str = ""
 
     def to_json(self) -> str:
         return json.dumps(self.__dict__)
@@ -132,7 +133,7 @@ class ModelStore:
     """Fitted models on shared storage under ``<root>/<key>/<attempt>``.
 
     Each fit writes into a new attempt folder and, when everything is written, adds its completion marker
-    under ``<root>/<key>/done/attempt=<id>``; readers use a completed attempt.  Nothing is overwritten or
+    under ``<root>/<key>/done/<attempt>``; readers use a completed attempt.  Nothing is overwritten or
     deleted, so a fit interrupted half-way leaves only an unused folder."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -140,7 +141,7 @@ class ModelStore:
         self.root = (root or f"{checkpoint_dir(spark)}/parcelscope/models").rstrip("/")
 
     def new_attempt(self) -> str:
-        return time.strftime("%Y%m%d%H%M%S") + uuid.uuid4().hex[:8]
+        return "fit-" + time.strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
     def path(self, key: str, name: str = "", attempt: str | None = None) -> str:
         attempt = attempt or self.attempts.get(key)
@@ -153,18 +154,21 @@ class ModelStore:
         return self._attempts
 
     def meta(self, key: str) -> ModelMeta | None:
+        """The earliest completed attempt's metadata (the attempt id is read from the marker's own text)."""
         try:
-            rows = self.spark.read.text(f"{self.root}/{key}/done").orderBy("attempt").collect()
+            rows = self.spark.read.text(f"{self.root}/{key}/done/*").select("value").collect()
         except AnalysisException:
             return None
-        if not rows:
+        metas = sorted((ModelMeta.from_json(r["value"]) for r in rows), key=lambda m: m.attempt)
+        if not metas:
             return None
-        self.attempts[key] = rows[0]["attempt"]
-        return ModelMeta.from_json(rows[0]["value"])
+        self.attempts[key] = metas[0].attempt
+        return metas[0]
 
     def write_meta(self, key: str, attempt: str, meta: ModelMeta) -> None:
+        meta.attempt = attempt
         self.spark.createDataFrame([(meta.to_json(),)], "value string").coalesce(1).write.mode("errorifexists").text(
-            f"{self.root}/{key}/done/attempt={attempt}")
+            f"{self.root}/{key}/done/{attempt}")
         self.attempts[key] = attempt
 
     def model(self, key: str, name: str) -> PipelineModel:
