@@ -27,6 +27,7 @@ class Lake:
         self.database = database or f"parcelscope_{self.run_id}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/tables'")
         self.created: set[str] = set()
+        self.columns: dict[str, list[str]] = {}
 
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
@@ -47,6 +48,7 @@ class Lake:
         if table not in self.created and self.exists(table):
             raise ValueError(f"{self.name(table)} exists and was not written by this run; it is left untouched")
         self.created.add(table)
+        self.columns[table] = list(df.columns)
         if bucket_by:
             df = df.repartition(bucket_by[1], bucket_by[0])
         w = df.write.mode("overwrite").format("parquet")
@@ -55,10 +57,13 @@ class Lake:
         if bucket_by:
             w = w.bucketBy(bucket_by[1], bucket_by[0]).sortBy(bucket_by[0])
         w.saveAsTable(self.name(table))
-        return self.spark.table(self.name(table)).select(*df.columns)
+        return self.table(table)
 
     def table(self, table: str) -> DataFrame:
-        return self.spark.table(self.name(table))
+        """A table of this lake; tables it wrote come back in their written column order (a partition column
+        would otherwise move to the end)."""
+        df = self.spark.table(self.name(table))
+        return df.select(*self.columns[table]) if table in self.columns else df
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
