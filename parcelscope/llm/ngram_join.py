@@ -3,8 +3,8 @@
 Every distinct n-gram has a place in one global order, that of its hash.  The order is cut into fragments, and so is
 every text's set.
 
-* Candidates.  Two sets as similar as asked differ in a bounded number of n-grams.  With one fragment more than that,
-  at least one fragment is the same in both, so texts meet where the hashes of a whole fragment agree.  A passage that
+* Candidates.  Two sets as similar as asked differ in a bounded number of n-grams.  With more fragments than that, at
+  least one fragment is the same in both, so texts meet where the hashes of a whole fragment agree.  A passage that
   many unrelated texts share seldom fills a fragment, and equal sets are one node from the start.
 * Counting.  For a pair, the n-grams in common are counted fragment by fragment and summed.
 * Large groups.  All pairs within a group of near copies would grow with its square.  Each group is compared with one
@@ -16,6 +16,7 @@ every text's set.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -27,7 +28,7 @@ from parcelscope.llm.graph import components
 from parcelscope.llm.shared import among, as_bytes, mixed, shingle_hashes, stored, word_hashes
 
 COUNTING_FRAGMENTS = 4
-CLASS_GROWTH = 1.5
+CLASS_GROWTH = 1.25
 
 
 def ngram_set(text: bytes, size: int) -> np.ndarray:
@@ -54,16 +55,26 @@ def size_classes(count: int, percent: int) -> Iterator[int]:
         bound = int(bound * CLASS_GROWTH)
 
 
+def fragment_count(bound: int, differing: int, percent: int) -> int:
+    """More fragments than can differ, by about twice as many as the smallest sets of the class leave empty."""
+    smallest = percent / 100 * bound / CLASS_GROWTH
+    return differing + 3 + int(2 * differing * math.exp(-smallest / max(1, differing)))
+
+
 def fragment_hashes(grams: np.ndarray, percent: int) -> np.ndarray:
     """A hash of each fragment of a set, for each size class: of the class, the fragment's number and its n-grams."""
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(grams))])
     found = []
     for bound in size_classes(len(grams), percent):
-        count = most_different(2 * bound, percent) + 1
+        differing = most_different(2 * bound, percent)
+        count = fragment_count(bound, differing, percent)
         place = (grams >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
         edges = np.searchsorted(place, np.arange(count + 1, dtype=np.uint64))
         number = np.arange(count, dtype=np.uint64) + np.uint64(bound << 32)
-        found.append(mixed(sums[edges[1:]] - sums[edges[:-1]] + mixed(number)))
+        filled = edges[1:] > edges[:-1]
+        hashes = mixed(sums[edges[1:]] - sums[edges[:-1]] + mixed(number))
+        # ``count - differing`` fragments agree at least; with fewer empty ones, one that agrees has n-grams.
+        found.append(hashes[filled] if (~filled).sum() < count - differing else hashes)
     return np.concatenate(found)
 
 
