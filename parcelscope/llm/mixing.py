@@ -80,13 +80,13 @@ def mix(df: DataFrame, size: str, source: str = "source", key: str = "doc_id", s
         decided = decided.unionByName(more)
     decided = stored(
         decided.select(
-            F.col("source").alias("__source"), F.col("key").alias("__key"), F.col("size").alias("__size"),
+            F.col("source").alias("__of_source"), F.col("key").alias("__of_key"), F.col("size").alias("__of_size"),
             (F.col("base") + F.col("chance")).cast("long").alias("copies"),
         ),
         "mix-copies",
     )
-    same = F.col(key).eqNullSafe(F.col("__key")) & F.col(size).eqNullSafe(F.col("__size"))
-    out = df.join(decided, same & F.col(source).eqNullSafe(F.col("__source"))).drop("__source", "__key", "__size")
+    same = F.col(key).eqNullSafe(F.col("__of_key")) & F.col(size).eqNullSafe(F.col("__of_size"))
+    out = df.join(decided, same & F.col(source).eqNullSafe(F.col("__of_source"))).drop("__of_source", "__of_key", "__of_size")
     return out.join(F.broadcast(plan.select("of", "source_size", "target")), F.col(source).eqNullSafe(F.col("of"))).drop("of")
 
 
