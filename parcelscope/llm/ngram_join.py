@@ -138,7 +138,7 @@ def find_links(texts: DataFrame, rows: DataFrame, size: int, percent: int) -> Da
     fragments = rows.select("set", F.explode("fragments").alias("fragment"))
     shared = fragments.groupBy("fragment").agg(F.min("set").alias("low"), F.max("set").alias("high"), F.count("*").alias("company"))
     shared = stored(shared.where("low < high").select("fragment", "company"), "ngram-shared")
-    members = among(fragments, shared, "fragment", bits=20).join(shared, "fragment").distinct()
+    members = fragments.join(shared, "fragment").distinct()
     members = stored(members, "ngram-members")
     company = members.groupBy("set").agg(F.sum("company").alias("company"))
     ranked = members.select("fragment", "set").join(company, "set")
