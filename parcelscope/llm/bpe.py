@@ -28,8 +28,8 @@ from parcelscope.llm.shared import as_text
 # The split pattern that byte-level vocabularies of this family are made with.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-CACHED_STRETCHES = 1_000_000
-TOGETHER = 2_000_000
+CACHED_STRETCHES = 400_000
+TOGETHER = 1_000_000
 BETWEEN = re.compile(r"(?<=\S) (?=\S)")
 # Byte b is written as the letter U+0100 + b.
 TO_LETTERS = {b: 0x100 + b for b in range(256)}
