@@ -53,7 +53,7 @@ def mix(df: DataFrame, size: str, source: str = "source", key: str = "doc_id", s
     units = stored(units.withColumn("order", F.xxhash64(F.lit(seed), "key", "size")), "mix-units")
     targets = stored(source_targets(df, size, source), "mix-targets")
     counts = stored(units.groupBy("source").count().withColumnRenamed("count", "units"), "mix-counts")
-    times = F.coalesce(F.col("target") / F.col("source_size"), F.lit(0.0))
+    times = F.coalesce(F.try_divide("target", F.col("source_size").cast("double")), F.lit(0.0))
     blocks = F.ceil(F.col("units") / BLOCK_ROWS)
     plan = targets.alias("t").join(counts.alias("c"), F.col("t.source").eqNullSafe(F.col("c.source"))).select(
         F.col("t.source").alias("of"), "source_size", "target", times.alias("times"), blocks.alias("blocks")
