@@ -135,11 +135,11 @@ def similar_texts(df: DataFrame, size: int = 5, percent: int = 80, text: str = "
 
 def find_links(texts: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) between set names that join the same components as all links would."""
-    fragments = rows.select("set", F.explode("fragments").alias("fragment"))
+    # Both uses of the fragments read the same shuffle.
+    fragments = rows.select("set", F.explode("fragments").alias("fragment")).repartition("fragment")
     shared = fragments.groupBy("fragment").agg(F.min("set").alias("low"), F.max("set").alias("high"), F.count("*").alias("company"))
-    shared = stored(shared.where("low < high").select("fragment", "company"), "ngram-shared")
-    members = fragments.join(shared, "fragment").distinct()
-    members = stored(members, "ngram-members")
+    shared = shared.where("low < high").select("fragment", "company")
+    members = stored(fragments.join(shared, "fragment").distinct(), "ngram-members")
     company = members.groupBy("set").agg(F.sum("company").alias("company"))
     ranked = members.select("fragment", "set").join(company, "set")
     hubs = ranked.groupBy("fragment").agg(F.max(F.struct("company", "set"))["set"].alias("hub"))
