@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 # Leading or trailing run of white space: ASCII controls, Unicode separators (no-break space included)
 # and the zero-width no-break space.
 EDGE_SPACE_PATTERN = r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$"
+VISIBLE_PATTERN = r"[^ \t\r\n\x{A0}]"
 
 
 def _col(c: Column | str) -> Column:
@@ -37,8 +38,8 @@ def norm_state(c: Column | str) -> Column:
 
 
 def has_text(c: Column | str) -> Column:
-    """1 when the text is not NULL and non-empty after trimming white space, else 0."""
-    return F.when(F.length(trim_ws(c)) > 0, 1).otherwise(0).cast("int")
+    """1 when the text holds anything but space, tab, carriage return, line feed and no-break space, else 0."""
+    return F.when(_col(c).rlike(VISIBLE_PATTERN), 1).otherwise(0).cast("int")
 
 
 def blank_to_null(c: Column | str) -> Column:

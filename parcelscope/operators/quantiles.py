@@ -15,10 +15,7 @@ that can hold a third of the data, so ranks are computed in three steps:
 The result is exact; the approximate cut points only decide how work is
 spread.  Each window task sees about 1/``buckets`` of a group's distinct values.
 
-Step 1 is stored with ``checkpoint()`` and its size measured.  When the
-distinct (group, value) table holds at most ``SMALL_DISTINCT`` rows, its size
-is proven small, so steps 2 and 3 collapse into one window (or one exact
-``percentile`` with frequencies) over it; above that, the bucketed path runs.
+Step 1 is stored with ``checkpoint()``, as the later steps read it more than once.
 """
 
 from __future__ import annotations
@@ -32,8 +29,6 @@ from parcelscope.session import cut_lineage
 
 DEFAULT_BUCKETS = 128
 DEFAULT_ACCURACY = 10000
-# Distinct (group, value) rows up to which one window or aggregation over them is cheaper than bucketing.
-SMALL_DISTINCT = 1_000_000
 
 
 def join_on_groups(left: DataFrame, right: DataFrame, group_cols: Sequence[str], how: str = "inner") -> DataFrame:
@@ -54,20 +49,11 @@ def value_ranks(
     sum_cols: Sequence[str] = (),
     buckets: int = DEFAULT_BUCKETS,
     accuracy: int = DEFAULT_ACCURACY,
-    counted: tuple[DataFrame, int] | None = None,
 ) -> DataFrame:
     """Distinct non-NULL (group, value) rows with ``_n`` (rows holding it) and ``_below`` (rows of the group with a
-    strictly smaller value).  Each column in ``sum_cols`` gets its sum ``<c>`` and its below-sum ``<c>_below``.
-    ``counted`` passes the result of :func:`distinct_counts` when the caller already has it."""
+    strictly smaller value).  Each column in ``sum_cols`` gets its sum ``<c>`` and its below-sum ``<c>_below``."""
     g = list(group_cols)
-    counts, size = counted or distinct_counts(df, g, value_col, sum_cols)
-    if size <= SMALL_DISTINCT:
-        below = Window.partitionBy(*g).orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
-        return counts.select(
-            *g, value_col, "_n", F.coalesce(F.sum("_n").over(below), F.lit(0)).alias("_below"),
-            *[F.col(c) for c in sum_cols],
-            *[F.coalesce(F.sum(c).over(below), F.lit(0)).alias(f"{c}_below") for c in sum_cols],
-        )
+    counts = distinct_counts(df, g, value_col, sum_cols)
     probs = [i / buckets for i in range(1, buckets)]
     cuts = counts.groupBy(*g).agg(F.percentile_approx(value_col, probs, accuracy).alias("_cuts"))
     v = F.col(value_col)
@@ -92,12 +78,11 @@ def value_ranks(
     )
 
 
-def distinct_counts(df: DataFrame, group_cols: Sequence[str], value_col: str, sum_cols: Sequence[str] = ()) -> tuple[DataFrame, int]:
-    """Stored (group, value, ``_n``, sums) rows of the non-NULL values, and how many there are."""
-    counts = cut_lineage(df.where(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(
+def distinct_counts(df: DataFrame, group_cols: Sequence[str], value_col: str, sum_cols: Sequence[str] = ()) -> DataFrame:
+    """Stored (group, value, ``_n``, sums) rows of the non-NULL values."""
+    return cut_lineage(df.where(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(c) for c in sum_cols]
     ))
-    return counts, counts.count()
 
 
 def values_at_ranks(ranks: DataFrame, needed: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
@@ -118,16 +103,7 @@ def exact_percentiles(
     """Per group: row count ``_count`` and, for each named probability, the percentile by linear interpolation
     between closest ranks (position (n - 1) p), over non-NULL values."""
     g = list(group_cols)
-    counts, size = distinct_counts(df, g, value_col)
-    if size <= SMALL_DISTINCT:
-        # Spark's exact percentile, fed value frequencies: one aggregation over a table of proven size.
-        names = list(probs)
-        q = counts.groupBy(*g).agg(
-            F.sum("_n").alias("_count"),
-            F.percentile(F.col(value_col).cast("double"), F.array(*[F.lit(float(probs[n])) for n in names]), F.col("_n")).alias("_q"),
-        )
-        return q.select(*g, "_count", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-    ranks = cut_lineage(value_ranks(df, g, value_col, buckets=buckets, counted=(counts, size)))
+    ranks = cut_lineage(value_ranks(df, g, value_col, buckets=buckets))
     totals = ranks.groupBy(*g).agg(F.sum("_n").alias("_count"))
     wanted = F.array(*[
         F.struct(F.lit(name).alias("_name"), F.lit(float(p)).alias("_p")) for name, p in probs.items()

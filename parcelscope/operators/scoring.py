@@ -3,8 +3,8 @@
 A request is a JSON object of up to eleven features.  It is parsed once into a
 ``map<string,string>`` (single-quoted names or strings, cut-off text or a
 non-object make it invalid), then each feature is read from the map: an absent
-numeric key is 0.0, an explicit null or a non-numeric string is NULL, and a
-numeric string is converted.  Unknown keys are ignored.
+numeric key is 0.0, an explicit null or a string that is no finite decimal number is
+NULL, and a numeric string is converted.  Unknown keys are ignored.
 """
 
 from __future__ import annotations
@@ -18,12 +18,16 @@ REQUEST_NUMERICS: tuple[str, ...] = (
 )
 REQUEST_STATES: tuple[str, ...] = ("customer_state", "seller_state")
 
-JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+DECIMAL_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
 def parse_features(json_col: Column | str) -> Column:
     c = F.col(json_col) if isinstance(json_col, str) else json_col
-    return F.from_json(c, "map<string,string>", JSON_OPTIONS)
+    # Spark stops reading at the end of the first value.  Text after it shows when the request is put into a list or an object.
+    alone = F.size(F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", JSON_OPTIONS)) == 1
+    inside = F.from_json(F.concat(F.lit('{"v": '), c, F.lit("}")), "struct<v: string>", JSON_OPTIONS)["v"].isNotNull()
+    return F.when(alone & inside, F.from_json(c, "map<string,string>", JSON_OPTIONS))
 
 
 def align_requests(requests: DataFrame, json_col: str = "features_json", keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
@@ -33,7 +37,9 @@ def align_requests(requests: DataFrame, json_col: str = "features_json", keep: t
 
     def numeric(name: str) -> Column:
         present = F.array_contains(F.map_keys("_m"), F.lit(name))
-        value = F.col("_m")[name].try_cast("double")
+        text = F.col("_m")[name]
+        value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+        value = F.when(F.abs(value) < float("inf"), value)
         return F.when(ok, F.when(present, value).otherwise(F.lit(0.0))).alias(name)
 
     return m.select(

@@ -26,7 +26,9 @@ QUERY_ROOTS = frozenset({
     "UnresolvedWith", "WithCTE", "Window", "Pivot", "Unpivot", "Generate", "LocalRelation", "OneRowRelation",
     "UnresolvedInlineTable", "Sample", "Range", "RepartitionByExpression", "Repartition", "UnresolvedHint",
 })
-FORBIDDEN = re.compile(r"ScriptTransformation|InsertInto|Command\b|'?reflect\(|'?java_method\(|try_reflect\(", re.IGNORECASE)
+# Plan nodes stand at the start of a line; quoted text in a query may hold the same words.
+FORBIDDEN = re.compile(r"(?m)^[\s:|+-]*'?(ScriptTransformation|InsertInto|\w*Command\b)|'?reflect\(|'?java_method\(|try_reflect\(", re.IGNORECASE)
+PLAN_FIELDS = "spark.sql.debug.maxToStringFields"
 FILE_RELATION = re.compile(r"UnresolvedRelation \[(parquet|csv|json|orc|text|avro|binaryFile|delta), ", re.IGNORECASE)
 
 DEFAULT_QUESTION = (
@@ -65,10 +67,15 @@ def register_views(spark: SparkSession, data_dir: str) -> list[str]:
 
 def check_read_only(spark: SparkSession, statement: str) -> None:
     """Raise :class:`RefusedStatement` unless ``statement`` is one read-only query."""
+    # Spark shortens wide nodes in plan text; the check has to see all of them.
+    shown = spark.conf.get(PLAN_FIELDS)
+    spark.conf.set(PLAN_FIELDS, "1000000")
     try:
         text = spark.sql("EXPLAIN EXTENDED " + statement).first()[0]
     except Exception as e:
         raise RefusedStatement(f"not a single valid statement: {e}") from None
+    finally:
+        spark.conf.set(PLAN_FIELDS, shown)
     parsed = text.split("== Parsed Logical Plan ==", 1)[-1].split("== Analyzed Logical Plan ==", 1)[0].strip()
     root = parsed.splitlines()[0].lstrip("'").split(" ", 1)[0] if parsed else ""
     if root not in QUERY_ROOTS:

@@ -116,13 +116,18 @@ def orders_master(spark: SparkSession, data_dir: str, lake: Lake | None = None)
     return _lake(spark, lake).save(_build_master(raw, clean), MASTER_TABLE)
 
 
-def build_clean_tables(spark: SparkSession, data_dir: str, lake: Lake | None = None, order_buckets: int = 16) -> DataFrame:
+# Spark's own limit on the buckets of a table.
+MOST_BUCKETS = 100_000
+
+
+def build_clean_tables(spark: SparkSession, data_dir: str, lake: Lake | None = None, order_buckets: int | None = None) -> DataFrame:
     """Clean every raw table, build the master from the written clean tables, and summarise row counts and the
     late percentage of delivered orders.  Each table is written in full as Parquet.  The four order-keyed
-    clean tables are bucketed by ``order_id`` into ``order_buckets`` buckets (size it so a bucket is a few
-    hundred MB), so the master is built from them without shuffling them; the master is partitioned by
+    clean tables are bucketed by ``order_id`` into ``order_buckets`` buckets (by default as many as the
+    session has shuffle partitions, which are sized to the input), so the master is built from them without shuffling them; the master is partitioned by
     purchase year."""
     lake = _lake(spark, lake)
+    order_buckets = order_buckets or min(MOST_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
     raw = RawTables(spark, data_dir)
     builders = {
         "clean_orders": lambda: C.clean_orders(raw.raw_orders),
@@ -204,14 +209,18 @@ def check_catalog(spark: SparkSession, data_dir: str, lake: Lake | None = None)
 CSV_OPTIONS = {
     "header": "true", "escape": '"', "quote": '"', "nullValue": "\\N",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
 
 
 def write_csv_extract(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a headed CSV folder (NULL as ``\\N``, empty text as ``""``) and read it back with the
-    same schema."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
-    return df.sparkSession.read.schema(df.schema).options(**CSV_OPTIONS).csv(path)
+    same schema.  Text that is itself ``\\N`` gets one more backslash in the file."""
+    text = [name for name, kind in df.dtypes if kind == "string"]
+    marked = df.withColumns({c: F.regexp_replace(c, r"^(\\+N)\z", r"\\$1") for c in text})
+    marked.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    back = df.sparkSession.read.schema(df.schema).options(**CSV_OPTIONS).csv(path)
+    return back.withColumns({c: F.regexp_replace(c, r"^\\(\\+N)\z", "$1") for c in text})
 
 
 def export_bi_extracts(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

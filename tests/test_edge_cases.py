@@ -99,14 +99,9 @@ def test_group_median_fill(spark):
     assert [(r.g, r.w) for r in got] == [("g", 1.0), ("g", 1.5), ("g", 2.0), ("h", None)]
 
 
-@pytest.mark.parametrize("small_limit", [1_000_000, 0])
-def test_exact_percentiles_match_builtin_with_hot_values(spark, monkeypatch, small_limit):
+def test_exact_percentiles_match_builtin_with_hot_values(spark):
     from pyspark.sql import functions as F
 
-    from parcelscope.operators import quantiles
-
-    monkeypatch.setattr(quantiles, "SMALL_DISTINCT", small_limit)
-
     vals = [(i % 3, float(v)) for i, v in enumerate([5] * 400 + list(range(300)) + [7.5] * 50)]
     df = spark.createDataFrame(vals, "g int, v double")
     ours = {r.g: (r.q1, r.median, r.q3) for r in exact_percentiles(df, ["g"], "v", {"q1": 0.25, "median": 0.5, "q3": 0.75}, buckets=8).collect()}
@@ -161,11 +156,7 @@ def test_join_coverage_grades(spark):
     assert (r.left_keys, r.matched, r.coverage_pct, r.status) == (2, 1, 50.0, "fail")
 
 
-@pytest.mark.parametrize("small_limit", [1_000_000, 0])
-def test_split_quotas_and_exact_sizes(spark, monkeypatch, small_limit):
-    from parcelscope.operators import quantiles
-
-    monkeypatch.setattr(quantiles, "SMALL_DISTINCT", small_limit)
+def test_split_quotas_and_exact_sizes(spark):
     assert split_quotas(90, 10, 0.2) == (18, 2)
     df = spark.createDataFrame([(f"o{i}", 1 if i < 10 else 0) for i in range(100)], "order_id string, is_late int")
     s = stratified_split(df, "order_id", "is_late")
@@ -183,11 +174,7 @@ def test_vocabulary_drops_first_and_unseen_is_zero(spark):
     assert all(sum(r) == 0.0 for r in enc.collect())
 
 
-@pytest.mark.parametrize("small_limit", [1_000_000, 0])
-def test_auc_ties_count_half(spark, monkeypatch, small_limit):
-    from parcelscope.operators import quantiles
-
-    monkeypatch.setattr(quantiles, "SMALL_DISTINCT", small_limit)
+def test_auc_ties_count_half(spark):
     df = spark.createDataFrame([(0, 0.1), (0, 0.5), (1, 0.5), (1, 0.9)], "label int, score double")
     assert roc_auc(df).first().auc == pytest.approx(0.875)
     scored = df.withColumn("prediction", (df.score >= 0.5).cast("int"))
@@ -217,3 +204,41 @@ def test_year_without_orders_gives_one_row(spark):
 
     r = late_rate_for_year(spark, data_dir("sf0.01"), year=2050).collect()
     assert r == [Row(year=2050, delivered_orders=0, late_pct=None)]
+
+
+def test_only_listed_white_space_counts_as_blank_and_times_end_with_their_text(spark):
+    from parcelscope.functions.text import has_text
+    from parcelscope.functions.time import parse_time
+
+    # Made-up texts: the listed white space alone, then an em space, then a time followed by a line feed.
+    df = spark.createDataFrame([(" \t\r\n\u00a0", "2018-01-01 00:00:00"), ("\u2003", "2018-01-01 00:00:00\n")], "t string, at string")
+    rows = df.select(has_text("t").alias("has"), parse_time("at").alias("at")).collect()
+    assert [r.has for r in rows] == [0, 1]
+    assert rows[0]["at"] is not None and rows[1]["at"] is None
+
+
+def test_requests_take_strict_json_and_finite_decimals_only(spark):
+    from parcelscope.operators.scoring import align_requests
+
+    # Made-up requests, most of them broken on purpose.
+    texts = ['{"price": 1} xyz', '{"price": NaN}', '{"price": 1}, {"price": 2}', '{"price": "1.5d"}', '{"price": "Infinity"}', '{"price": "NaN"}', '{"price": "1e999"}', '{"price": " 2.5 "}', '{"price": 3}', "{}"]
+    rows = align_requests(spark.createDataFrame(list(enumerate(texts)), "request_id int, features_json string")).orderBy("request_id").collect()
+    assert [r.parse_error for r in rows] == ["invalid_json"] * 3 + [None] * 7
+    assert [r.price for r in rows] == [None] * 7 + [2.5, 3.0, 0.0]
+
+
+def test_extracts_keep_padding_tabs_and_literal_null_marks(spark, tmp_path):
+    from parcelscope.plans.tables import write_csv_extract
+
+    values = [" pad ", "\t", "\\N", "\\\\N", "", None, 'q"uote, and\nline']
+    df = spark.createDataFrame(list(enumerate(values)), "i int, v string")
+    assert [r.v for r in write_csv_extract(df, str(tmp_path / "extract")).orderBy("i").collect()] == values
+
+
+def test_guard_looks_at_the_whole_statement_but_not_at_quoted_text(spark):
+    from parcelscope.plans.sql import RefusedStatement, check_read_only
+
+    check_read_only(spark, "SELECT 1 AS note WHERE 'x' = 'last command'")
+    wide = ", ".join(f"{i} AS c{i}" for i in range(40))
+    with pytest.raises(RefusedStatement):
+        check_read_only(spark, f"SELECT {wide}, reflect('java.lang.System', 'nanoTime') AS r")
