@@ -4,13 +4,15 @@ Every distinct n-gram has a place in one global order, that of its hash.  The or
 every text's set.
 
 * Candidates.  Two sets as similar as asked differ in a bounded number of n-grams.  With more fragments than that, at
-  least one fragment is the same in both, so texts meet where the hashes of a whole fragment agree.  A passage that
-  many unrelated texts share seldom fills a fragment, and equal sets are one node from the start.
-* Counting.  For a pair, the n-grams in common are counted fragment by fragment and summed.
-* Large groups.  All pairs within a group of near copies would grow with its square.  Each group is compared with one
-  hub instead, the member with the most company.  Two members that may still be linked without being linked through
-  the hub must share some of their *differences from the hub*, and are found by the first few of these in a fixed order.
-  Such pairs are counted like the others, so no link between components is lost.
+  least one fragment is the same in both, so texts meet where the hashes of a whole fragment agree.  In long texts about
+  four in ten fragments of a linked pair agree, so the first ``FRAGMENTS`` of them do: the chance that none does is
+  below one in 10**11.  Equal sets are one node from the start.
+* Sketches.  A set's n-grams in these fragments set the bits of a sketch by their parity.  Two sketches never differ in
+  more bits than the sets differ in n-grams, so most texts that merely share a passage are told apart without their sets.
+* Counting.  For a pair that is left, the n-grams in common are counted fragment by fragment and summed.
+* Large groups.  All pairs within a group of near copies would grow with its square.  Texts that share a fragment are
+  compared with one hub first, the one with the most company.  Only texts that no chain of links joins by then, and
+  whose sketches allow a link, are compared with each other, so no link between components is lost.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Callable, Iterator
+from itertools import count as numbers
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,9 @@ from parcelscope.llm.shared import among, as_bytes, mixed, shingle_hashes, store
 
 COUNTING_FRAGMENTS = 4
 CLASS_GROWTH = 1.25
+FRAGMENTS = 56
+SKETCH = [f"bits{i}" for i in range(4)]
+CLASSES = "array<struct<class: bigint, share: double, bits0: bigint, bits1: bigint, bits2: bigint, bits3: bigint, fragments: array<bigint>>>"
 
 
 def ngram_set(text: bytes, size: int) -> np.ndarray:
@@ -43,13 +49,12 @@ def most_different(total: int, percent: int) -> int:
     return (100 - percent) * total // (100 + percent)
 
 
-def size_classes(count: int, percent: int) -> Iterator[int]:
-    """Upper bounds of the size classes in which a set of ``count`` n-grams can meet its equals or larger ones."""
+def size_classes(count: int, percent: int) -> Iterator[tuple[int, int]]:
+    """(number, upper bound) of the size classes in which a set of ``count`` n-grams can meet its equals or larger ones."""
     bound = 8
-    while bound < count:
-        bound = int(bound * CLASS_GROWTH)
-    while True:
-        yield bound
+    for number in numbers():
+        if bound >= count:
+            yield number, bound
         if bound >= 100 * count // percent:
             return
         bound = int(bound * CLASS_GROWTH)
@@ -61,21 +66,23 @@ def fragment_count(bound: int, differing: int, percent: int) -> int:
     return differing + 3 + int(2 * differing * math.exp(-smallest / max(1, differing)))
 
 
-def fragment_hashes(grams: np.ndarray, percent: int) -> np.ndarray:
-    """A hash of each fragment of a set, for each size class: of the class, the fragment's number and its n-grams."""
+def fragment_classes(grams: np.ndarray, percent: int) -> Iterator[tuple[int, float, np.ndarray, np.ndarray]]:
+    """For each size class of a set: its number, the share of the n-gram order that the fragments in use cover, the
+    sketch of the n-grams there, and a hash of each fragment, whose last byte is the class."""
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(grams))])
-    found = []
-    for bound in size_classes(len(grams), percent):
+    for number, bound in size_classes(len(grams), percent):
         differing = most_different(2 * bound, percent)
         count = fragment_count(bound, differing, percent)
+        used = min(count, FRAGMENTS)
         place = (grams >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
-        edges = np.searchsorted(place, np.arange(count + 1, dtype=np.uint64))
-        number = np.arange(count, dtype=np.uint64) + np.uint64(bound << 32)
+        edges = np.searchsorted(place, np.arange(used + 1, dtype=np.uint64))
         filled = edges[1:] > edges[:-1]
-        hashes = mixed(sums[edges[1:]] - sums[edges[:-1]] + mixed(number))
+        hashes = mixed(sums[edges[1:]] - sums[edges[:-1]] + mixed(np.arange(used, dtype=np.uint64) + np.uint64(number << 32)))
+        hashes = (hashes & ~np.uint64(255)) | np.uint64(number)
+        odd = np.bincount((grams[: edges[-1]] & np.uint64(255)).astype(int), minlength=256) & 1
         # ``count - differing`` fragments agree at least; with fewer empty ones, one that agrees has n-grams.
-        found.append(hashes[filled] if (~filled).sum() < count - differing else hashes)
-    return np.concatenate(found)
+        few_empty = used < count or (~filled).sum() < count - differing
+        yield number, used / count, np.packbits(odd.astype(np.uint8)).view(np.int64), hashes[filled] if few_empty else hashes
 
 
 def set_key(grams: np.ndarray) -> int | None:
@@ -90,13 +97,24 @@ def int64_lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.array([], np.int64), *(a.view(np.int64) for a in arrays)])))
 
 
-def set_column(size: int, details: Callable[[np.ndarray], np.ndarray]) -> Callable[[Column], Column]:
+def class_lists(sets: list[np.ndarray], percent: int) -> pa.Array:
+    """The size classes of each set as an Arrow column; sets of fewer than two n-grams are equal or not linked."""
+    found = [list(fragment_classes(grams, percent)) if len(grams) > 1 else [] for grams in sets]
+    every = [entry for classes in found for entry in classes]
+    sketches = np.array([entry[2] for entry in every], np.int64).reshape(-1, len(SKETCH))
+    columns = [pa.array([e[0] for e in every], pa.int64()), pa.array([e[1] for e in every], pa.float64())]
+    columns += [pa.array(sketches[:, i]) for i in range(len(SKETCH))] + [int64_lists([e[3] for e in every])]
+    ends = np.cumsum([0] + [len(classes) for classes in found]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(columns, ["class", "share", *SKETCH, "fragments"]))
+
+
+def set_column(size: int, details: Callable[[list[np.ndarray]], pa.Array], kind: str) -> Callable[[Column], Column]:
     """A column function: (number of n-grams, key, details) of each text's n-gram set."""
 
-    @F.arrow_udf("struct<n: bigint, set: bigint, details: array<bigint>>")
+    @F.arrow_udf(f"struct<n: bigint, set: bigint, details: {kind}>")
     def column(texts: pa.Array) -> pa.Array:
         sets = [ngram_set(text, size) for text in as_bytes(texts)]
-        parts = [pa.array(map(len, sets), pa.int64()), pa.array(map(set_key, sets), pa.int64()), int64_lists([details(s) for s in sets])]
+        parts = [pa.array(map(len, sets), pa.int64()), pa.array(map(set_key, sets), pa.int64()), details(sets)]
         return pa.StructArray.from_arrays(parts, ["n", "set", "details"])
 
     return column
@@ -113,8 +131,8 @@ def similar_texts(df: DataFrame, size: int = 5, percent: int = 80, text: str = "
     Two texts are linked if the Jaccard similarity of their ``size``-word sets is at least ``percent`` / 100.  Texts
     without words (or null) are linked with nothing.  Sets and fragments go by 64-bit hashes."""
     read = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    first = set_column(size, lambda grams: fragment_hashes(grams, percent) if len(grams) > 1 else grams[:0])
-    rows = read.select("key", first("text").alias("s")).select("key", "s.n", "s.set", F.col("s.details").alias("fragments"))
+    first = set_column(size, lambda sets: class_lists(sets, percent), CLASSES)
+    rows = read.select("key", first("text").alias("s")).select("key", "s.n", "s.set", F.col("s.details").alias("classes"))
     rows = stored(rows, "ngram-fragments")
     links = stored(find_links(read, rows, size, percent), "ngram-links")
     groups = components(links)
@@ -135,23 +153,46 @@ def similar_texts(df: DataFrame, size: int = 5, percent: int = 80, text: str = "
 
 def find_links(texts: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) between set names that join the same components as all links would."""
+    members = stored(meeting_sets(rows), "ngram-members")
+    company = members.groupBy("set").agg(F.sum("company").alias("total"))
+    side = F.struct("set", "n", "share", *SKETCH)
+    hubs = members.join(company, "set").groupBy("fragment").agg(F.max(F.struct("total", side.alias("x")))["x"].alias("x"))
+    pairs = members.select("fragment", side.alias("y")).join(hubs, "fragment").where("x.set != y.set").where(may_link(percent))
+    links = stored(counted_links(texts, rows, pairs, size, percent), "ngram-links")
+    near = components(links).withColumnRenamed("node", "set")
+    apart = members.join(near, "set", "left").select("fragment", F.coalesce("component", "set").alias("component"), side.alias("y"))
+    others = apart.select("fragment", F.col("component").alias("other"), F.col("y").alias("x"))
+    pairs = apart.join(others, "fragment").where("x.set < y.set AND component != other").where(may_link(percent))
+    return links.union(counted_links(texts, rows, pairs, size, percent))
+
+
+def meeting_sets(rows: DataFrame) -> DataFrame:
+    """(fragment, company, set, n, share, sketch) of every distinct set at every fragment that others have too."""
+    sets = rows.where("set IS NOT NULL").groupBy("set").agg(F.first("n").alias("n"), F.first("classes").alias("classes"))
+    sets = stored(sets, "ngram-distinct")
     # Both uses of the fragments read the same shuffle.
-    fragments = rows.select("set", F.explode("fragments").alias("fragment")).repartition("fragment")
-    shared = fragments.groupBy("fragment").agg(F.min("set").alias("low"), F.max("set").alias("high"), F.count("*").alias("company"))
-    shared = shared.where("low < high").select("fragment", "company")
-    members = stored(fragments.join(shared, "fragment").distinct(), "ngram-members")
-    company = members.groupBy("set").agg(F.sum("company").alias("company"))
-    ranked = members.select("fragment", "set").join(company, "set")
-    hubs = ranked.groupBy("fragment").agg(F.max(F.struct("company", "set"))["set"].alias("hub"))
-    pairs = members.join(hubs, "fragment").where("set != hub").select(F.col("hub").alias("a"), F.col("set").alias("b")).distinct()
-    pairs = stored(pairs, "ngram-hub-pairs")
-    sets = needed_sets(texts, rows, pairs, size)
-    compared = stored(compare(pairs, sets, differences=True), "ngram-compared")
-    links = compared.where(linked("common", "n_a", "n_b", percent)).select("a", "b")
-    near = components(links)
-    more = pairs_around_hubs(compared, near, percent)
-    more = compare(stored(more, "ngram-more-pairs"), sets).where(linked("common", "n_a", "n_b", percent))
-    return links.union(more.select("a", "b"))
+    fragments = sets.select("set", F.explode(F.flatten("classes.fragments")).alias("fragment")).repartition("fragment")
+    shared = fragments.groupBy("fragment").agg(F.count("*").alias("company")).where("company > 1")
+    sketches = sets.select("set", "n", F.inline("classes")).drop("fragments")
+    members = fragments.join(shared, "fragment").withColumn("class", F.col("fragment").bitwiseAND(F.lit(255)))
+    return members.join(sketches, ["set", "class"]).drop("class")
+
+
+def may_link(percent: int) -> Column:
+    """Whether the sizes and sketches of x and y allow a link.
+
+    Linked sets differ in few n-grams.  Where the sketches cover only a share of the order, that share of the differences
+    is allowed, and six standard deviations more."""
+    differ = F.expr(f"(100 - {percent}) * (x.n + y.n) div (100 + {percent})")
+    allowed = differ * F.col("x.share") + 6 * F.sqrt(differ * F.col("x.share") * (1 - F.col("x.share")))
+    bits = sum((F.bit_count(F.col(f"x.{b}").bitwiseXOR(F.col(f"y.{b}"))) for b in SKETCH), F.lit(0))
+    return (F.abs(F.col("x.n") - F.col("y.n")) <= differ) & (bits <= allowed + 1e-6)
+
+
+def counted_links(texts: DataFrame, rows: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (x, y) that are linked, by the number of n-grams that they have in common."""
+    pairs = stored(pairs.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct(), "ngram-pairs")
+    return compare(pairs, needed_sets(texts, rows, pairs, size)).where(linked("common", "n_a", "n_b", percent)).select("a", "b")
 
 
 def needed_sets(texts: DataFrame, rows: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
@@ -159,7 +200,8 @@ def needed_sets(texts: DataFrame, rows: DataFrame, pairs: DataFrame, size: int)
     names = pairs.select(F.col("a").alias("set")).union(pairs.select(F.col("b").alias("set"))).distinct()
     names = stored(names, "ngram-names")
     keys = rows.select("key", "set").join(names, "set").groupBy("set").agg(F.min("key").alias("key"))
-    again = among(texts, keys, "key", bits=20).select(set_column(size, lambda grams: grams)("text").alias("s")).select("s.*")
+    grams = set_column(size, int64_lists, "array<bigint>")
+    again = among(texts, keys, "key", bits=20).select(grams("text").alias("s")).select("s.*")
     again = among(again.where("set IS NOT NULL"), names, "set", bits=20).join(names, "set", "left_semi").dropDuplicates(["set"])
     parts = [F.struct(F.lit(i).alias("fragment"), F.filter("details", in_fragment(i)).alias("grams")) for i in range(COUNTING_FRAGMENTS)]
     return stored(again.select("set", "n", F.inline(F.array(*parts))), "ngram-sets")
@@ -170,34 +212,10 @@ def in_fragment(number: int) -> Callable[[Column], Column]:
     return lambda gram: F.shiftrightunsigned(gram, width) == number
 
 
-def compare(pairs: DataFrame, sets: DataFrame, differences: bool = False) -> DataFrame:
-    """(a, b, n_a, n_b, common) of every pair, counted by fragment and summed; with the n-grams of b that a lacks
-    (``added``) and those of a that b lacks (``missing``) if asked for."""
+def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b, n_a, n_b, common) of every pair, counted by fragment and summed."""
     one = sets.select(F.col("set").alias("a"), F.col("n").alias("n_a"), "fragment", F.col("grams").alias("grams_a"))
     other = sets.select(F.col("set").alias("b"), F.col("n").alias("n_b"), "fragment", F.col("grams").alias("grams_b"))
     both = pairs.select("a", "b").join(other, "b").join(one, ["a", "fragment"])
-    added, missing = F.array_except("grams_b", "grams_a"), F.array_except("grams_a", "grams_b")
-    partial = both.select("a", "b", "n_a", "n_b", (F.size("grams_b") - F.size(added)).alias("common"), *([added.alias("added"), missing.alias("missing")] if differences else []))
-    lists = [F.flatten(F.collect_list(c)).alias(c) for c in ("added", "missing")] if differences else []
-    return partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("common").alias("common"), *lists)
-
-
-def pairs_around_hubs(compared: DataFrame, near: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets compared with the same hub that may be linked though no chain of links joins them yet.
-
-    Let dx and dy be the differences of x and y from the hub.  x and y differ in |dx| + |dy| - 2 |dx and dy| n-grams.
-    If that is few enough, and x and y aren't both linked to the hub, dx and dy overlap, and so do their beginnings of
-    one more than the allowed difference.  N-grams that the hub lacks come first, as few texts share them."""
-    allowed = F.expr(f"(100 - {percent}) * (n_b + 100 * n_b div {percent}) div (100 + {percent}) + 1").cast("int")
-    differences = F.concat(F.array_sort("added"), F.array_sort("missing"))
-    starts = compared.join(near.withColumnRenamed("node", "b"), "b", "left").select(
-        F.col("a").alias("hub"), F.col("b").alias("set"), F.col("n_b").alias("n"), F.coalesce("component", "b").alias("component"),
-        F.size(differences).alias("size"), F.posexplode(F.slice(differences, F.lit(1), allowed)).alias("place", "gram"),
-    )
-    starts = stored(starts, "ngram-differences")
-    x, y = (starts.select("hub", "gram", *(F.col(c).alias(f"{c}_{side}") for c in ("set", "n", "component", "size", "place"))) for side in "xy")
-    most_common = F.least(F.col("size_x") - F.col("place_x"), F.col("size_y") - F.col("place_y"))
-    differ = F.col("size_x") + F.col("size_y") - 2 * most_common
-    possible = (100 + percent) * differ <= (100 - percent) * (F.col("n_x") + F.col("n_y"))
-    found = x.join(y, ["hub", "gram"]).where((F.col("set_x") < F.col("set_y")) & (F.col("component_x") != F.col("component_y")) & possible)
-    return found.select(F.col("set_x").alias("a"), F.col("set_y").alias("b")).distinct()
+    partial = both.select("a", "b", "n_a", "n_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("common"))
+    return partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("common").alias("common"))
