@@ -31,18 +31,19 @@ def haversine_km(lat1: F.Column, lng1: F.Column, lat2: F.Column, lng2: F.Column)
 
 def late_rate_by_distance(spark: SparkSession, data_dir: str, band_km: float = 250.0) -> DataFrame:
     """Delivered orders with items, banded by the distance between the customer's and the first item's seller's
-    zip-prefix centroids: orders, late rate, mean order freight and mean delivery days per band."""
+    zip-prefix centroids: orders, late rate, mean order freight and mean delivery days per band.
+    Orders whose customer or seller cannot be placed form a band of their own, NULL."""
     f = Facts(spark, data_dir)
     points = clean_geolocation(f.raw.raw_geolocation).select("zip_code_prefix", "lat", "lng")
     cust = f.raw.raw_customers.select("customer_id", "customer_zip_code_prefix").join(
-        points.withColumnsRenamed({"zip_code_prefix": "customer_zip_code_prefix", "lat": "c_lat", "lng": "c_lng"}), "customer_zip_code_prefix")
+        points.withColumnsRenamed({"zip_code_prefix": "customer_zip_code_prefix", "lat": "c_lat", "lng": "c_lng"}), "customer_zip_code_prefix", "left")
     sell = f.raw.raw_sellers.select("seller_id", "seller_zip_code_prefix").join(
-        points.withColumnsRenamed({"zip_code_prefix": "seller_zip_code_prefix", "lat": "s_lat", "lng": "s_lng"}), "seller_zip_code_prefix")
+        points.withColumnsRenamed({"zip_code_prefix": "seller_zip_code_prefix", "lat": "s_lat", "lng": "s_lng"}), "seller_zip_code_prefix", "left")
     d = f.orders().where(F.col("is_delivered") == 1).select("order_id", "customer_id", "is_late", "delivery_days")
     d = (
         d.join(f.order_seller_state().select("order_id", "seller_id"), "order_id")
         .join(f.order_freight().select("order_id", "total_freight"), "order_id")
-        .join(cust, "customer_id").join(sell, "seller_id")
+        .join(cust, "customer_id", "left").join(sell, "seller_id", "left")
     )
     km = haversine_km(F.col("c_lat"), F.col("c_lng"), F.col("s_lat"), F.col("s_lng"))
     band = (F.floor(km / F.lit(band_km)) * F.lit(band_km)).cast("long")

@@ -384,8 +384,8 @@ LATE_RATE_BY_DISTANCE_SQL = f"""WITH {ORDERS_CTE}, {FIRST_SELLER_CTE}, {FREIGHT_
 pt AS (SELECT geolocation_zip_code_prefix AS z, avg(geolocation_lat) AS lat, avg(geolocation_lng) AS lng FROM raw_geolocation GROUP BY 1),
 d AS (SELECT ol.is_late, ol.delivery_days, fr.total_freight, c.lat AS clat, c.lng AS clng, s.lat AS slat, s.lng AS slng
       FROM ol JOIN fs USING (order_id) JOIN fr USING (order_id)
-      JOIN raw_customers cu USING (customer_id) JOIN pt c ON c.z = cu.customer_zip_code_prefix
-      JOIN raw_sellers se ON se.seller_id = fs.seller_id JOIN pt s ON s.z = se.seller_zip_code_prefix
+      LEFT JOIN raw_customers cu USING (customer_id) LEFT JOIN pt c ON c.z = cu.customer_zip_code_prefix
+      LEFT JOIN raw_sellers se ON se.seller_id = fs.seller_id LEFT JOIN pt s ON s.z = se.seller_zip_code_prefix
       WHERE ol.is_delivered = 1),
 k AS (SELECT *, 2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((radians(slat) - radians(clat)) / 2), 2)
       + cos(radians(clat)) * cos(radians(slat)) * pow(sin((radians(slng) - radians(clng)) / 2), 2)))) AS km FROM d)

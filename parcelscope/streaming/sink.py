@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,27 +10,29 @@ from pyspark.sql import functions as F
 
 
 def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing each (optionally transformed) micro-batch under ``batch_id=<n>``."""
+    """A ``foreachBatch`` function writing each (optionally transformed) micro-batch under ``batch_id=<n>``.
+
+    A batch that is replayed after a stop gets a later ``attempt`` of its own, which the readers prefer."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
-        out.write.mode("append").parquet(f"{path}/batch_id={batch_id}")
+        out.write.parquet(f"{path}/batch_id={batch_id}/attempt={time.time_ns()}")
 
     return write
 
 
 def latest_by_key(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
-    """Rows of an append-only batch folder, one per key: the copy from the highest batch id."""
+    """Rows of an append-only batch folder, one per key: the copy from the highest batch id and its last attempt."""
     reader = spark.read
     if schema:
-        reader = reader.schema(schema + ", batch_id long")
+        reader = reader.schema(schema + ", batch_id long, attempt long")
     df = reader.parquet(path)
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "batch_id")
+    w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"), F.desc("attempt"))
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "batch_id", "attempt")
 
 
 def latest_batch(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of the highest batch id (for sinks that write a complete result every batch)."""
+    """Rows of the highest batch id's last attempt (for sinks that write a complete result every batch)."""
     df = spark.read.parquet(path)
-    top = df.agg(F.max("batch_id").alias("batch_id"))
-    return df.join(top, "batch_id").drop("batch_id")
+    top = df.agg(F.max(F.struct("batch_id", "attempt")).alias("top")).select("top.*")
+    return df.join(top, ["batch_id", "attempt"]).drop("batch_id", "attempt")

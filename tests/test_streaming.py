@@ -9,6 +9,7 @@ from parcelscope.plans.delivery import late_rate_by_state
 from parcelscope.sources.lake import Lake
 from parcelscope.sources.tables import RawTables
 from parcelscope.streaming.orders import STREAM_ORDER_COLUMNS, stream_clean_orders, stream_late_rate_by_state
+from parcelscope.streaming.sink import batch_writer, latest_batch, latest_by_key
 from tests.conftest import data_dir
 
 
@@ -22,6 +23,15 @@ def test_stream_clean_orders_equals_batch_and_resumes(spark):
     assert again.count() == batch.count() == again.select("order_id").distinct().count()
 
 
+def test_replayed_batch_replaces_its_first_copy(spark, tmp_path):
+    path, write = f"{tmp_path}/batches", batch_writer(f"{tmp_path}/batches")
+    write(spark.range(2), 0)
+    for _ in range(2):
+        write(spark.range(3), 1)
+    assert latest_batch(spark, path).count() == 3
+    assert latest_by_key(spark, path, ["id"]).count() == 3
+
+
 def test_stream_late_rate_by_state_equals_batch(spark):
     d = data_dir("sf0.001")
     lake = Lake(spark)
