@@ -28,19 +28,27 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 MIN_ASSIGNED, MIN_ACCESS = 6, 20
 KINDS = ("assign", "access", "hex", "literal")
 
-# name = "literal", "name": 'literal', name: value, name => value, <name>value</name>
+# name = "literal", name: 'literal', name: value, name => value, name: type = value, one = other = value,
+# <name>value</name>.  Nothing that was read is given back, and a name and its sign match even without a value, so that
+# texts are read in linear time whatever the lengths.
+TYPE = r"""[&*]*+(?:'\w++[ \t]++)?+[A-Za-z_$][\w.$-]*+(?:\[[^\n=:"'\]]*+\]++|<[^\n=:"'>]*+>++)?+[?*]?+"""
 ASSIGNMENT = re.compile(
-    r"""(?<![\w.$-])["']?(?P<name>[A-Za-z_$][\w.$-]{0,79})["']?[ \t]{0,8}(?::=|=>|=|:)[ \t]{0,8}"""
-    r"""(?:(?P<quote>["'`])(?P<literal>[^"'`\n]{8,512})(?P=quote)|(?P<bare>[\w.+/$=-]{1,512}))"""
-    r"""|<(?P<tag>[A-Za-z_][\w.-]{0,79})>(?P<content>[^<>\s]{8,512})</(?P=tag)>"""
+    r"""(?<![\w.$-])["']?(?P<name>[A-Za-z_$][\w.$-]*+)["']?(?:[ \t]++(?:string|\[\]byte)\b)?+[ \t]*+(?::=|=>|=|:)[ \t]*+"""
+    rf"""(?P<more>(?:{TYPE}(?:[ \t]*+\|[ \t]*+{TYPE})*+(?:[ \t]++=(?![=>~])[ \t]*+|=(?=["'`][^"'`\s])))*+)"""
+    r"""(?:(?P<quote>["'`])(?P<literal>[^"'`\n]{8,}+)(?P=quote)|(?P<bare>[\w.+/$=-]++))?+"""
+    r"""|<(?P<tag>[A-Za-z_][\w.-]*+)>(?P<content>[^<>\s]{8,}+)</(?P=tag)>"""
 )
+NAME = re.compile(r"[A-Za-z_$][\w.$-]*+")
 # Parts of names that speak of secrets, and how much; a name needs 2 together with what its literal scores.
 SENSITIVE = {
     "password": 2, "passwd": 2, "pwd": 2, "passphrase": 2, "secret": 2, "credential": 2, "credentials": 2, "apikey": 2,
     "token": 2, "private": 1, "access": 1, "auth": 1, "key": 1, "signing": 1, "encryption": 1, "bearer": 2,
 }
 WORD_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
-PLACEHOLDER = re.compile(r"(?i)example|changeme|your|placeholder|xxx|\*\*\*|<.*>|\$\{|\{\{|^(.)\1*$")
+# In long random literals such words turn up by chance.
+PLACEHOLDER_WORD = re.compile(r"(?i)example|changeme|your|placeholder|xxx")
+WORDS_COUNT_BELOW = 128
+PLACEHOLDER = re.compile(r"\*\*\*|<[^<>]*>|\$\{|\{\{|(?i:^(.)\1*$)")
 MIN_SCORE = 4
 
 
@@ -52,6 +60,8 @@ def literal_score(value: str) -> int:
     """0 to 3: for length, mixed kinds of characters and entropy; 0 for prose, paths and placeholders."""
     if len(value) < 8 or re.search(r"\s", value) or PLACEHOLDER.search(value) or "://" in value:
         return 0
+    if len(value) < WORDS_COUNT_BELOW and PLACEHOLDER_WORD.search(value):
+        return 0
     entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
     kinds = sum(bool(re.search(kind, value)) for kind in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
     return (kinds >= 2) + (entropy >= 2.8) + (len(value) >= 12 and entropy >= 3)
@@ -74,10 +84,12 @@ def literal_spans(text: str) -> Iterator[tuple[int, int, str]]:
     literals: dict[str, list[tuple[int, int]]] = {}
     passed_on: dict[str, set[str]] = {}
     for m in ASSIGNMENT.finditer(text):
-        name, group = m["name"] or m["tag"], next(g for g in ("literal", "bare", "content") if m[g] is not None)
-        literals.setdefault(name, []).append(m.span(group))
-        if group == "bare":
-            passed_on.setdefault(m["bare"], set()).add(name)
+        group = next((g for g in ("literal", "bare", "content") if m[g] is not None), None)
+        # What stands between a name and its value may be a type or another name.
+        for name in [m["name"] or m["tag"], *NAME.findall(m["more"] or "")] if group else []:
+            literals.setdefault(name, []).append(m.span(group))
+            if group == "bare":
+                passed_on.setdefault(m["bare"], set()).add(name)
     for name, spans in literals.items():
         good = [(a, b) for a, b in spans if literal_score(text[a:b])]
         if not good:
