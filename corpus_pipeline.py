@@ -26,10 +26,12 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates (five-word shingles, similarity 0.8), the one with the smallest
-    id.  A document without an id can't be named as a copy, and stays."""
-    groups = ngram_join.similar_texts(docs, size=5, percent=80)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(stored(copies, "near-copies"), "doc_id", "left_anti").select(docs.columns)
+    id.  Rows are told apart by a number of their own, as ids may be missing or shared; a missing id counts as largest."""
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("__row").alias("row"))
+    groups = ngram_join.similar_texts(rows.withColumn("__key", key), size=5, percent=80, key="__key")
+    copies = groups.where("__key.row != component_id.row").select(F.col("__key.row").alias("__row"))
+    return rows.join(stored(copies, "near-copies"), "__row", "left_anti").select(docs.columns)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
