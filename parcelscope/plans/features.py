@@ -90,8 +90,8 @@ def model_feature_rows(
     purchase_day: str | None = None,
 ) -> DataFrame:
     """Rows of ``model_features``.  By default: delivered orders with an estimate, items and a known product,
-    with the seller history over earlier purchases.  With ``point_in_time`` every order with items is kept and
-    the history counts only deliveries completed before the purchase, so open orders can be scored;
+    with the seller history over earlier purchases.  With ``point_in_time`` every order with items is kept,
+    its product known or not, and the history counts only deliveries completed before the purchase, so open orders can be scored;
     ``purchase_day`` then limits the rows (not the history they draw on) to one purchase date."""
     f = Facts(spark, data_dir)
     o = f.orders_with_state().select(
@@ -120,7 +120,7 @@ def model_feature_rows(
             F.coalesce(F.try_divide(F.col("prior_flagged").cast("double"), F.col("prior_total")), F.lit(0.0)).alias("seller_recent_late_rate"),
         )
     rows = (
-        o.join(primary, "order_id").join(products, "product_id").join(hist, "order_id")
+        o.join(primary, "order_id").join(products, "product_id", "left" if point_in_time else "inner").join(hist, "order_id")
         .join(money, "order_id").join(f.order_seller_state().select("order_id", "seller_state"), "order_id", "left")
     )
     out = rows.select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import Row
 
@@ -13,7 +15,9 @@ from parcelscope.operators.metrics import confusion_counts, precision_recall_f1,
 from parcelscope.operators.quantiles import box_stats, exact_percentiles, fill_with_group_median
 from parcelscope.operators.scoring import align_requests
 from parcelscope.operators.split import stratified_split, split_quotas
+from parcelscope.plans.features import model_feature_rows
 from parcelscope.sources.schemas import RAW_SCHEMAS
+from tests.conftest import data_dir
 
 
 def orders(spark, rows):
@@ -242,3 +246,13 @@ def test_guard_looks_at_the_whole_statement_but_not_at_quoted_text(spark):
     wide = ", ".join(f"{i} AS c{i}" for i in range(40))
     with pytest.raises(RefusedStatement):
         check_read_only(spark, f"SELECT {wide}, reflect('java.lang.System', 'nanoTime') AS r")
+
+
+def test_orders_with_unknown_products_can_be_scored(spark, tmp_path):
+    source = Path(data_dir("sf0.001"))
+    for table in source.glob("raw_*.parquet"):
+        if table.stem != "raw_products":
+            (tmp_path / table.name).symlink_to(table)
+    spark.read.parquet(f"{source}/raw_products.parquet").limit(5).write.parquet(f"{tmp_path}/raw_products.parquet")
+    rows = lambda folder: model_feature_rows(spark, str(folder), point_in_time=True, fill_medians=False).select("order_id", "price", "seller_recent_late_rate")
+    assert sorted(rows(tmp_path).collect()) == sorted(rows(source).collect())
