@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.llm import bpe, chat, exact_dedup, mixing, ngram_join, pii, quality, secret_scan, toxicity, warc
-from parcelscope.llm.shared import read_table, word_count, work_folder
+from parcelscope.llm import (
+    bpe, chat, exact_dedup, merkle, mixing, ngram_join, pii, quality, secret_scan, toxicity, vector_codes, warc,
+)
+from parcelscope.llm.shared import read_table, stored, word_count, work_folder
+
+UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,3 +111,30 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").where(~held_out)
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity("text", toxicity.train(docs, labels)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the manifest of all documents and check every row against it.  One row in five is checked with its text in
+    lower case, as a row changed after the manifest was published; the proof of such a row fails if the change shows."""
+    docs = read_table(spark, folder, "documents")
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.translate("text", UPPER, UPPER.lower())).otherwise(F.col("text"))
+    fields = ("doc_id", "source", "lang", "n_chars")
+    rows = docs.select("doc_id", "source", merkle.row_digest(*fields, "text").alias("leaf"), merkle.row_digest(*fields, changed).alias("seen"))
+    manifest = merkle.build(rows)
+    root = F.lit(manifest.root).cast("string")
+    found = merkle.proofs(manifest).withColumn("folded_root", merkle.fold("seen"))
+    return found.select(
+        "doc_id", "leaf", "subroot", root.alias("root"), merkle.path_digest().alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == root).alias("verified"),
+    )
+
+
+def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every vector, with its own error and that of all vectors with its label."""
+    coded, books = vector_codes.compress(read_table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    coded = stored(coded, "vector-codes")
+    # Labels are summed within tasks first; the join leaves it to adaptive execution to split a frequent label.
+    totals = coded.groupBy(F.col("label").alias("__label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("__label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256")
+    )
