@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelscope.llm import (
-    bpe, chat, exact_dedup, merkle, mixing, ngram_join, pii, quality, secret_scan, toxicity, vector_codes, warc,
+    bpe, chat, exact_dedup, merkle, mixing, ngram_join, pii, quality, secret_scan, suffix_dedup, toxicity,
+    vector_codes, warc,
 )
 from parcelscope.llm.shared import read_table, stored, word_count, work_folder
 
@@ -138,3 +139,9 @@ def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
     return coded.join(totals, F.col("label").eqNullSafe(F.col("__label"))).select(
         "vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256")
     )
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 50 bytes or more that an earlier one holds."""
+    rows = suffix_dedup.remove_repeats(read_table(spark, folder, "documents"))
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))
