@@ -9,6 +9,7 @@ cut into pre-tokens, each pre-token is encoded by that model, and ids decode thr
 from __future__ import annotations
 
 import base64
+import itertools
 import os
 import re
 from array import array
@@ -28,7 +29,7 @@ from parcelscope.llm.shared import as_text
 # The split pattern that byte-level vocabularies of this family are made with.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-CACHED_STRETCHES = 400_000
+CACHED_STRETCHES = 200_000
 TOGETHER = 1_000_000
 BETWEEN = re.compile(r"(?<=\S) (?=\S)")
 # Byte b is written as the letter U+0100 + b.
@@ -120,19 +121,42 @@ def codec(vocabulary: bytes) -> Codec:
     return Codec(vocabulary)
 
 
+def _encoded(texts: pa.Array, vocabulary: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of an Arrow column of texts, and where each text's ids end (from 0)."""
+    ends, ids = [0], bytearray()
+    for own in codec(vocabulary).encode(as_text(texts)):
+        ids += own
+        ends.append(len(ids) // 4)
+    return np.frombuffer(ids, "<i4"), np.array(ends, np.int32)
+
+
 def encode(text: Column | str, vocabulary: bytes) -> Column:
     """Token ids of each whole text, without special tokens; a null or empty text has none."""
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        encoded = list(codec(vocabulary).encode(as_text(texts)))
-        ends = np.cumsum([0] + [len(e) // 4 for e in encoded]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
+        found, ends = _encoded(texts, vocabulary)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(found))
 
     # Marked so that Spark computes the ids once, however many columns are made from them.
     return ids.asNondeterministic()(text)
 
 
+def round_trip(text: Column | str, vocabulary: bytes) -> Column:
+    """A struct of a text's token ids, as by :func:`encode`, and ``decoded``, the bytes that these ids decode to.
+
+    Both come from one Python worker, which takes half the memory of encoding and decoding in turn."""
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        found, ends = _encoded(texts, vocabulary)
+        own = codec(vocabulary)
+        decoded = pa.array((own.decode(found[a:b]) for a, b in itertools.pairwise(ends)), pa.binary())
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(ends), pa.array(found)), decoded], ["ids", "decoded"])
+
+    return both.asNondeterministic()(text)
+
+
 def decode(ids: Column | str, vocabulary: bytes) -> Column:
     """The bytes that token ids stand for; null ids decode to nothing.  An id outside the vocabulary is an error."""
 

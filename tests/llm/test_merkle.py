@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import zlib
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import functions as F
 
@@ -53,27 +54,29 @@ def expected(rows) -> dict:
     return result
 
 
-def check(spark, rows, tmp_path):
-    spark.createDataFrame(rows, SCHEMA).repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
-    found = {r[0]: tuple(r)[1:] for r in manifest_proofs(spark, str(tmp_path)).collect()}
+def check(spark, rows):
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(5)
+    # Every fifth row or so counts as changed after the manifest was made.
+    lower = F.translate("text", ascii_uppercase, ascii_lowercase)
+    docs = docs.withColumn("text_now", F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, lower).otherwise(F.col("text")))
+    found = {r[0]: tuple(r)[1:] for r in manifest_proofs(docs).collect()}
     assert found == expected([dict(zip(("doc_id", "source", "lang", "n_chars", "text"), r)) for r in rows])
 
 
-def test_proofs_equal_a_plain_tree(spark, tmp_path):
+def test_proofs_equal_a_plain_tree(spark):
     """A source of three levels, sources of one row, a run of a single node, nulls and texts in several scripts."""
     rows = [(i, "a", None, i, f"Text {i} ÄÖ") for i in range(273)]
     rows += [(1000 + i, f"s{i}", "en", None, None if i % 3 else "") for i in range(18)]
     rows += [(2000 + i, None, "de", 1, "Same TEXT") for i in range(17)] + [(-5, "", "de", 1, "x" * 100_000)]
-    check(spark, rows, tmp_path)
+    check(spark, rows)
 
 
-def test_one_row(spark, tmp_path):
-    check(spark, [(7, "a", "en", 3, "abc")], tmp_path)
+def test_one_row(spark):
+    check(spark, [(7, "a", "en", 3, "abc")])
 
 
-def test_no_rows(spark, tmp_path):
-    spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
-    assert manifest_proofs(spark, str(tmp_path)).collect() == []
+def test_no_rows(spark):
+    assert manifest_proofs(spark.createDataFrame([], SCHEMA + ", text_now string")).collect() == []
 
 
 def test_some_leaves_of_repeated_rows_and_other_columns(spark):
