@@ -42,10 +42,11 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text again."""
-    vocabulary = bpe.read_vocabulary()
-    encoded = docs.withColumn("ids", bpe.encode("text", vocabulary))
-    restored = bpe.decode("ids", vocabulary) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), restored.alias("restored"))
+    encoded = docs.withColumn("__t", bpe.round_trip("text", bpe.read_vocabulary()))
+    restored = F.col("__t.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return encoded.select(
+        "doc_id", "lang", "source", F.col("__t.ids").alias("ids"), F.size("__t.ids").alias("n_tokens"), restored.alias("restored")
+    )
 
 
 STAGES = [
