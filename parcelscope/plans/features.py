@@ -22,7 +22,7 @@ from parcelscope.operators.split import sample_rows as sample_by_hash
 from parcelscope.operators.split import stratified_split as split_by_hash
 from parcelscope.plans.facts import Facts, pct
 from parcelscope.session import cut_lineage
-from parcelscope.sources.lake import Lake
+from parcelscope.sources.lake import Lake, lake_of
 
 NUMERIC_FEATURES: tuple[str, ...] = (
     "product_weight_g", "product_volume_cm3", "freight_value", "price", "freight_to_price_ratio",
@@ -135,7 +135,7 @@ def model_feature_rows(
 
 def build_model_features(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Write and return the late-delivery training table ``model_features``."""
-    return (lake or Lake(spark)).save(model_feature_rows(spark, data_dir), "model_features")
+    return (lake or lake_of(spark, data_dir)).save(model_feature_rows(spark, data_dir), "model_features")
 
 
 def order_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,4 +247,4 @@ def build_order_features(spark: SparkSession, data_dir: str, lake: Lake | None =
     vocab = fit_vocabulary(of)
     encoded = of.select("*", *vocab.indicator_columns())
     split = split_by_hash(encoded, "order_id", "is_late", test_share, seed)
-    return (lake or Lake(spark)).save(split, "order_features", partition_by=("split",))
+    return (lake or lake_of(spark, data_dir)).save(split, "order_features", partition_by=("split",))

@@ -25,7 +25,7 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from parcelscope.operators import treeshap as TS
+from parcelscope.operators.boosting import boosted_trees, fixed_layout
 from parcelscope.operators.encoding import Vocabulary, fit_vocabulary
 from parcelscope.operators.metrics import confusion_counts, precision_recall_f1, roc_auc
 from parcelscope.operators.quantiles import exact_percentiles
@@ -42,8 +43,8 @@ from parcelscope.operators.split import stratified_split as split_by_hash
 from parcelscope.plans.facts import Facts
 from parcelscope.plans.features import NUMERIC_FEATURES, model_feature_rows
 from parcelscope.session import checkpoint_dir, cut_lineage
-from parcelscope.sources.lake import Lake
-from parcelscope.sources.tables import read_score_requests
+from parcelscope.sources.lake import Lake, lake_of
+from parcelscope.sources.tables import input_fingerprint, read_score_requests
 
 
 def _ship_kernels() -> None:
@@ -54,7 +55,7 @@ def _ship_kernels() -> None:
 
 
 MODEL_ORDER: tuple[str, ...] = ("logistic", "random_forest", "boosted_trees")
-STORE_VERSION = "2"
+STORE_VERSION = "3"
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,7 @@ class TrainingSettings:
     gbt_rounds: int = 200
     gbt_depth: int = 6
     gbt_rate: float = 0.1
-    checkpoint_interval: int = 10
+    save_every: int = 50
     point_in_time: bool = False
 
     def key(self) -> str:
@@ -86,8 +87,6 @@ class ModelMeta:
     medians: dict
     models: list[str]
     winner: str
-    class_weights: dict = field(default_factory=dict)
-    attempt: str = ""
 
     def to_json(self) -> str:
         return json.dumps(self.__dict__)
@@ -118,58 +117,48 @@ def feature_stage(vocab: Vocabulary, medians: dict[str, float]) -> tuple[SQLTran
     return SQLTransformer(statement=sql), cols, names
 
 
-def input_fingerprint(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> str:
-    """Hash of the input files' paths, sizes and modification times (one file listing, no content read)."""
-    paths = [f"{data_dir.rstrip('/')}/{t}.parquet" for t in tables]
-    listing = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
-    parts = sorted(f"{r['path']}|{r['length']}|{r['modificationTime']}" for r in listing.collect())
-    return hashlib.sha1("\n".join(parts).encode()).hexdigest()
-
-
 MODEL_INPUTS = ("raw_orders", "raw_order_items", "raw_customers", "raw_sellers", "raw_products", "raw_category_translation")
 
 
 class ModelStore:
-    """Fitted models on shared storage under ``<root>/<key>/<attempt>``.
+    """Fitted models on shared storage under ``<root>/<key>/<part>/<attempt>``.
 
-    Each fit writes into a new attempt folder and, when everything is written, adds its completion marker
-    under ``<root>/<key>/done/<attempt>``; readers use a completed attempt.  Nothing is overwritten or
-    deleted, so a fit interrupted half-way leaves only an unused folder."""
+    Everything that can be used again is a part of its own: the training rows, each model, each stretch of boosting
+    rounds and the final choice.  A part is written into a new attempt folder and counts once its marker stands under
+    ``<root>/<key>/done/<part>``.  Nothing is overwritten or deleted, so a fit that stops half-way leaves the parts it
+    finished and an unused folder."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or f"{checkpoint_dir(spark)}/parcelscope/models").rstrip("/")
 
-    def new_attempt(self) -> str:
-        return "fit-" + time.strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:8]
-
-    def path(self, key: str, name: str = "", attempt: str | None = None) -> str:
-        attempt = attempt or self.attempts.get(key)
-        return f"{self.root}/{key}/{attempt}/{name}".rstrip("/")
+    def new_path(self, key: str, part: str) -> str:
+        return f"{self.root}/{key}/{part}/fit-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
 
-    @property
-    def attempts(self) -> dict[str, str]:
-        if not hasattr(self, "_attempts"):
-            self._attempts: dict[str, str] = {}
-        return self._attempts
+    def finish(self, key: str, part: str, path: str, **info) -> dict:
+        """Mark a part as finished; ``info`` is what its readers need besides the files."""
+        mark = {"path": path, **info}
+        marker = self.spark.range(1, numPartitions=1).select(F.lit(json.dumps(mark)).alias("value"))
+        marker.write.mode("errorifexists").text(f"{self.root}/{key}/done/{part}/{path.rsplit('/', 1)[-1]}")
+        return mark
 
-    def meta(self, key: str) -> ModelMeta | None:
-        """The earliest completed attempt's metadata (the attempt id is read from the marker's own text)."""
+    def finished(self, key: str, part: str) -> dict | None:
+        """What was noted about the earliest finished attempt at a part, or None."""
         try:
-            rows = self.spark.read.text(f"{self.root}/{key}/done/*").select("value").collect()
+            rows = self.spark.read.text(f"{self.root}/{key}/done/{part}/*").select("value").collect()
         except AnalysisException:
             return None
-        metas = sorted((ModelMeta.from_json(r["value"]) for r in rows), key=lambda m: m.attempt)
-        if not metas:
-            return None
-        self.attempts[key] = metas[0].attempt
-        return metas[0]
+        return min((json.loads(r["value"]) for r in rows), key=lambda mark: mark["path"], default=None)
 
-    def write_meta(self, key: str, attempt: str, meta: ModelMeta) -> None:
-        meta.attempt = attempt
-        self.spark.createDataFrame([(meta.to_json(),)], "value string").coalesce(1).write.mode("errorifexists").text(
-            f"{self.root}/{key}/done/{attempt}")
-        self.attempts[key] = attempt
+    def meta(self, key: str) -> ModelMeta | None:
+        mark = self.finished(key, "choice")
+        return mark and ModelMeta.from_json(mark["meta"])
+
+    def path(self, key: str, part: str) -> str:
+        mark = self.finished(key, part)
+        if mark is None:
+            raise ValueError(f"{self.root}/{key} holds no finished {part}")
+        return mark["path"]
 
     def model(self, key: str, name: str) -> PipelineModel:
         return PipelineModel.load(self.path(key, name))
@@ -185,8 +174,13 @@ class TrainingData:
     stage: SQLTransformer
 
 
-def training_data(spark: SparkSession, data_dir: str, settings: TrainingSettings) -> TrainingData:
+def training_data(spark: SparkSession, data_dir: str, settings: TrainingSettings, store: ModelStore, key: str) -> TrainingData:
     """Feature rows with ``label``, ``split`` and balanced/boosting weights, stored once for all fits."""
+    mark = store.finished(key, "rows")
+    if mark:
+        vocab = Vocabulary.from_json(mark["vocabulary"])
+        stage, cols, names = feature_stage(vocab, mark["medians"])
+        return TrainingData(spark.read.parquet(mark["path"]), vocab, mark["medians"], cols, names, stage)
     rows = model_feature_rows(spark, data_dir, point_in_time=settings.point_in_time)
     if settings.point_in_time:
         rows = rows.where(F.col("is_delivered") == 1)
@@ -200,11 +194,14 @@ def training_data(spark: SparkSession, data_dir: str, settings: TrainingSettings
     split = split.withColumn("w_balanced", F.when(F.col("label") == 1, bal[1]).otherwise(bal[0])).withColumn(
         "w_boost", F.when(F.col("label") == 1, boost).otherwise(1.0)
     )
-    stored = cut_lineage(split)
+    path = store.new_path(key, "rows")
+    split.write.parquet(path)
+    stored = spark.read.parquet(path)
     stacked = stored.where(F.col("split") == "train").select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("_col"), F.col(c).alias("_val")) for c in NUMERIC_FEATURES
     ])).alias("_s")).select("_s.*")
     med = {r["_col"]: r["m"] for r in exact_percentiles(stacked, ["_col"], "_val", {"m": 0.5}).collect()}
+    store.finish(key, "rows", path, vocabulary=vocab.to_json(), medians=med)
     stage, cols, names = feature_stage(vocab, med)
     return TrainingData(stored, vocab, med, cols, names, stage)
 
@@ -219,11 +216,6 @@ def _classifiers(settings: TrainingSettings, n_train: int) -> dict:
             featuresCol="features", labelCol="label", weightCol="w_balanced", numTrees=settings.rf_trees,
             maxDepth=settings.rf_depth, featureSubsetStrategy="sqrt", seed=settings.seed,
         ),
-        "boosted_trees": GBTClassifier(
-            featuresCol="features", labelCol="label", weightCol="w_boost", maxIter=settings.gbt_rounds,
-            maxDepth=settings.gbt_depth, stepSize=settings.gbt_rate, seed=settings.seed,
-            checkpointInterval=settings.checkpoint_interval,
-        ),
     }
 
 
@@ -248,7 +240,7 @@ class Trained:
     store: ModelStore
     key: str
     meta: ModelMeta
-    data: TrainingData | None = None
+    results: dict[str, dict]
     loaded: dict = field(default_factory=dict)
 
     def model(self, name: str | None = None) -> PipelineModel:
@@ -258,48 +250,69 @@ class Trained:
         return self.loaded[name]
 
     def metrics(self) -> DataFrame:
-        return self.store.spark.read.parquet(self.store.path(self.key, "metrics"))
+        """One row per model with its test metrics and whether it is the winner."""
+        names = ("auc", "precision", "recall", "f1")
+        rows = [(model, *(m[n] for n in names), model == self.meta.winner) for model, m in self.results.items()]
+        kind = "model string, auc double, precision double, recall double, f1 double, is_best boolean"
+        return self.store.spark.createDataFrame(rows, kind)
 
 
 # Handles on stored models already opened in this process, so a model is loaded once per process.
-_HANDLES: dict[tuple[str, str], Trained] = {}
+_HANDLES: dict[tuple[str, str, tuple[str, ...]], Trained] = {}
+
+
+def _boosted(data: DataFrame, settings: TrainingSettings, store: ModelStore, key: str) -> GBTClassificationModel:
+    """The boosted model for rows with ``features``, from the last rounds that a stopped fit has saved."""
+    points = range(settings.gbt_rounds - settings.gbt_rounds % settings.save_every, 0, -settings.save_every)
+    saved = next((mark for n in points if (mark := store.finished(key, f"rounds-{n}"))), None)
+
+    def save(model: GBTClassificationModel) -> None:
+        part = f"rounds-{model.getNumTrees}"
+        path = store.new_path(key, part)
+        model.write().save(path)
+        store.finish(key, part, path)
+
+    return boosted_trees(
+        data, settings.gbt_rounds, settings.gbt_depth, settings.gbt_rate, settings.seed, weight="w_boost",
+        start=GBTClassificationModel.load(saved["path"]) if saved else None, save_every=settings.save_every, save=save,
+    )
+
+
+def fit_model(name: str, data: TrainingData, settings: TrainingSettings, store: ModelStore, key: str) -> dict:
+    """Fit one model on the training rows, score the test rows and save both; a finished one is only looked up."""
+    mark = store.finished(key, name)
+    if mark:
+        return mark["metrics"]
+    train = fixed_layout(data.rows.where(F.col("split") == "train"), "order_id")
+    assembler = VectorAssembler(inputCols=data.assembler_inputs, outputCol="features")
+    if name == "boosted_trees":
+        vectors = assembler.transform(data.stage.transform(train)).select("features", "label", "w_boost")
+        fitted = PipelineModel([data.stage, assembler, _boosted(vectors, settings, store, key)])
+    else:
+        fitted = Pipeline(stages=[data.stage, assembler, _classifiers(settings, train.count())[name]]).fit(train)
+    path = store.new_path(key, name)
+    fitted.write().save(path)
+    metrics = _metrics(late_probability(fitted, data.rows.where(F.col("split") == "test")))
+    return store.finish(key, name, path, metrics=metrics)["metrics"]
 
 
 def train_all(spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings(),
               models: tuple[str, ...] = MODEL_ORDER, store: ModelStore | None = None) -> Trained:
     """Fit (or load) the models, score the test split, store metrics, models and the winner (highest F1,
-    earlier model on ties)."""
+    earlier model on ties).  A run that stopped goes on from the last finished model or boosting rounds."""
     store = store or ModelStore(spark)
-    key = hashlib.sha1(
-        (input_fingerprint(spark, data_dir, MODEL_INPUTS) + settings.key() + ",".join(models) + STORE_VERSION).encode()
-    ).hexdigest()[:20]
-    cached = _HANDLES.get((store.root, key))
+    source = input_fingerprint(spark, data_dir, MODEL_INPUTS)
+    key = hashlib.sha1(f"{source} {settings.key()} {STORE_VERSION}".encode()).hexdigest()[:20]
+    cached = _HANDLES.get((store.root, key, models))
     if cached is not None:
         return cached
-    meta = store.meta(key)
-    if meta is not None:
-        return _HANDLES.setdefault((store.root, key), Trained(store, key, meta))
-    data = training_data(spark, data_dir, settings)
-    attempt = store.new_attempt()
-    train = data.rows.where(F.col("split") == "train")
-    test = data.rows.where(F.col("split") == "test")
-    n_train = train.count()
-    assembler = VectorAssembler(inputCols=data.assembler_inputs, outputCol="features")
-    results = []
-    for name in models:
-        clf = _classifiers(settings, n_train)[name]
-        fitted = Pipeline(stages=[data.stage, assembler, clf]).fit(train)
-        fitted.write().save(store.path(key, name, attempt))
-        m = _metrics(late_probability(fitted, test))
-        results.append({"model": name, **m})
-    best = max(range(len(results)), key=lambda i: (results[i]["f1"], -i))
-    rows = [(r["model"], r["auc"], r["precision"], r["recall"], r["f1"], i == best) for i, r in enumerate(results)]
-    spark.createDataFrame(rows, "model string, auc double, precision double, recall double, f1 double, is_best boolean").coalesce(1).write.mode(
-        "errorifexists").parquet(store.path(key, "metrics", attempt))
-    data.rows.write.mode("errorifexists").parquet(store.path(key, "rows", attempt))
-    meta = ModelMeta(data.feature_names, data.vocab.to_json(), data.medians, list(models), results[best]["model"])
-    store.write_meta(key, attempt, meta)
-    return _HANDLES.setdefault((store.root, key), Trained(store, key, meta, data))
+    data = training_data(spark, data_dir, settings, store, key)
+    metrics = {name: fit_model(name, data, settings, store, key) for name in models}
+    winner = max(models, key=lambda name: metrics[name]["f1"])
+    meta = ModelMeta(data.feature_names, data.vocab.to_json(), data.medians, list(models), winner)
+    if models == MODEL_ORDER and store.meta(key) is None:
+        store.finish(key, "choice", store.new_path(key, "choice"), meta=meta.to_json())
+    return _HANDLES.setdefault((store.root, key, models), Trained(store, key, meta, metrics))
 
 
 def _rows(t: Trained) -> DataFrame:
@@ -318,7 +331,7 @@ def train_logistic_model(
     spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings(), store: ModelStore | None = None
 ) -> DataFrame:
     """Coefficients (log-odds per unit) of the balanced logistic model, intercept last."""
-    t = train_all(spark, data_dir, settings, store=store)
+    t = train_all(spark, data_dir, settings, models=("logistic",), store=store)
     lr = t.model("logistic").stages[-1]
     rows = [(n, float(c)) for n, c in zip(t.meta.feature_names, lr.coefficients.toArray())] + [("(intercept)", float(lr.intercept))]
     return spark.createDataFrame(rows, "feature string, coefficient double")
@@ -328,7 +341,7 @@ def train_forest_model(
     spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings(), store: ModelStore | None = None
 ) -> DataFrame:
     """Impurity-decrease importances of the balanced random forest, summing to 1."""
-    t = train_all(spark, data_dir, settings, store=store)
+    t = train_all(spark, data_dir, settings, models=("random_forest",), store=store)
     rf = t.model("random_forest").stages[-1]
     imp = rf.featureImportances.toArray()
     return spark.createDataFrame([(n, float(v)) for n, v in zip(t.meta.feature_names, imp)], "feature string, importance double")
@@ -444,7 +457,7 @@ def explain_late_model(
     settings: TrainingSettings = TrainingSettings(), store: ModelStore | None = None,
 ) -> DataFrame:
     """Top ``k`` features by mean absolute attribution over a repeatable sample of min(n, test rows) test rows;
-    the ranking is written as the ``late_model_importance`` table of ``lake`` (a new lake by default)."""
+    the ranking is written as the ``late_model_importance`` table of ``lake`` (by default that of the data folder)."""
     t = train_all(spark, data_dir, settings, store=store)
     test = _rows(t).where(F.col("split") == "test")
     sample = sample_by_hash(test, "order_id", n, 42)
@@ -455,7 +468,7 @@ def explain_late_model(
         F.row_number().over(Window.partitionBy().orderBy(F.desc("mean_abs_attribution"), F.asc("feature"))).cast("int").alias("rank"),
         "feature", "mean_abs_attribution",
     )
-    return (lake or Lake(spark)).save(ranked, "late_model_importance")
+    return (lake or lake_of(spark, data_dir)).save(ranked, "late_model_importance")
 
 
 def evaluate_late_model(
@@ -472,7 +485,7 @@ def train_boosted_model(
     settings: TrainingSettings = TrainingSettings(), store: ModelStore | None = None,
 ) -> DataFrame:
     """Test AUC and F1 of the boosted model using only its first 50, 100, 150 and 200 trees."""
-    t = train_all(spark, data_dir, settings, store=store)
+    t = train_all(spark, data_dir, settings, models=("boosted_trees",), store=store)
     _ship_kernels()
     trees, scale = _tree_ensemble(t, "boosted_trees")
     names = t.meta.feature_names

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.functions import parse_time_or_date
 from parcelscope.operators import profile as P
-from parcelscope.sources.lake import Lake
+from parcelscope.sources.lake import Lake, lake_of
 from parcelscope.sources.schemas import DECLARED_KEYS, RAW_SCHEMAS, RAW_TABLES
 from parcelscope.sources.tables import RawTables
 
@@ -59,7 +59,7 @@ def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_raw_tables(spark: SparkSession, data_dir: str, high_null: float = 10.0, lake: Lake | None = None) -> DataFrame:
     """Per raw table: rows, declared columns, duplicated key values and columns whose rounded NULL percentage
     exceeds ``high_null``.  The profile, the purchase date range and the join coverage are written as three
-    report tables of ``lake`` (a new lake by default); a failed check is reported, never raised."""
+    report tables of ``lake`` (by default that of the data folder); a failed check is reported, never raised."""
     raw = RawTables(spark, data_dir)
     per_table = []
     for t in RAW_TABLES:
@@ -77,7 +77,7 @@ def profile_raw_tables(spark: SparkSession, data_dir: str, high_null: float = 10
             "table_name", "row_count", F.lit(len(RAW_SCHEMAS[t].fields)).alias("column_count"), "duplicate_keys", "high_null_columns"
         ))
     profile = reduce(DataFrame.unionByName, per_table)
-    lake = lake or Lake(spark)
+    lake = lake or lake_of(spark, data_dir)
     lake.save(order_date_range(spark, data_dir), "report_order_date_range")
     lake.save(join_coverage(spark, data_dir), "report_join_coverage")
     return lake.save(profile, "report_raw_profile")

@@ -1,7 +1,7 @@
 """Read-only SQL over the raw, clean and master tables.
 
-Tables are registered as temporary views over lazily built DataFrames, so a
-question only computes what it reads.  A statement is checked before it runs,
+Questions read the stored tables, which are built once for each state of the
+export files, so a question only reads the columns and files it needs.  A statement is checked before it runs,
 using Spark's own parser through ``EXPLAIN EXTENDED`` (which parses and
 analyses without executing): its parsed plan must be a query, and it may not
 run external scripts, call Java methods or read files by path.  This guards
@@ -13,11 +13,12 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from parcelscope.operators import cleaning as C
-from parcelscope.operators import orders as O
+from parcelscope.plans.tables import EXPECTED_TABLES, build_clean_tables, load_raw_tables
+from parcelscope.sources.lake import Lake, lake_of
 from parcelscope.sources.schemas import RAW_TABLES
-from parcelscope.sources.tables import RawTables
+from parcelscope.sources.tables import input_fingerprint
 
 # Root nodes of a parsed plan that only read data.
 QUERY_ROOTS = frozenset({
@@ -41,28 +42,23 @@ class RefusedStatement(ValueError):
     """The statement would change something or reach outside the registered tables."""
 
 
-def register_views(spark: SparkSession, data_dir: str) -> list[str]:
-    """Register the raw, clean and master tables of ``data_dir`` as temporary views; returns their names."""
-    raw = RawTables(spark, data_dir)
-    views: dict[str, DataFrame] = {t: getattr(raw, t) for t in RAW_TABLES}
-    clean = {
-        "clean_orders": C.clean_orders(raw.raw_orders),
-        "clean_order_items": C.clean_order_items(raw.raw_order_items),
-        "clean_payments": C.clean_payments(raw.raw_order_payments),
-        "clean_reviews": C.clean_reviews(raw.raw_order_reviews),
-        "clean_customers": C.clean_customers(raw.raw_customers),
-        "clean_sellers": C.clean_sellers(raw.raw_sellers),
-        "clean_products": C.clean_products(raw.raw_products, raw.raw_category_translation),
-        "clean_geolocation": C.clean_geolocation(raw.raw_geolocation),
-    }
-    views.update(clean)
-    views["orders_master"] = O.orders_master(
-        clean["clean_orders"], raw.raw_order_items, clean["clean_payments"], clean["clean_customers"],
-        clean["clean_sellers"], raw.raw_order_reviews,
-    )
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return list(views)
+def stored_tables(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> Lake:
+    """The lake holding the raw, clean and master tables of ``data_dir``, which are made first where the export files
+    are new or have changed since the tables were stored."""
+    lake = lake or lake_of(spark, data_dir)
+    source = input_fingerprint(spark, data_dir, RAW_TABLES)
+    made_from = lake.current("stored_tables_source")
+    if made_from is None or lake.rows(made_from).first()[0] != source:
+        load_raw_tables(spark, data_dir, lake=lake)
+        build_clean_tables(spark, data_dir, lake=lake)
+        lake.save(spark.range(1).select(F.lit(source).alias("source")), "stored_tables_source")
+    return lake
+
+
+def register_views(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> list[str]:
+    """Register the stored raw, clean and master tables of ``data_dir`` as temporary views; returns their names."""
+    stored_tables(spark, data_dir, lake).publish(*EXPECTED_TABLES)
+    return list(EXPECTED_TABLES)
 
 
 def check_read_only(spark: SparkSession, statement: str) -> None:

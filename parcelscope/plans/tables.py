@@ -1,7 +1,8 @@
 """Jobs that build the raw, clean and master tables, audit them and export extracts.
 
-Each clean-table job reads one raw export, cleans it and writes it to a
-:class:`~parcelscope.sources.lake.Lake`, returning the table as written.
+Each clean-table job reads one raw export, cleans it and writes it to the
+:class:`~parcelscope.sources.lake.Lake` of the exports' folder (or the one given), replacing the
+table's earlier version in full, and returns the table as written.
 """
 
 from __future__ import annotations
@@ -13,56 +14,53 @@ from pyspark.sql import functions as F
 
 from parcelscope.operators import cleaning as C
 from parcelscope.operators import orders as O
+from parcelscope.operators.merge import with_changes
 from parcelscope.plans.facts import pct
 from parcelscope.plans.features import model_feature_rows
-from parcelscope.sources.lake import Lake
+from parcelscope.sources.lake import Lake, lake_of
 from parcelscope.sources.schemas import CLEAN_TABLES, MASTER_TABLE, RAW_SCHEMAS, RAW_TABLES
 from parcelscope.sources.tables import RawTables, read_raw_checked, read_raw_csv
 
 
-def _lake(spark: SparkSession, lake: Lake | None) -> Lake:
-    return lake or Lake(spark)
-
-
 def clean_orders(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Write and return ``clean_orders``: one row per raw order with parsed times and derived flags."""
-    return _lake(spark, lake).save(C.clean_orders(RawTables(spark, data_dir).raw_orders), "clean_orders")
+    return (lake or lake_of(spark, data_dir)).save(C.clean_orders(RawTables(spark, data_dir).raw_orders), "clean_orders")
 
 
 def clean_order_items(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Write and return ``clean_order_items``: typed items with their value including freight."""
-    return _lake(spark, lake).save(C.clean_order_items(RawTables(spark, data_dir).raw_order_items), "clean_order_items")
+    return (lake or lake_of(spark, data_dir)).save(C.clean_order_items(RawTables(spark, data_dir).raw_order_items), "clean_order_items")
 
 
 def clean_payments(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Write and return ``clean_payments``: one row per paid order."""
-    return _lake(spark, lake).save(C.clean_payments(RawTables(spark, data_dir).raw_order_payments), "clean_payments")
+    return (lake or lake_of(spark, data_dir)).save(C.clean_payments(RawTables(spark, data_dir).raw_order_payments), "clean_payments")
 
 
 def clean_reviews(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Write and return ``clean_reviews``: typed reviews with low-score and comment flags."""
-    return _lake(spark, lake).save(C.clean_reviews(RawTables(spark, data_dir).raw_order_reviews), "clean_reviews")
+    return (lake or lake_of(spark, data_dir)).save(C.clean_reviews(RawTables(spark, data_dir).raw_order_reviews), "clean_reviews")
 
 
 def clean_customers(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Write and return ``clean_customers``: normalised city and state."""
-    return _lake(spark, lake).save(C.clean_customers(RawTables(spark, data_dir).raw_customers), "clean_customers")
+    return (lake or lake_of(spark, data_dir)).save(C.clean_customers(RawTables(spark, data_dir).raw_customers), "clean_customers")
 
 
 def clean_sellers(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Write and return ``clean_sellers``: normalised city and state."""
-    return _lake(spark, lake).save(C.clean_sellers(RawTables(spark, data_dir).raw_sellers), "clean_sellers")
+    return (lake or lake_of(spark, data_dir)).save(C.clean_sellers(RawTables(spark, data_dir).raw_sellers), "clean_sellers")
 
 
 def clean_products(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Write and return ``clean_products``: English category, volume, and category-median gap filling."""
     raw = RawTables(spark, data_dir)
-    return _lake(spark, lake).save(C.clean_products(raw.raw_products, raw.raw_category_translation), "clean_products")
+    return (lake or lake_of(spark, data_dir)).save(C.clean_products(raw.raw_products, raw.raw_category_translation), "clean_products")
 
 
 def clean_geolocation(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Write and return ``clean_geolocation``: one point per zip prefix."""
-    return _lake(spark, lake).save(C.clean_geolocation(RawTables(spark, data_dir).raw_geolocation), "clean_geolocation")
+    return (lake or lake_of(spark, data_dir)).save(C.clean_geolocation(RawTables(spark, data_dir).raw_geolocation), "clean_geolocation")
 
 
 def translate_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +95,14 @@ def latest_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.latest_review(RawTables(spark, data_dir).raw_order_reviews)
 
 
-def _build_master(raw: RawTables, clean: dict[str, DataFrame]) -> DataFrame:
+def master_rows(raw: RawTables) -> DataFrame:
+    """The master table's rows over one load of the raw tables."""
+    clean = {
+        "clean_orders": C.clean_orders(raw.raw_orders),
+        "clean_payments": C.clean_payments(raw.raw_order_payments),
+        "clean_customers": C.clean_customers(raw.raw_customers),
+        "clean_sellers": C.clean_sellers(raw.raw_sellers),
+    }
     return O.orders_master(
         clean["clean_orders"], raw.raw_order_items, clean["clean_payments"], clean["clean_customers"],
         clean["clean_sellers"], raw.raw_order_reviews,
@@ -106,14 +111,28 @@ def _build_master(raw: RawTables, clean: dict[str, DataFrame]) -> DataFrame:
 
 def orders_master(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Write and return the one-row-per-order master table (35 columns)."""
-    raw = RawTables(spark, data_dir)
-    clean = {
-        "clean_orders": C.clean_orders(raw.raw_orders),
-        "clean_payments": C.clean_payments(raw.raw_order_payments),
-        "clean_customers": C.clean_customers(raw.raw_customers),
-        "clean_sellers": C.clean_sellers(raw.raw_sellers),
-    }
-    return _lake(spark, lake).save(_build_master(raw, clean), MASTER_TABLE)
+    return (lake or lake_of(spark, data_dir)).save(master_rows(RawTables(spark, data_dir)), MASTER_TABLE)
+
+
+def refresh_master(raw: RawTables, lake: Lake) -> DataFrame:
+    """Bring the stored master up to date with a later, complete load of the raw tables.
+
+    Returns the updated master's rows with ``change``: 'inserted' when the order was not stored before, 'updated' when any
+    column differs, else 'unchanged'.  Orders that the load no longer has leave the master.  The rows are written before
+    they are compared and count only once the comparison is done, so a stop in between leaves the stored master as it
+    was.  When nothing differs, the stored version stays the current one."""
+    before = lake.current(MASTER_TABLE)
+    written = lake.write(master_rows(raw), MASTER_TABLE)
+    fresh = lake.rows(written)
+    if before is None:
+        lake.commit(written)
+        return fresh.withColumn("change", F.lit("inserted"))
+    stored = lake.rows(before)
+    compared = lake.save(with_changes(stored, fresh, "order_id"), f"{MASTER_TABLE}_changes")
+    removed = stored.join(fresh, "order_id", "left_anti")
+    if not compared.where("change != 'unchanged'").isEmpty() or not removed.isEmpty():
+        lake.commit(written)
+    return compared
 
 
 # Spark's own limit on the buckets of a table.
@@ -126,7 +145,7 @@ def build_clean_tables(spark: SparkSession, data_dir: str, lake: Lake | None = N
     clean tables are bucketed by ``order_id`` into ``order_buckets`` buckets (by default as many as the
     session has shuffle partitions, which are sized to the input), so the master is built from them without shuffling them; the master is partitioned by
     purchase year."""
-    lake = _lake(spark, lake)
+    lake = lake or lake_of(spark, data_dir)
     order_buckets = order_buckets or min(MOST_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
     raw = RawTables(spark, data_dir)
     builders = {
@@ -144,11 +163,11 @@ def build_clean_tables(spark: SparkSession, data_dir: str, lake: Lake | None = N
         name: lake.save(build(), name, bucket_by=("order_id", order_buckets) if name in by_order else None)
         for name, build in builders.items()
     }
-    master_rows = O.orders_master(
+    rows = O.orders_master(
         clean["clean_orders"], clean["clean_order_items"], clean["clean_payments"], clean["clean_customers"],
         clean["clean_sellers"], clean["clean_reviews"], reviews_clean=True,
     )
-    master = lake.save(master_rows, MASTER_TABLE, partition_by=("year_ordered",))
+    master = lake.save(rows, MASTER_TABLE, partition_by=("year_ordered",))
     tables = {**clean, MASTER_TABLE: master}
     counts = reduce(
         DataFrame.unionByName,
@@ -168,7 +187,7 @@ def load_raw_tables(
 
     ``fmt`` is ``parquet`` (``<table>.parquet`` under ``data_dir``) or ``csv`` (a headed CSV folder
     ``<table>`` under ``data_dir``).  A missing input raises."""
-    lake = _lake(spark, lake)
+    lake = lake or lake_of(spark, data_dir)
     audits = []
     for name in RAW_TABLES:
         src = read_raw_checked(spark, data_dir, name) if fmt == "parquet" else read_raw_csv(spark, f"{data_dir.rstrip('/')}/{name}", name)
@@ -199,7 +218,7 @@ def catalog_check(spark: SparkSession, lake: Lake, expected: tuple[str, ...] = E
 
 def check_catalog(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Load the raw tables into a lake, then report which expected raw, clean and master tables exist."""
-    lake = _lake(spark, lake)
+    lake = lake or lake_of(spark, data_dir)
     load_raw_tables(spark, data_dir, lake=lake).collect()
     return catalog_check(spark, lake)
 
@@ -226,22 +245,16 @@ def write_csv_extract(df: DataFrame, path: str) -> DataFrame:
 def export_bi_extracts(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Write three headed CSV extracts for a dashboard tool (order master, raw items, model features) into a
     new folder of the lake, and report rows and columns as read back."""
-    lake = _lake(spark, lake)
+    lake = lake or lake_of(spark, data_dir)
     raw = RawTables(spark, data_dir)
-    clean = {
-        "clean_orders": C.clean_orders(raw.raw_orders),
-        "clean_payments": C.clean_payments(raw.raw_order_payments),
-        "clean_customers": C.clean_customers(raw.raw_customers),
-        "clean_sellers": C.clean_sellers(raw.raw_sellers),
-    }
     extracts = {
-        "orders_master": _build_master(raw, clean),
+        "orders_master": master_rows(raw),
         "order_items": raw.raw_order_items,
         "model_features": model_feature_rows(spark, data_dir),
     }
     parts = []
     for name, df in extracts.items():
-        back = write_csv_extract(df, lake.path(f"extracts/{name}"))
+        back = write_csv_extract(df, lake.new_path(f"extracts/{name}"))
         parts.append(back.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("extract_name"), "row_count", F.lit(len(df.columns)).alias("column_count")))
     return reduce(DataFrame.unionByName, parts)

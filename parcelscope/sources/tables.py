@@ -7,6 +7,8 @@ declared schema binds columns by name; a missing input raises.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,8 +60,18 @@ def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     ])
 
 
+def input_fingerprint(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> str:
+    """A digest of the input files' paths, sizes and modification times.  The files are listed, not read, and summed up
+    where they are listed, so only one row reaches the driver however many there are."""
+    files = spark.read.format("binaryFile").load([table_path(data_dir, t) for t in tables])
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    count, total = files.agg(F.count(F.lit(1)), F.sum(mark)).first()
+    return f"{count}:{total}"
+
+
 class RawTables:
-    """Lazy accessor for the raw exports of one data directory."""
+    """Lazy accessor for the raw exports of one data directory.  A table set as an attribute takes the place of the
+    stored export."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from parcelscope.functions import norm_state
 from parcelscope.operators.cleaning import clean_orders as clean_orders_op
-from parcelscope.sources.lake import Lake
+from parcelscope.operators.merge import upserted
+from parcelscope.sources.lake import Lake, lake_of
 from parcelscope.sources.schemas import RAW_SCHEMAS
 from parcelscope.sources.tables import read_raw, stream_path
-from parcelscope.streaming.sink import batch_writer, latest_batch, latest_by_key
+from parcelscope.streaming.sink import batch_writer, batches_after, latest_batch, newest_by_key
 
 STREAM_ORDER_COLUMNS = (
     "order_id", "customer_id", "order_status", "is_delivered", "is_late", "delivery_days",
@@ -29,19 +30,25 @@ def order_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int
 def stream_clean_orders(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Clean orders as they arrive and keep the clean orders table current (upsert by order id, merge on
-    read).  Progress is checkpointed; rerunning with the same ``lake`` resumes without loss or duplicates.
-    Runs until the source is drained and returns the current table."""
-    lake = lake or Lake(spark)
+    """Clean orders as they arrive and keep the stored ``clean_orders`` table current (upsert by order id).
+
+    Progress is kept in the lake, so a later run, in any process, goes on where the last one ended.  Batches are appended
+    as they come; when the source is drained, those not yet in ``clean_orders`` are merged into it in one pass.  A run that
+    stops before that is noted merges them again, which changes nothing."""
+    lake = lake or lake_of(spark, data_dir)
     out, ckpt = lake.path("stream_clean_orders/data"), lake.path("stream_clean_orders/_checkpoint")
-    cleaned = clean_orders_op(order_stream(spark, data_dir, max_files_per_trigger), allow_bare_dates=False).select(*STREAM_ORDER_COLUMNS)
+    cleaned = clean_orders_op(order_stream(spark, data_dir, max_files_per_trigger), allow_bare_dates=False)
     q = cleaned.writeStream.foreachBatch(batch_writer(out)).option("checkpointLocation", ckpt).trigger(availableNow=True).start()
     q.awaitTermination()
-    return read_clean_orders_stream(spark, out)
-
-
-def read_clean_orders_stream(spark: SparkSession, path: str) -> DataFrame:
-    return latest_by_key(spark, path, ["order_id"])
+    merged = lake.table("stream_clean_orders_merged").first()[0] if lake.exists("stream_clean_orders_merged") else -1
+    batches = batches_after(spark, out, merged)
+    last = batches.agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        rows = newest_by_key(batches, ["order_id"])
+        stored = lake.current("clean_orders")
+        lake.save(upserted(lake.rows(stored), rows, "order_id") if stored else rows, "clean_orders")
+        lake.save(spark.range(1).select(F.lit(last).cast("long").alias("batch_id")), "stream_clean_orders_merged")
+    return lake.table("clean_orders").select(*STREAM_ORDER_COLUMNS)
 
 
 def stream_late_rate_by_state(
@@ -50,7 +57,7 @@ def stream_late_rate_by_state(
     """Running delivered and late counts per customer state as orders stream in, joined to the customers as a
     fixed table.  The per-state counts are streaming state kept in the checkpoint; each batch writes the
     complete (state-sized) result."""
-    lake = lake or Lake(spark)
+    lake = lake or lake_of(spark, data_dir)
     out, ckpt = lake.path("stream_late_rate_by_state/data"), lake.path("stream_late_rate_by_state/_checkpoint")
     customers = read_raw(spark, data_dir, "raw_customers").select("customer_id", norm_state("customer_state").alias("customer_state"))
     o = clean_orders_op(order_stream(spark, data_dir, max_files_per_trigger), allow_bare_dates=False).where(F.col("is_delivered") == 1)

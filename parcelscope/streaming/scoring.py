@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.plans.models import ModelStore, TrainingSettings, score_requests_frame, train_all
-from parcelscope.sources.lake import Lake
+from parcelscope.sources.lake import Lake, lake_of
 from parcelscope.sources.schemas import SCORE_REQUESTS_SCHEMA
 from parcelscope.sources.tables import stream_path
 from parcelscope.streaming.sink import batch_writer, latest_by_key
@@ -18,7 +18,7 @@ def stream_score_requests(
     """Score requests as they arrive.  The model is loaded once on the driver before the stream starts; each
     micro-batch is scored as a batch DataFrame and appended under its batch id, so a restart neither skips
     nor repeats a request in the result."""
-    lake = lake or Lake(spark)
+    lake = lake or lake_of(spark, data_dir)
     trained = train_all(spark, data_dir, settings, store=store)
     trained.model()
     out, ckpt = lake.path("stream_score_requests/data"), lake.path("stream_score_requests/_checkpoint")

@@ -21,14 +21,21 @@ def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
     return write
 
 
-def latest_by_key(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
-    """Rows of an append-only batch folder, one per key: the copy from the highest batch id and its last attempt."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema + ", batch_id long, attempt long")
-    df = reader.parquet(path)
+def batches_after(spark: SparkSession, path: str, batch_id: int = -1) -> DataFrame:
+    """Rows of the batches with a higher id, with their ``batch_id`` and ``attempt``."""
+    df = spark.read.parquet(path)
+    return df.withColumns({c: F.col(c).cast("long") for c in ("batch_id", "attempt")}).where(F.col("batch_id") > batch_id)
+
+
+def newest_by_key(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key: the copy from the highest batch id and its last attempt."""
     w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"), F.desc("attempt"))
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "batch_id", "attempt")
+    return batches.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "batch_id", "attempt")
+
+
+def latest_by_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """Rows of an append-only batch folder, the newest copy of each key."""
+    return newest_by_key(batches_after(spark, path), keys)
 
 
 def latest_batch(spark: SparkSession, path: str) -> DataFrame:

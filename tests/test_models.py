@@ -63,14 +63,14 @@ def test_attributions_add_up_to_margin(spark, trained, winner):
         assert base + total[oid] == pytest.approx(margin, abs=1e-6)
 
 
-def test_streamed_scores_equal_batch_and_single_request_scores(spark, trained):
+def test_streamed_scores_equal_batch_and_single_request_scores(spark, trained, tmp_path):
     from parcelscope.sources.lake import Lake
     from parcelscope.sources.tables import read_score_requests
     from parcelscope.streaming.scoring import stream_score_requests
 
     d = data_dir("sf0.01")
     batch = M.score_order_requests(spark, d, SMALL, store=trained.store)
-    lake = Lake(spark)
+    lake = Lake(spark, f"{tmp_path}/lake")
     streamed = stream_score_requests(spark, d, lake=lake, settings=SMALL, store=trained.store)
     key = ["request_id", "parse_error", "late_probability", "late_pct", "predicted_late"]
     assert sorted(map(tuple, streamed.select(*key).collect()), key=str) == sorted(map(tuple, batch.select(*key).collect()), key=str)

@@ -49,12 +49,12 @@ def test_top_one_per_order_limits_before_the_shuffle(spark):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
-def test_master_from_bucketed_tables_does_not_shuffle_order_keys(spark):
+def test_master_from_bucketed_tables_does_not_shuffle_order_keys(spark, tmp_path):
     from parcelscope.operators.orders import orders_master
     from parcelscope.plans.tables import build_clean_tables
     from parcelscope.sources.lake import Lake
 
-    lake = Lake(spark)
+    lake = Lake(spark, f"{tmp_path}/lake")
     build_clean_tables(spark, data_dir("sf0.001"), lake=lake, order_buckets=4).collect()
     t = {n: lake.table(n) for n in ("clean_orders", "clean_order_items", "clean_payments", "clean_customers", "clean_sellers", "clean_reviews")}
     m = orders_master(t["clean_orders"], t["clean_order_items"], t["clean_payments"], t["clean_customers"],

@@ -13,9 +13,9 @@ from parcelscope.streaming.sink import batch_writer, latest_batch, latest_by_key
 from tests.conftest import data_dir
 
 
-def test_stream_clean_orders_equals_batch_and_resumes(spark):
+def test_stream_clean_orders_equals_batch_and_resumes(spark, tmp_path):
     d = data_dir("sf0.001")
-    lake = Lake(spark)
+    lake = Lake(spark, f"{tmp_path}/lake")
     first = stream_clean_orders(spark, d, lake=lake)
     batch = clean_orders(RawTables(spark, d).raw_orders, allow_bare_dates=False).select(*STREAM_ORDER_COLUMNS)
     assert sorted(first.collect(), key=str) == sorted(batch.collect(), key=str)
@@ -32,9 +32,9 @@ def test_replayed_batch_replaces_its_first_copy(spark, tmp_path):
     assert latest_by_key(spark, path, ["id"]).count() == 3
 
 
-def test_stream_late_rate_by_state_equals_batch(spark):
+def test_stream_late_rate_by_state_equals_batch(spark, tmp_path):
     d = data_dir("sf0.001")
-    lake = Lake(spark)
+    lake = Lake(spark, f"{tmp_path}/lake")
     s = stream_late_rate_by_state(spark, d, lake=lake)
     b = late_rate_by_state(spark, d, min_orders=0).drop("overall_late_pct")
     assert sorted(s.collect(), key=str) == sorted(b.collect(), key=str)
@@ -51,7 +51,7 @@ def test_streams_resume_after_new_files_without_double_counting(spark, tmp_path)
     spark.read.parquet(f"{src}/raw_customers.parquet").write.parquet(f"{folder}/raw_customers.parquet")
     for i in range(3):
         orders.where(chunk == i).coalesce(1).write.mode("append").parquet(f"{folder}/raw_orders.parquet")
-    lake = Lake(spark)
+    lake = Lake(spark, f"{tmp_path}/lake")
     first = stream_late_rate_by_state(spark, folder, lake=lake, max_files_per_trigger=1)
     assert first.count() > 0
     cleaned_first = stream_clean_orders(spark, folder, lake=lake, max_files_per_trigger=1).count()
