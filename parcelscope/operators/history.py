@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelscope.operators.quantiles import join_on_groups
+from parcelscope.session import cut_lineage
 
 
 def time_bucket(ts: Column | str, buckets_per_day: int = 1) -> Column:
@@ -87,3 +88,15 @@ def known_before(
         "known_flagged", (F.col("_base_f") + F.coalesce(F.sum("_f").over(inside), F.lit(0))).cast("long")
     )
     return out.where(F.col("_kind") == 0).select(*qcols, "known_events", "known_flagged")
+
+
+def running_sums(df: DataFrame, key: str, ts: str, columns: Sequence[str], tiebreak: Sequence[str] = (), buckets_per_day: int = 1) -> DataFrame:
+    """Adds ``<c>_so_far`` for each of ``columns``: its sum over the key's rows up to and including this one, in
+    (ts, *tiebreak) order.  The rows are stored first, as they are read once for the buckets' totals and once for the sums."""
+    b = cut_lineage(df.withColumn("_bucket", time_bucket(ts, buckets_per_day)))
+    totals = b.groupBy(key, "_bucket").agg(*[F.sum(c).alias(f"_{c}") for c in columns])
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    base = totals.select(key, "_bucket", *[F.coalesce(F.sum(f"_{c}").over(earlier), F.lit(0)).alias(f"_{c}") for c in columns])
+    inside = Window.partitionBy(key, "_bucket").orderBy(ts, *tiebreak).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {f"{c}_so_far": F.col(f"_{c}") + F.sum(c).over(inside) for c in columns}
+    return join_on_groups(b, base, [key, "_bucket"]).withColumns(sums).drop("_bucket", *[f"_{c}" for c in columns])

@@ -184,6 +184,13 @@ def stratified_split(spark: SparkSession, data_dir: str, test_share: float = 0.2
     return split_by_hash(d, "order_id", "is_late", test_share, seed).select("order_id", "is_late", "split")
 
 
+def stratified_split_membership(spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
+    """The split of :func:`stratified_split` with the key that decides it: the MD5 of the seed, a colon and the order id.
+    The smallest keys of each class are its test rows, so any engine can repeat the split."""
+    key = F.md5(F.concat(F.lit(f"{seed}:"), "order_id"))
+    return stratified_split(spark, data_dir, test_share, seed).select("order_id", "is_late", key.alias("split_key"), "split")
+
+
 def split_summary(spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
     """Size and late rate of the train and test parts of the split over delivered orders, with the model's
     feature count (nine numerics plus kept state indicators)."""

@@ -34,7 +34,8 @@ from pyspark.sql.utils import AnalysisException
 
 from parcelscope.operators import treeshap as TS
 from parcelscope.operators.boosting import boosted_trees, fixed_layout
-from parcelscope.operators.encoding import Vocabulary, fit_vocabulary
+from parcelscope.operators.drift import category_drift, numeric_drift
+from parcelscope.operators.encoding import STATE_COLUMNS, Vocabulary, fit_vocabulary
 from parcelscope.operators.metrics import confusion_counts, precision_recall_f1, roc_auc
 from parcelscope.operators.quantiles import exact_percentiles
 from parcelscope.operators.scoring import align_requests
@@ -529,6 +530,15 @@ def align_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return align_requests(read_score_requests(spark, data_dir))
 
 
+def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution in the valid scoring requests is from that of the training table: 0 when they
+    are alike, 1 when they have nothing in common."""
+    aligned = align_score_requests(spark, data_dir).where(F.col("parse_error").isNull())
+    training = model_feature_rows(spark, data_dir)
+    drift = numeric_drift(aligned, training, NUMERIC_FEATURES).unionByName(category_drift(aligned, training, STATE_COLUMNS))
+    return drift.withColumnsRenamed({"left_values": "request_values", "right_values": "training_values"})
+
+
 def score_requests_frame(t: Trained, requests: DataFrame) -> DataFrame:
     """Score a (batch or streaming) DataFrame of requests with a stored model."""
     aligned = align_requests(requests, keep=("request_id", "received_at"))

@@ -607,6 +607,42 @@ SELECT CASE WHEN is_late = 1 THEN 'Late' ELSE 'On-Time' END AS first_delivery_st
   count(*) FILTER (WHERE orders > 1) AS repeat_buyers, count(*) FILTER (WHERE orders > 1) / count(*) AS repeat_share
 FROM f WHERE is_delivered = 1 GROUP BY 1"""
 
+PRIMARY_SELLER_CTE = "ps AS (SELECT order_id, min(seller_id) AS seller_id FROM raw_order_items GROUP BY order_id)"
+
+SELLER_ALERT_PERIODS_SQL = f"""WITH {ORDERS_CTE}, {PRIMARY_SELLER_CTE},
+d AS (SELECT seller_id, del AS t, count(*) AS n, sum(is_late) AS l FROM ol JOIN ps USING (order_id)
+      WHERE is_delivered = 1 AND del IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT seller_id, t, sum(n) OVER w AS n, sum(l) OVER w AS l FROM d WINDOW w AS (PARTITION BY seller_id ORDER BY t)),
+s AS (SELECT *, l * 100 > n * 15 AS above, coalesce(lag(l * 100 > n * 15) OVER (PARTITION BY seller_id ORDER BY t), false) AS before FROM r),
+k AS (SELECT *, sum(CASE WHEN above AND NOT before THEN 1 ELSE 0 END) OVER (PARTITION BY seller_id ORDER BY t) AS period FROM s),
+p AS (SELECT seller_id, period, min(t) AS started_at, min(t) FILTER (WHERE before AND NOT above) AS ended_at,
+             max(l / n) FILTER (WHERE above) AS peak_late_rate
+      FROM k WHERE period > 0 GROUP BY 1, 2),
+q AS (SELECT seller_id, pur, is_late FROM ol JOIN ps USING (order_id))
+SELECT p.seller_id, started_at, ended_at, peak_late_rate, count(q.pur) AS orders_placed, coalesce(sum(is_late), 0) AS late_orders
+FROM p LEFT JOIN q ON p.seller_id = q.seller_id AND pur >= started_at AND (ended_at IS NULL OR pur < ended_at)
+GROUP BY p.seller_id, started_at, ended_at, peak_late_rate"""
+
+RECONCILE_PAYMENTS_SQL = """WITH
+i AS (SELECT order_id, sum(price + freight_value) AS billed, count(*) AS n FROM (SELECT DISTINCT * FROM raw_order_items) GROUP BY 1),
+y AS (SELECT order_id, sum(payment_value) AS paid, count(*) AS n FROM (SELECT DISTINCT * FROM raw_order_payments) GROUP BY 1),
+ia AS (SELECT order_id, count(*) AS n FROM raw_order_items GROUP BY 1),
+ya AS (SELECT order_id, count(*) AS n FROM raw_order_payments GROUP BY 1),
+ids AS (SELECT order_id FROM raw_orders UNION SELECT order_id FROM raw_order_items UNION SELECT order_id FROM raw_order_payments)
+SELECT order_id, order_id IN (SELECT order_id FROM raw_orders) AS in_orders, billed, paid,
+       coalesce(ia.n - i.n, 0) + coalesce(ya.n - y.n, 0) AS repeated_rows,
+       CASE WHEN billed IS NULL THEN 'no_items' WHEN paid IS NULL THEN 'no_payment' WHEN abs(billed - paid) < 0.005 THEN 'balanced'
+            WHEN paid < billed THEN 'underpaid' ELSE 'overpaid' END AS status
+FROM ids LEFT JOIN i USING (order_id) LEFT JOIN y USING (order_id) LEFT JOIN ia USING (order_id) LEFT JOIN ya USING (order_id)"""
+
+STRATIFIED_SPLIT_MEMBERSHIP_SQL = f"""WITH {ORDERS_CTE},
+d AS (SELECT order_id, is_late, md5('42:' || order_id) AS split_key FROM ol WHERE is_delivered = 1),
+c AS (SELECT is_late, count(*) AS n, count(*) // 5 AS whole, count(*) % 5 AS rest FROM d GROUP BY 1),
+m AS (SELECT (sum(n) + 4) // 5 - sum(whole) AS missing FROM c),
+t AS (SELECT is_late, whole + CASE WHEN row_number() OVER (ORDER BY rest DESC, is_late DESC) <= missing THEN 1 ELSE 0 END AS quota FROM c, m),
+r AS (SELECT *, row_number() OVER (PARTITION BY is_late ORDER BY split_key, order_id) AS place FROM d)
+SELECT order_id, is_late, split_key, CASE WHEN place <= quota THEN 'test' ELSE 'train' END AS split FROM r JOIN t USING (is_late)"""
+
 REFERENCE_SQL: dict[str, str] = {
     "repeat_purchase_after_late": REPEAT_PURCHASE_AFTER_LATE_SQL,
     "stream_clean_orders": STREAM_CLEAN_ORDERS_SQL,
@@ -677,4 +713,7 @@ REFERENCE_SQL: dict[str, str] = {
     "order_date_range": ORDER_DATE_RANGE_SQL,
     "join_coverage": JOIN_COVERAGE_SQL,
     "state_indicator_vocabulary": STATE_INDICATOR_VOCABULARY_SQL,
+    "seller_alert_periods": SELLER_ALERT_PERIODS_SQL,
+    "reconcile_payments": RECONCILE_PAYMENTS_SQL,
+    "stratified_split_membership": STRATIFIED_SPLIT_MEMBERSHIP_SQL,
 }
