@@ -87,16 +87,17 @@ def seller_late_rate_point_in_time(spark: SparkSession, data_dir: str, buckets_p
 
 def model_feature_rows(
     spark: SparkSession, data_dir: str, point_in_time: bool = False, buckets_per_day: int = 1, fill_medians: bool = True,
-    purchase_day: str | None = None,
+    purchase_day: str | None = None, known_history: bool = False,
 ) -> DataFrame:
     """Rows of ``model_features``.  By default: delivered orders with an estimate, items and a known product,
     with the seller history over earlier purchases.  With ``point_in_time`` every order with items is kept,
     its product known or not, and the history counts only deliveries completed before the purchase, so open orders can be scored;
-    ``purchase_day`` then limits the rows (not the history they draw on) to one purchase date."""
+    ``purchase_day`` then limits the rows (not the history they draw on) to one purchase date.  ``known_history`` keeps
+    the default rows but takes the history known at the purchase; both options add the order's times."""
     f = Facts(spark, data_dir)
     o = f.orders_with_state().select(
         "order_id", "is_delivered", "is_late", "order_purchase_timestamp", "order_estimated_delivery_date",
-        "customer_state", "order_to_approval_hrs", "day_of_week_ordered", "month_ordered",
+        "order_delivered_customer_date", "customer_state", "order_to_approval_hrs", "day_of_week_ordered", "month_ordered",
     )
     if not point_in_time:
         o = o.where((F.col("is_delivered") == 1) & F.col("order_estimated_delivery_date").isNotNull())
@@ -109,7 +110,7 @@ def model_feature_rows(
     products = clean_products(f.raw.raw_products, f.raw.raw_category_translation).select(
         "product_id", "product_weight_g", "product_volume_cm3"
     )
-    if point_in_time:
+    if point_in_time or known_history:
         hist = _point_in_time(f, buckets_per_day, purchase_day).select(
             "order_id",
             F.coalesce(F.try_divide(F.col("known_late").cast("double"), F.col("known_deliveries")), F.lit(0.0)).alias("seller_recent_late_rate"),
@@ -120,13 +121,14 @@ def model_feature_rows(
             F.coalesce(F.try_divide(F.col("prior_flagged").cast("double"), F.col("prior_total")), F.lit(0.0)).alias("seller_recent_late_rate"),
         )
     rows = (
-        o.join(primary, "order_id").join(products, "product_id", "left" if point_in_time else "inner").join(hist, "order_id")
+        o.join(primary, "order_id").join(products, "product_id", "left" if point_in_time else "inner")
+        .join(hist, "order_id", "left" if known_history else "inner")
         .join(money, "order_id").join(f.order_seller_state().select("order_id", "seller_state"), "order_id", "left")
     )
     out = rows.select(
         "order_id", "is_late", "customer_state", "seller_state",
         *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES],
-        *(["order_purchase_timestamp", "is_delivered"] if point_in_time else []),
+        *(["order_purchase_timestamp", "order_delivered_customer_date", "is_delivered"] if point_in_time or known_history else []),
     )
     if not fill_medians:
         return out

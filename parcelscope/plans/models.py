@@ -19,7 +19,8 @@ import json
 import sys
 import time
 import uuid
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -61,7 +62,10 @@ STORE_VERSION = "3"
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Settings of the three classifiers and the split."""
+    """Settings of the three classifiers and the split.
+
+    With ``point_in_time``, features hold only what is known at the purchase, and models learn from the orders delivered
+    before the day ``known_by`` (all deliveries when it is None)."""
 
     test_share: float = 0.2
     seed: int = 42
@@ -74,6 +78,12 @@ class TrainingSettings:
     gbt_rate: float = 0.1
     save_every: int = 50
     point_in_time: bool = False
+    known_by: str | None = None
+
+    @property
+    def numerics(self) -> tuple[str, ...]:
+        """Numeric features; the approval comes after the purchase, so point-in-time models do without it."""
+        return tuple(c for c in NUMERIC_FEATURES if not (self.point_in_time and c == "order_to_approval_hrs"))
 
     def key(self) -> str:
         return json.dumps(self.__dict__, sort_keys=True)
@@ -101,10 +111,10 @@ def _sql_literal(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def feature_stage(vocab: Vocabulary, medians: dict[str, float]) -> tuple[SQLTransformer, list[str], list[str]]:
+def feature_stage(vocab: Vocabulary, medians: dict[str, float], numerics: Sequence[str] = NUMERIC_FEATURES) -> tuple[SQLTransformer, list[str], list[str]]:
     """The SQL stage producing assembler inputs ``f_0 .. f_k`` from raw feature columns, with their names."""
     exprs, names = [], []
-    for c in NUMERIC_FEATURES:
+    for c in numerics:
         m = medians.get(c)
         fill = f"coalesce(CAST(`{c}` AS DOUBLE), CAST({m!r} AS DOUBLE))" if m is not None else f"CAST(`{c}` AS DOUBLE)"
         exprs.append(fill)
@@ -180,11 +190,13 @@ def training_data(spark: SparkSession, data_dir: str, settings: TrainingSettings
     mark = store.finished(key, "rows")
     if mark:
         vocab = Vocabulary.from_json(mark["vocabulary"])
-        stage, cols, names = feature_stage(vocab, mark["medians"])
+        stage, cols, names = feature_stage(vocab, mark["medians"], settings.numerics)
         return TrainingData(spark.read.parquet(mark["path"]), vocab, mark["medians"], cols, names, stage)
     rows = model_feature_rows(spark, data_dir, point_in_time=settings.point_in_time)
     if settings.point_in_time:
-        rows = rows.where(F.col("is_delivered") == 1)
+        rows = rows.where((F.col("is_delivered") == 1) & F.col("order_delivered_customer_date").isNotNull())
+        if settings.known_by:
+            rows = rows.where(F.col("order_delivered_customer_date") < F.lit(settings.known_by).cast("timestamp_ntz"))
     vocab = fit_vocabulary(rows)
     split = split_by_hash(rows, "order_id", "is_late", settings.test_share, settings.seed)
     split = split.withColumn("label", F.col("is_late").cast("double"))
@@ -199,11 +211,11 @@ def training_data(spark: SparkSession, data_dir: str, settings: TrainingSettings
     split.write.parquet(path)
     stored = spark.read.parquet(path)
     stacked = stored.where(F.col("split") == "train").select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("_col"), F.col(c).alias("_val")) for c in NUMERIC_FEATURES
+        F.struct(F.lit(c).alias("_col"), F.col(c).alias("_val")) for c in settings.numerics
     ])).alias("_s")).select("_s.*")
     med = {r["_col"]: r["m"] for r in exact_percentiles(stacked, ["_col"], "_val", {"m": 0.5}).collect()}
     store.finish(key, "rows", path, vocabulary=vocab.to_json(), medians=med)
-    stage, cols, names = feature_stage(vocab, med)
+    stage, cols, names = feature_stage(vocab, med, settings.numerics)
     return TrainingData(stored, vocab, med, cols, names, stage)
 
 
@@ -579,13 +591,13 @@ def at_risk_orders(
     spark: SparkSession, data_dir: str, day: str | None = None, k: int = 20,
     settings: TrainingSettings = TrainingSettings(point_in_time=True), store: ModelStore | None = None,
 ) -> DataFrame:
-    """A day's orders with items (delivered or not) ranked by late probability from a boosted model trained on
-    point-in-time features, each with its three largest positive attributions.  ``day`` defaults to the latest
-    purchase date."""
-    t = train_all(spark, data_dir, settings, models=("boosted_trees",), store=store)
+    """A day's orders with items (delivered or not) ranked by late probability, each with its three largest positive
+    attributions.  The boosted model learns from orders delivered before that day, and from what was known of each when it
+    was placed, so nothing recorded later changes the ranking.  ``day`` defaults to the latest purchase date."""
     if day is None:
         purchases = Facts(spark, data_dir).orders()
         day = purchases.agg(F.max(F.to_date("order_purchase_timestamp")).alias("d")).first()["d"]
+    t = train_all(spark, data_dir, replace(settings, known_by=str(day)), models=("boosted_trees",), store=store)
     # Missing numerics are filled by the stored pipeline with training medians.
     todays = model_feature_rows(spark, data_dir, point_in_time=True, fill_medians=False, purchase_day=str(day))
     scored = late_probability(t.model(), todays)

@@ -51,6 +51,11 @@ SCORE_REQUESTS_SCHEMA = StructType(
     [StructField("request_id", LongType(), True), StructField("received_at", TimestampNTZType(), True), StructField("features_json", S, True)]
 )
 
+REQUEST_OUTCOMES_SCHEMA = StructType([
+    StructField("report_id", LongType(), True), StructField("request_id", LongType(), True), StructField("reported_at", TimestampNTZType(), True),
+    StructField("order_status", S, True), StructField("estimated_delivery_at", TimestampNTZType(), True), StructField("delivered_at", TimestampNTZType(), True),
+])
+
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
 # Declared single-column keys of the raw tables; items, payments and geolocation have none.

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.sources.schemas import RAW_SCHEMAS, SCORE_REQUESTS_SCHEMA
+from parcelscope.sources.schemas import RAW_SCHEMAS, REQUEST_OUTCOMES_SCHEMA, SCORE_REQUESTS_SCHEMA
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -40,6 +40,11 @@ def read_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(SCORE_REQUESTS_SCHEMA).parquet(table_path(data_dir, "score_requests"))
 
 
+def read_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery reports on the orders behind the scoring requests."""
+    return spark.read.schema(REQUEST_OUTCOMES_SCHEMA).parquet(table_path(data_dir, "request_outcomes"))
+
+
 def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a headed CSV export and bind its columns to the declared schema by header name.
 

@@ -106,7 +106,7 @@ def test_at_risk_orders_are_the_days_riskiest(spark, trained):
     pit = dataclasses.replace(SMALL, point_in_time=True)
     day = "2018-06-01"
     top = M.at_risk_orders(spark, d, day=day, k=3, settings=pit, store=trained.store).collect()
-    t = M.train_all(spark, d, pit, models=("boosted_trees",), store=trained.store)
+    t = M.train_all(spark, d, dataclasses.replace(pit, known_by=day), models=("boosted_trees",), store=trained.store)
     rows = M.model_feature_rows(spark, d, point_in_time=True, fill_medians=False, purchase_day=day)
     every = sorted(((r.late_probability, r.order_id) for r in M.late_probability(t.model(), rows).collect()), key=lambda x: (-x[0], x[1]))
     assert [(r.late_probability, r.order_id) for r in top] == every[:3]
