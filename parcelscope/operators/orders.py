@@ -8,35 +8,31 @@ from pyspark.sql import functions as F
 from parcelscope.functions import has_text, parse_time_or_date
 
 
-def order_item_rollup(items: DataFrame) -> DataFrame:
-    """One row per order with items: counts, money totals, mean price, distinct sellers and products and the
-    freight-to-price ratio (0 when the price sum is not positive).  Repeated rows count each time.
-
-    Distinct counts are two-step aggregations ((order, seller) then order), joined back on the order: every
-    step is clustered by the order id, so on items bucketed by order id nothing shuffles, and otherwise each
-    step combines map-side."""
-    totals = items.groupBy("order_id").agg(
+def item_facts(items: DataFrame) -> DataFrame:
+    """One row per order with items: counts, money totals, mean price, distinct sellers and products, the
+    freight-to-price ratio (0 when the price sum is not positive) and the seller of the first item, as in
+    :func:`first_seller`.  Repeated rows count each time.
+
+    One aggregation gives all of them.  The sets behind the distinct counts hold one order's sellers and products."""
+    item, seller = F.col("order_item_id"), F.col("seller_id")
+    first = F.min(F.struct(item.isNull().alias("a"), item.alias("b"), seller.isNull().alias("c"), seller.alias("seller_id")))
+    r = items.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("item_count"),
         F.sum("price").alias("total_price"),
         F.sum("freight_value").alias("total_freight"),
         F.sum(F.col("price") + F.col("freight_value")).alias("total_order_value"),
         F.avg("price").alias("avg_item_price"),
+        F.size(F.collect_set("seller_id")).cast("long").alias("seller_count"),
+        F.size(F.collect_set("product_id")).cast("long").alias("product_count"),
+        first["seller_id"].alias("first_seller_id"),
     )
+    ratio = F.when(F.col("total_price") > 0, F.col("total_freight") / F.col("total_price")).otherwise(F.lit(0.0))
+    return r.withColumn("freight_to_price_ratio", ratio)
 
-    def distinct_count(col: str, alias: str) -> DataFrame:
-        pairs = items.where(F.col(col).isNotNull()).select("order_id", col).distinct()
-        return pairs.groupBy("order_id").agg(F.count(F.lit(1)).alias(alias))
 
-    r = (
-        totals.join(distinct_count("seller_id", "seller_count"), "order_id", "left")
-        .join(distinct_count("product_id", "product_count"), "order_id", "left")
-    )
-    return r.select(
-        "order_id", "item_count", "total_price", "total_freight", "total_order_value", "avg_item_price",
-        F.coalesce("seller_count", F.lit(0)).alias("seller_count"),
-        F.coalesce("product_count", F.lit(0)).alias("product_count"),
-        F.when(F.col("total_price") > 0, F.col("total_freight") / F.col("total_price")).otherwise(F.lit(0.0)).alias("freight_to_price_ratio"),
-    )
+def order_item_rollup(items: DataFrame) -> DataFrame:
+    """The counts, totals and ratio of :func:`item_facts`."""
+    return item_facts(items).drop("first_seller_id")
 
 
 def order_money(items: DataFrame) -> DataFrame:
@@ -120,17 +116,14 @@ def orders_master(
     ``sellers`` are clean.  The order-keyed inputs are each reduced to one row per order before joining, so
     the joins never multiply rows, and when they are read from tables bucketed by ``order_id`` neither the
     reductions nor the joins shuffle."""
-    rollup = order_item_rollup(items)
-    seller_of_order = first_seller(items).join(
-        sellers.select("seller_id", "seller_state", "seller_city"), "seller_id", "left"
-    ).select("order_id", "seller_state", "seller_city")
+    seller = sellers.select(F.col("seller_id").alias("first_seller_id"), "seller_state", "seller_city")
     latest = latest_clean_review(reviews) if reviews_clean else latest_review(reviews)
     review = latest.select("order_id", "review_score", "is_low_score", "has_comment")
     m = (
-        clean_orders.join(rollup, "order_id", "left")
+        clean_orders.join(item_facts(items), "order_id", "left")
         .join(payments, "order_id", "left")
         .join(review, "order_id", "left")
-        .join(seller_of_order, "order_id", "left")
+        .join(seller, "first_seller_id", "left")
         .join(customers.select("customer_id", "customer_state", "customer_city", "customer_zip_code_prefix"), "customer_id", "left")
     )
     same = F.when(

@@ -2,20 +2,17 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, and a window ordered within a group runs that group in one
-task.  Box plots, medians, exact splits and AUC all need ranks over groups
-that can hold a third of the data, so ranks are computed in three steps:
+task.  Both fail for groups that hold a third of the data.
 
-1. count each distinct (group, value), combined map-side, so a hot value
-   costs one row;
-2. cut each group's distinct values into ``buckets`` ranges at approximate
-   quantiles and add up bucket totals (a table of groups x buckets rows);
-3. rank inside each (group, bucket) with a window, offset by the totals of
-   the earlier buckets.
+* **Percentiles** (medians, box plots) look for a few ranks only.  A mergeable
+  summary first gives a narrow range of values around each wanted rank; a second
+  pass counts what lies below that range and ranks only what lies inside it.
+* **Ranks of every value** (AUC) need all values in order.  Distinct values are
+  counted map-side and cut into ranges, one for each shuffle partition; each
+  range is ranked on its own, offset by the totals of the earlier ones.
 
-The result is exact; the approximate cut points only decide how work is
-spread.  Each window task sees about 1/``buckets`` of a group's distinct values.
-
-Step 1 is stored with ``checkpoint()``, as the later steps read it more than once.
+Results are exact; the approximate summaries only decide where to look and how
+work is spread.
 """
 
 from __future__ import annotations
@@ -27,8 +24,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.session import cut_lineage
 
-DEFAULT_BUCKETS = 128
-DEFAULT_ACCURACY = 10000
+ACCURACY = 10_000
 
 
 def join_on_groups(left: DataFrame, right: DataFrame, group_cols: Sequence[str], how: str = "inner") -> DataFrame:
@@ -47,15 +43,18 @@ def value_ranks(
     group_cols: Sequence[str],
     value_col: str,
     sum_cols: Sequence[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
-    accuracy: int = DEFAULT_ACCURACY,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Distinct non-NULL (group, value) rows with ``_n`` (rows holding it) and ``_below`` (rows of the group with a
-    strictly smaller value).  Each column in ``sum_cols`` gets its sum ``<c>`` and its below-sum ``<c>_below``."""
+    strictly smaller value).  Each column in ``sum_cols`` gets its sum ``<c>`` and its below-sum ``<c>_below``.
+
+    Each group is cut into ``buckets`` ranges, by default as many as the session has shuffle partitions; more than the
+    summary can tell apart would stay empty."""
     g = list(group_cols)
+    buckets = buckets or min(ACCURACY, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     counts = distinct_counts(df, g, value_col, sum_cols)
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = counts.groupBy(*g).agg(F.percentile_approx(value_col, probs, accuracy).alias("_cuts"))
+    probs = [i / buckets for i in range(1, buckets)] or [0.5]
+    cuts = counts.groupBy(*g).agg(F.percentile_approx(value_col, probs, ACCURACY).alias("_cuts"))
     v = F.col(value_col)
     bucketed = join_on_groups(counts, cuts, g).withColumn(
         "_b", F.size(F.filter(F.col("_cuts"), lambda c: c < v))
@@ -85,49 +84,41 @@ def distinct_counts(df: DataFrame, group_cols: Sequence[str], value_col: str, su
     ))
 
 
-def values_at_ranks(ranks: DataFrame, needed: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
-    """For each row of ``needed`` (group columns plus a 0-based ``_pos``), the value holding that rank."""
-    hits = join_on_groups(ranks, needed, group_cols).where(
-        (F.col("_pos") >= F.col("_below")) & (F.col("_pos") < F.col("_below") + F.col("_n"))
-    )
-    return hits.drop("_n", "_below")
-
-
-def exact_percentiles(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    value_col: str,
-    probs: Mapping[str, float],
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
+def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str, probs: Mapping[str, float]) -> DataFrame:
     """Per group: row count ``_count`` and, for each named probability, the percentile by linear interpolation
-    between closest ranks (position (n - 1) p), over non-NULL values."""
-    g = list(group_cols)
-    ranks = cut_lineage(value_ranks(df, g, value_col, buckets=buckets))
-    totals = ranks.groupBy(*g).agg(F.sum("_n").alias("_count"))
-    wanted = F.array(*[
-        F.struct(F.lit(name).alias("_name"), F.lit(float(p)).alias("_p")) for name, p in probs.items()
+    between closest ranks (position (n - 1) p), over non-NULL values.  ``df`` is read twice."""
+    g, v = list(group_cols), F.col(value_col)
+    values = df.where(v.isNotNull()).select(*g, value_col)
+    # The summary's ranks are off by at most rows / ACCURACY, so a range this wide misses a wanted rank by one at most.
+    slack = 2 / ACCURACY
+    edges = [min(1.0, max(0.0, p + side)) for p in probs.values() for side in (-slack, slack)]
+    summary = values.groupBy(*g).agg(F.count(F.lit(1)).alias("_count"), F.percentile_approx(v, edges, ACCURACY).alias("_edges"))
+    ranges = F.array(*[
+        F.struct(F.lit(name).alias("name"), F.lit(float(p)).alias("p"), F.col("_edges")[2 * i].alias("low"), F.col("_edges")[2 * i + 1].alias("high"))
+        for i, (name, p) in enumerate(probs.items())
     ])
-    needed = totals.select(*g, "_count", F.explode(wanted).alias("_w")).select(
-        *g, "_count", F.col("_w._name").alias("_name"),
-        ((F.col("_count") - 1) * F.col("_w._p")).alias("_h"),
-    )
-    needed = needed.select(
-        *g, "_count", "_name", "_h",
-        F.explode(F.array(F.floor("_h").cast("long"), F.ceil("_h").cast("long"))).alias("_pos"),
-    ).withColumn("_is_hi", F.col("_pos") > F.floor("_h"))
-    picked = values_at_ranks(ranks, needed, g, value_col)
-    per_name = picked.groupBy(*g, "_count", "_name", "_h").agg(
-        F.min(value_col).alias("_lo_v"), F.max(value_col).alias("_hi_v")
-    )
-    interp = F.col("_lo_v") + (F.col("_h") - F.floor("_h")) * (F.col("_hi_v") - F.col("_lo_v"))
-    per_name = per_name.select(*g, "_count", "_name", interp.cast("double").alias("_v"))
-    return per_name.groupBy(*g, "_count").agg(
-        *[F.max(F.when(F.col("_name") == name, F.col("_v"))).alias(name) for name in probs]
+    looked = join_on_groups(values, summary.select(*g, "_count", ranges.alias("_ranges")), g)
+    looked = looked.select(*g, "_count", value_col, F.explode("_ranges").alias("_r"))
+    side = F.when(v < F.col("_r.low"), -1).when(v > F.col("_r.high"), 1).otherwise(0)
+    looked = looked.select(*g, "_count", "_r.name", "_r.p", v.alias("_at"), side.alias("_side"))
+    # All values below a range become one row, and so do those above: of these, only the ones next to the range matter.
+    inside = F.when(F.col("_side") == 0, F.col("_at")).alias("_v")
+    counts = looked.groupBy(*g, "_count", F.col("name").alias("_name"), F.col("p").alias("_p"), "_side", inside).agg(
+        F.count(F.lit(1)).alias("_n"), F.max("_at").alias("_most"), F.min("_at").alias("_least")
     )
+    counts = counts.withColumn("_at", F.when(F.col("_side") < 0, F.col("_most")).otherwise(F.col("_least")))
+    order = Window.partitionBy(*g, "_name").orderBy("_side", "_v").rowsBetween(Window.unboundedPreceding, -1)
+    placed = counts.withColumn("_start", F.coalesce(F.sum("_n").over(order), F.lit(0))).withColumn("_h", (F.col("_count") - 1) * F.col("_p"))
+
+    def value_at(position: Column) -> Column:
+        return F.max(F.when((position >= F.col("_start")) & (position < F.col("_start") + F.col("_n")), F.col("_at")))
 
+    found = placed.groupBy(*g, "_count", "_name", "_h").agg(value_at(F.floor("_h")).alias("_lo"), value_at(F.ceil("_h")).alias("_hi"))
+    value = (F.col("_lo") + (F.col("_h") - F.floor("_h")) * (F.col("_hi") - F.col("_lo"))).cast("double")
+    return found.groupBy(*g, "_count").agg(*[F.max(F.when(F.col("_name") == name, value)).alias(name) for name in probs])
 
-def fill_with_group_median(df: DataFrame, group_cols: Sequence[str], cols: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+
+def fill_with_group_median(df: DataFrame, group_cols: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Replace NULLs in ``cols`` by the exact median of the column's non-NULL values in the same group
     (whole table when ``group_cols`` is empty).  A group with no values stays NULL.  All columns are
     handled in one pass by stacking them into (column, value) rows."""
@@ -138,7 +129,7 @@ def fill_with_group_median(df: DataFrame, group_cols: Sequence[str], cols: Seque
             F.struct(F.lit(c).alias("_col"), F.col(c).cast("double").alias("_val")) for c in cols
         ])).alias("_s"),
     ).select(*g, "_s._col", "_s._val")
-    med = exact_percentiles(stacked, g + ["_col"], "_val", {"_median": 0.5}, buckets=buckets)
+    med = exact_percentiles(stacked, g + ["_col"], "_val", {"_median": 0.5})
     wide = med.groupBy(*g).agg(*[F.max(F.when(F.col("_col") == c, F.col("_median"))).alias(f"_med_{c}") for c in cols])
     if not g:
         # A whole-table median is one row of numbers: it is applied as literals, not joined.
@@ -160,7 +151,7 @@ def box_stats(df: DataFrame, group_cols: Sequence[str], value_col: str, with_mea
     """Box-plot statistics per group: rows, quartiles by linear interpolation, whiskers (outermost values within
     1.5 IQR of the quartiles) and the number of values outside the fences; ``mean`` when asked."""
     g = list(group_cols)
-    values = df.where(F.col(value_col).isNotNull()).select(*g, value_col)
+    values = cut_lineage(df.where(F.col(value_col).isNotNull()).select(*g, value_col))
     q = exact_percentiles(values, g, value_col, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     joined = join_on_groups(values, q.drop("_count"), g)
     iqr = F.col("q3") - F.col("q1")
@@ -175,13 +166,3 @@ def box_stats(df: DataFrame, group_cols: Sequence[str], value_col: str, with_mea
         F.count_if((v < lo_fence) | (v > hi_fence)).alias("outliers"),
     ]
     return joined.groupBy(*g).agg(*aggs)
-
-
-def k_smallest_threshold(df: DataFrame, group_cols: Sequence[str], value_col: str, k_df: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Per group of ``k_df`` (group columns and ``_k``), the ``_k``-th smallest value as ``_threshold``
-    (NULL when ``_k`` is 0).  Values at or below it are the group's ``_k`` smallest when values are distinct."""
-    g = list(group_cols)
-    ranks = value_ranks(df, g, value_col, buckets=buckets)
-    needed = k_df.where(F.col("_k") > 0).select(*g, (F.col("_k") - 1).alias("_pos"))
-    hit = values_at_ranks(ranks, needed, g, value_col).select(*g, F.col(value_col).alias("_threshold"))
-    return join_on_groups(k_df, hit, g, "left")

@@ -3,18 +3,23 @@
 Membership is a fixed function of (salt, seed, key): it does not depend on
 partitioning or row order.  The hash is the first 15 hex digits of
 ``md5('<salt><seed>:<key>')`` read as a long, which other engines can repeat.
-Exact sizes come from the distributed k-smallest threshold, so neither class
-nor the whole table is ever ranked in one task.
+Exact sizes come from a threshold on the hash.  Hashes are evenly spread, so
+counting them by their leading bits shows which small range holds the threshold,
+and only the rows of that range are ranked.  Membership is then one comparison a row.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelscope.operators.quantiles import k_smallest_threshold
+HASH_BITS = 60
+LEADING_BITS = 14
 
 
 def key_hash(key: Column | str, seed: int, salt: str = "") -> Column:
@@ -39,26 +44,43 @@ def split_quotas(n0: int, n1: int, test_share: float) -> tuple[int, int]:
     return t0, t1
 
 
+def hash_cuts(df: DataFrame, value: str, quotas: Callable[[dict], dict], group: str | None = None) -> dict:
+    """For each group, the ``quotas[group]``-th smallest hash (-1 for none), so that the hashes up to it meet the quota.
+
+    ``quotas`` gets the groups' row counts.  At most 2**LEADING_BITS counts for each group reach the driver."""
+    key = F.col(group) if group else F.lit(0)
+    rows = df.select(key.alias("_g"), F.shiftright(value, HASH_BITS - LEADING_BITS).alias("_range"), F.col(value).alias("_h"))
+    sizes: dict = {}
+    for r in rows.groupBy("_g", "_range").agg(F.count(F.lit(1)).alias("n")).collect():
+        sizes.setdefault(r["_g"], {})[r["_range"]] = r["n"]
+    cuts, wanted = {}, []
+    for g, k in quotas({g: sum(ranges.values()) for g, ranges in sizes.items()}).items():
+        cuts[g] = -1
+        for at in sorted(sizes.get(g, {})) if k > 0 else ():
+            if k <= sizes[g][at]:
+                wanted.append((g, at, k))
+                break
+            k -= sizes[g][at]
+    if wanted:
+        near = rows.where(reduce(or_, [(F.col("_g") == g) & (F.col("_range") == at) for g, at, _ in wanted]))
+        places = near.withColumn("_place", F.row_number().over(Window.partitionBy("_g").orderBy("_h")))
+        hits = places.where(reduce(or_, [(F.col("_g") == g) & (F.col("_place") == k) for g, _, k in wanted]))
+        cuts |= {r["_g"]: r["_h"] for r in hits.collect()}
+    return cuts
+
+
 def stratified_split(df: DataFrame, key: str, label: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
     """Adds ``split`` ('train' or 'test').  The test part holds exactly ceil(share x n) rows, shared between
-    label 0 and 1 by largest remainder; within a class the rows with the smallest key hashes are test.
-    Only the two class counts reach the driver."""
+    label 0 and 1 by largest remainder; within a class the rows with the smallest key hashes are test."""
     h = df.withColumn("_h", key_hash(key, seed))
-    counts = {r[label]: r["n"] for r in h.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    t0, t1 = split_quotas(counts.get(0, 0), counts.get(1, 0), test_share)
-    spark = df.sparkSession
-    k_df = spark.createDataFrame([(0, t0), (1, t1)], f"{label} int, _k long")
-    th = k_smallest_threshold(h.select(label, "_h"), [label], "_h", k_df)
-    j = h.join(F.broadcast(th), label, "left")
-    is_test = F.col("_threshold").isNotNull() & (F.col("_h") <= F.col("_threshold"))
-    return j.withColumn("split", F.when(is_test, "test").otherwise("train")).drop("_h", "_k", "_threshold")
+    cuts = hash_cuts(h, "_h", lambda n: dict(enumerate(split_quotas(n.get(0, 0), n.get(1, 0), test_share))), label)
+    is_test = reduce(or_, [(F.col(label) == g) & (F.col("_h") <= cut) for g, cut in cuts.items()])
+    return h.withColumn("split", F.when(is_test, "test").otherwise("train")).drop("_h")
 
 
 def sample_rows(df: DataFrame, key: str, n: int = 5000, seed: int = 42, salt: str = "sample:") -> DataFrame:
     """Exactly min(n, rows) rows without replacement: those with the smallest salted key hashes.  The salt
     differs from the split's, so a sample is not a slice of the test part."""
     h = df.withColumn("_h", key_hash(key, seed, salt))
-    k_df = h.agg(F.least(F.count(F.lit(1)), F.lit(n)).cast("long").alias("_k"))
-    th = k_smallest_threshold(h.select("_h"), [], "_h", k_df)
-    j = h.crossJoin(F.broadcast(th))
-    return j.where(F.col("_threshold").isNotNull() & (F.col("_h") <= F.col("_threshold"))).drop("_h", "_k", "_threshold")
+    cut = hash_cuts(h, "_h", lambda rows: {0: min(n, rows.get(0, 0))})[0]
+    return h.where(F.col("_h") <= cut).drop("_h")

@@ -108,12 +108,26 @@ def test_exact_percentiles_match_builtin_with_hot_values(spark):
 
     vals = [(i % 3, float(v)) for i, v in enumerate([5] * 400 + list(range(300)) + [7.5] * 50)]
     df = spark.createDataFrame(vals, "g int, v double")
-    ours = {r.g: (r.q1, r.median, r.q3) for r in exact_percentiles(df, ["g"], "v", {"q1": 0.25, "median": 0.5, "q3": 0.75}, buckets=8).collect()}
+    ours = {r.g: (r.q1, r.median, r.q3) for r in exact_percentiles(df, ["g"], "v", {"q1": 0.25, "median": 0.5, "q3": 0.75}).collect()}
     ref = df.groupBy("g").agg(F.percentile("v", 0.25).alias("a"), F.median("v").alias("b"), F.percentile("v", 0.75).alias("c"))
     for r in ref.collect():
         assert ours[r.g] == pytest.approx((r.a, r.b, r.c))
 
 
+def test_exact_percentiles_of_large_and_tiny_groups(spark):
+    """Ranks next to the narrowed range count too, which shows in groups of a few values."""
+    from pyspark.sql import functions as F
+
+    probs = {f"p{i}": i / 20 for i in range(21)}
+    big = spark.range(60_000).select(F.lit(-1).alias("g"), (F.xxhash64("id") % 1_000_003).cast("double").alias("v"))
+    tiny = spark.range(1, 12).select(F.col("id").cast("int").alias("g"), F.explode(F.sequence(F.lit(1).cast("long"), "id").cast("array<double>")).alias("v"))
+    df = big.unionByName(tiny).repartition(5)
+    ref = df.groupBy("g").agg(*[F.percentile("v", p).alias(name) for name, p in probs.items()])
+    ours = {r.g: r for r in exact_percentiles(df, ["g"], "v", probs).collect()}
+    for r in ref.collect():
+        assert [ours[r.g][name] for name in probs] == pytest.approx([r[name] for name in probs])
+
+
 def test_box_stats_whiskers(spark):
     df = spark.createDataFrame([("x", float(v)) for v in [1, 2, 3, 4, 100]], "g string, v double")
     r = box_stats(df, ["g"], "v").first()
