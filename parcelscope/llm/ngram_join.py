@@ -33,6 +33,7 @@ from parcelscope.llm.shared import among, as_bytes, mixed, shingle_hashes, store
 COUNTING_FRAGMENTS = 4
 CLASS_GROWTH = 1.25
 FRAGMENTS = 56
+TOGETHER = 500
 SKETCH = [f"bits{i}" for i in range(4)]
 CLASSES = "array<struct<class: bigint, share: double, bits0: bigint, bits1: bigint, bits2: bigint, bits3: bigint, fragments: array<bigint>>>"
 
@@ -113,9 +114,13 @@ def set_column(size: int, details: Callable[[list[np.ndarray]], pa.Array], kind:
 
     @F.arrow_udf(f"struct<n: bigint, set: bigint, details: {kind}>")
     def column(texts: pa.Array) -> pa.Array:
-        sets = [ngram_set(text, size) for text in as_bytes(texts)]
-        parts = [pa.array(map(len, sets), pa.int64()), pa.array(map(set_key, sets), pa.int64()), details(sets)]
-        return pa.StructArray.from_arrays(parts, ["n", "set", "details"])
+        def some(part: pa.Array) -> pa.Array:
+            sets = [ngram_set(text, size) for text in as_bytes(part)]
+            columns = [pa.array(map(len, sets), pa.int64()), pa.array(map(set_key, sets), pa.int64()), details(sets)]
+            return pa.StructArray.from_arrays(columns, ["n", "set", "details"])
+
+        # A few texts at a time, so that a batch's sets never stand in memory together.
+        return pa.concat_arrays([some(texts.slice(at, TOGETHER)) for at in range(0, max(1, len(texts)), TOGETHER)])
 
     return column
 

@@ -18,8 +18,19 @@ from parcelscope.session import checkpoint_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def fit_batches(spark: SparkSession) -> None:
+    """Send texts to Python workers 1,000 at a time, unless the session sets a number itself.  Spark's own 10,000 whole
+    texts are tens of megabytes, which the JVM and the worker both hold, each more than once."""
+    if spark.conf.get(BATCH_ROWS, None) is None:
+        spark.conf.set(BATCH_ROWS, "1000")
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new folder on the cluster's shared storage for one run's intermediate tables."""
+    fit_batches(spark)
     return f"{checkpoint_dir(spark)}/llm/{name}-{uuid.uuid4().hex}"
 
 
@@ -32,6 +43,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    fit_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
