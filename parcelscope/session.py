@@ -12,12 +12,14 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(app_name: str = "parcelscope", master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
-    """A session with adaptive execution on and the UI off; ``conf`` adds or overrides settings."""
+def build_session(app_name: str = "parcelscope", master: str | None = None, conf: dict[str, str] | None = None, input_bytes: float | None = None) -> SparkSession:
+    """A session with adaptive execution on and the UI off, sized to the input by :func:`scale_conf` when its size is
+    given; ``conf`` adds or overrides settings."""
+    sized = scale_conf(input_bytes) if input_bytes else {}
     b = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         b = b.master(master)
-    for k, v in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    for k, v in {**RECOMMENDED_CONF, **sized, **(conf or {})}.items():
         b = b.config(k, v)
     return b.getOrCreate()
 
