@@ -32,7 +32,7 @@ HALF = 7
 KEY = 2 * HALF  # a key is two numbers of seven bytes, which leaves room for a code's rank in 64 bits
 CHOICES = LENGTH - KEY + 1
 PIECE = 1 << 19  # bytes of text looked at together
-RUN = 1 << 23  # bytes of text in a run
+RUN = 1 << 22  # bytes of text in a run
 MERGED = 1 << 22  # bytes of text whose suffixes one merge takes, on average
 END = 3 << 8 * HALF
 NO_ID = -(2**63)
