@@ -33,7 +33,7 @@ KEY = 2 * HALF  # a key is two numbers of seven bytes, which leaves room for a c
 CHOICES = LENGTH - KEY + 1
 PIECE = 1 << 19  # bytes of text looked at together
 RUN = 1 << 22  # bytes of text in a run
-MERGED = 1 << 22  # bytes of text whose suffixes one merge takes, on average
+MERGED = 1 << 21  # bytes of text whose suffixes one merge takes, on average
 END = 3 << 8 * HALF
 NO_ID = -(2**63)
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3], np.uint64)
@@ -330,7 +330,10 @@ def repeated_spans(docs: DataFrame, parts: int, run: int = RUN, piece: int = PIE
         schema = pa.schema([("id", pa.int64()), ("mark", pa.int32()), ("start", pa.int64()), ("stop", pa.int64())])
         spans = [pa.ipc.open_stream(s.as_py()).read_next_batch() for s in table["spans"] if len(s.as_py())]
         received = [Run(s.as_py()) for s in table["suffixes"] if len(s.as_py())]
-        return pa.Table.from_batches([*spans, *repeated(received)], schema)
+        result = pa.Table.from_batches([*spans, *repeated(received)], schema)
+        # The worker lives on for later stages, which need the memory.
+        pa.default_memory_pool().release_unused()
+        return result
 
     sent = docs.select("id", "mark", F.col("text").cast("binary").alias("text")).mapInArrow(runs, "part long, suffixes binary, spans binary")
     return sent.groupBy("part").applyInArrow(merge, SPANS)
