@@ -6,9 +6,12 @@ every text's set.
 * Candidates.  Two sets as similar as asked differ in a bounded number of n-grams.  With more fragments than that, at
   least one fragment is the same in both, so texts meet where the hashes of a whole fragment agree.  In long texts about
   four in ten fragments of a linked pair agree, so the first ``FRAGMENTS`` of them do: the chance that none does is
-  below one in 10**11.  Equal sets are one node from the start.
-* Sketches.  A set's n-grams in these fragments set the bits of a sketch by their parity.  Two sketches never differ in
-  more bits than the sets differ in n-grams, so most texts that merely share a passage are told apart without their sets.
+  below one in 10**11.  ``fragments=None`` searches by all of them, which can't miss a link.  Equal sets are one node
+  from the start.
+* Sketches.  A set's n-grams set the bits of a sketch by their parity.  Two sketches never differ in more bits than the
+  sets differ in n-grams, so texts that merely share a passage, or are a little less similar than asked, are told apart
+  without their sets.  Sets that may differ in more than ``SKETCHED`` n-grams would fill the sketch, so theirs covers
+  only the fragments in use.
 * Counting.  For a pair that is left, the n-grams in common are counted fragment by fragment and summed.
 * Large groups.  All pairs within a group of near copies would grow with its square.  Texts that share a fragment are
   compared with one hub first, the one with the most company.  Only texts that no chain of links joins by then, and
@@ -34,8 +37,9 @@ COUNTING_FRAGMENTS = 4
 CLASS_GROWTH = 1.25
 FRAGMENTS = 56
 TOGETHER = 500
-SKETCH = [f"bits{i}" for i in range(4)]
-CLASSES = "array<struct<class: bigint, share: double, bits0: bigint, bits1: bigint, bits2: bigint, bits3: bigint, fragments: array<bigint>>>"
+SKETCH = [f"bits{i}" for i in range(8)]
+SKETCHED = 128
+CLASSES = f"array<struct<class: bigint, share: double, {', '.join(f'{b}: bigint' for b in SKETCH)}, fragments: array<bigint>>>"
 
 
 def ngram_set(text: bytes, size: int) -> np.ndarray:
@@ -67,23 +71,26 @@ def fragment_count(bound: int, differing: int, percent: int) -> int:
     return differing + 3 + int(2 * differing * math.exp(-smallest / max(1, differing)))
 
 
-def fragment_classes(grams: np.ndarray, percent: int) -> Iterator[tuple[int, float, np.ndarray, np.ndarray]]:
-    """For each size class of a set: its number, the share of the n-gram order that the fragments in use cover, the
-    sketch of the n-grams there, and a hash of each fragment, whose last byte is the class."""
+def fragment_classes(grams: np.ndarray, percent: int, most: int | None = FRAGMENTS) -> Iterator[tuple[int, float, np.ndarray, np.ndarray]]:
+    """For each size class of a set: its number, the share of the n-gram order that its sketch covers, the sketch, and a
+    hash of each of the first ``most`` fragments (None: of all), whose last byte is the class."""
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(grams))])
     for number, bound in size_classes(len(grams), percent):
         differing = most_different(2 * bound, percent)
         count = fragment_count(bound, differing, percent)
-        used = min(count, FRAGMENTS)
+        used = min(count, most or count)
         place = (grams >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
         edges = np.searchsorted(place, np.arange(used + 1, dtype=np.uint64))
         filled = edges[1:] > edges[:-1]
         hashes = mixed(sums[edges[1:]] - sums[edges[:-1]] + mixed(np.arange(used, dtype=np.uint64) + np.uint64(number << 32)))
         hashes = (hashes & ~np.uint64(255)) | np.uint64(number)
-        odd = np.bincount((grams[: edges[-1]] & np.uint64(255)).astype(int), minlength=256) & 1
+        share = used / count if differing > SKETCHED else 1.0
+        sketched = grams[: edges[-1]] if share < 1 else grams
+        bits = 64 * len(SKETCH)
+        odd = np.bincount((sketched & np.uint64(bits - 1)).astype(int), minlength=bits) & 1
         # ``count - differing`` fragments agree at least; with fewer empty ones, one that agrees has n-grams.
         few_empty = used < count or (~filled).sum() < count - differing
-        yield number, used / count, np.packbits(odd.astype(np.uint8)).view(np.int64), hashes[filled] if few_empty else hashes
+        yield number, share, np.packbits(odd.astype(np.uint8)).view(np.int64), hashes[filled] if few_empty else hashes
 
 
 def set_key(grams: np.ndarray) -> int | None:
@@ -98,9 +105,11 @@ def int64_lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.array([], np.int64), *(a.view(np.int64) for a in arrays)])))
 
 
-def class_lists(sets: list[np.ndarray], percent: int) -> pa.Array:
-    """The size classes of each set as an Arrow column; sets of fewer than two n-grams are equal or not linked."""
-    found = [list(fragment_classes(grams, percent)) if len(grams) > 1 else [] for grams in sets]
+def class_lists(sets: list[np.ndarray], percent: int, most: int | None = FRAGMENTS) -> pa.Array:
+    """The size classes of each set as an Arrow column.  Above a similarity of one half, a set of one n-gram is linked
+    with its equals only, so it needs none."""
+    least = 2 if percent > 50 else 1
+    found = [list(fragment_classes(grams, percent, most)) if len(grams) >= least else [] for grams in sets]
     every = [entry for classes in found for entry in classes]
     sketches = np.array([entry[2] for entry in every], np.int64).reshape(-1, len(SKETCH))
     columns = [pa.array([e[0] for e in every], pa.int64()), pa.array([e[1] for e in every], pa.float64())]
@@ -129,14 +138,17 @@ def linked(common: str, one: str, other: str, percent: int) -> Column:
     return F.expr(f"100 * {common} >= {percent} * ({one} + {other} - {common})")
 
 
-def similar_texts(df: DataFrame, size: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
+def similar_texts(
+    df: DataFrame, size: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id", fragments: int | None = FRAGMENTS
+) -> DataFrame:
     """One row per row of ``df``: its key, ``n_ngrams`` (size of its set), ``set`` (a name that equal sets share) and
     ``component_id``, the smallest key that a chain of links reaches, its own included.
 
     Two texts are linked if the Jaccard similarity of their ``size``-word sets is at least ``percent`` / 100.  Texts
-    without words (or null) are linked with nothing.  Sets and fragments go by 64-bit hashes."""
+    without words (or null) are linked with nothing.  Sets and fragments go by 64-bit hashes.  ``fragments`` is how many
+    of a long text's fragments are searched; None takes all, at the price of a shuffle that grows with long texts."""
     read = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    first = set_column(size, lambda sets: class_lists(sets, percent), CLASSES)
+    first = set_column(size, lambda sets: class_lists(sets, percent, fragments), CLASSES)
     rows = read.select("key", first("text").alias("s")).select("key", "s.n", "s.set", F.col("s.details").alias("classes"))
     rows = stored(rows, "ngram-fragments")
     links = stored(find_links(read, rows, size, percent), "ngram-links")
@@ -186,8 +198,8 @@ def meeting_sets(rows: DataFrame) -> DataFrame:
 def may_link(percent: int) -> Column:
     """Whether the sizes and sketches of x and y allow a link.
 
-    Linked sets differ in few n-grams.  Where the sketches cover only a share of the order, that share of the differences
-    is allowed, and six standard deviations more."""
+    Linked sets differ in few n-grams, and so in few bits.  Where the sketches cover only a share of the order, that share
+    of the differences is allowed, and six standard deviations more."""
     differ = F.expr(f"(100 - {percent}) * (x.n + y.n) div (100 + {percent})")
     allowed = differ * F.col("x.share") + 6 * F.sqrt(differ * F.col("x.share") * (1 - F.col("x.share")))
     bits = sum((F.bit_count(F.col(f"x.{b}").bitwiseXOR(F.col(f"y.{b}"))) for b in SKETCH), F.lit(0))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -71,9 +72,11 @@ def as_text(column: pa.Array) -> Iterator[str]:
 
 BASE = 0x5851F42D4C957F2D
 IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+SPACE = re.compile(rb"[ \t\n\v\f\r]")
+BLOCK_BITS = 16
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The first 2**bits powers of ``BASE`` and of its inverse, modulo 2**64."""
     return tuple(
@@ -83,15 +86,25 @@ def powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_hashes(raw: bytes) -> np.ndarray:
-    """A 64-bit hash of every word of a UTF-8 text, in order: each word's bytes as a polynomial, taken from running
-    sums over the text, then mixed."""
-    if not raw:
-        return np.array([], np.uint64)
+    """A 64-bit hash of every word of a UTF-8 text, in order.  Texts are read in blocks that end where a word does, so
+    what this needs beside its result doesn't grow with the text."""
+    found, at = [np.array([], np.uint64)], 0
+    while at < len(raw):
+        gap = SPACE.search(raw, at + (1 << BLOCK_BITS))
+        end = gap.start() if gap else len(raw)
+        found.append(block_hashes(raw[at:end]))
+        at = end
+    return np.concatenate(found)
+
+
+def block_hashes(raw: bytes) -> np.ndarray:
+    """The hashes of a block's words: each word's bytes as a polynomial, taken from running sums over the block, then
+    mixed."""
     chars = np.frombuffer(raw, np.uint8)
     gap = np.concatenate([[True], IS_SPACE[chars], [True]])
     edges = np.flatnonzero(gap[1:] != gap[:-1])
     starts, ends = edges[::2], edges[1::2]
-    up, down = powers(max(16, len(raw).bit_length()))
+    up, down = powers(max(BLOCK_BITS + 1, len(raw).bit_length()))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((chars + np.uint64(1)) * up[: len(chars)])])
     return mixed((sums[ends] - sums[starts]) * down[starts])
 
