@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -45,9 +46,9 @@ SENSITIVE = {
     "token": 2, "private": 1, "access": 1, "auth": 1, "key": 1, "signing": 1, "encryption": 1, "bearer": 2,
 }
 WORD_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
-# In long random literals such words turn up by chance.
+# In long random literals such words turn up by chance, so they count by their share of the literal.
 PLACEHOLDER_WORD = re.compile(r"(?i)example|changeme|your|placeholder|xxx")
-WORDS_COUNT_BELOW = 128
+PLACEHOLDER_SHARE = 1 / 16
 PLACEHOLDER = re.compile(r"\*\*\*|<[^<>]*>|\$\{|\{\{|(?i:^(.)\1*$)")
 MIN_SCORE = 4
 
@@ -60,7 +61,7 @@ def literal_score(value: str) -> int:
     """0 to 3: for length, mixed kinds of characters and entropy; 0 for prose, paths and placeholders."""
     if len(value) < 8 or re.search(r"\s", value) or PLACEHOLDER.search(value) or "://" in value:
         return 0
-    if len(value) < WORDS_COUNT_BELOW and PLACEHOLDER_WORD.search(value):
+    if sum(map(len, PLACEHOLDER_WORD.findall(value))) > PLACEHOLDER_SHARE * len(value):
         return 0
     entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
     kinds = sum(bool(re.search(kind, value)) for kind in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
@@ -79,36 +80,58 @@ def base_spans(text: str) -> Iterator[tuple[int, int, str]]:
         yield m.start(), m.end(), "hex"
 
 
+def is_code(value: str, following: str) -> bool:
+    """Whether a value without quotes is a call, an item of something, or a name made of words, not a literal."""
+    words = WORD_PARTS.findall(value)
+    return following in ("(", "[") or bool(NAME.fullmatch(value) and not re.search(r"\d", value) and sum(map(len, words)) >= 3 * len(words))
+
+
+def reached_scores(names: set[str], sources: dict[str, set[str]]) -> dict[str, int]:
+    """The highest score of the names that each name's value reaches, its own included.  Names are taken from the most
+    sensitive one down and followed back to where their values come from, so each is visited once."""
+    best: dict[str, int] = {}
+    for score, name in sorted(((name_score(n), n) for n in names), reverse=True):
+        ahead = [name] if name not in best else []
+        while ahead:
+            name = ahead.pop()
+            if name not in best:
+                best[name] = score
+                ahead.extend(sources.get(name, ()))
+    return best
+
+
 def literal_spans(text: str) -> Iterator[tuple[int, int, str]]:
     """Literals that reach a sensitive name, directly or through other names."""
-    literals: dict[str, list[tuple[int, int]]] = {}
-    passed_on: dict[str, set[str]] = {}
+    literals: list[tuple[str, int, int, bool]] = []
+    sources: dict[str, set[str]] = {}
     for m in ASSIGNMENT.finditer(text):
         group = next((g for g in ("literal", "bare", "content") if m[g] is not None), None)
         # What stands between a name and its value may be a type or another name.
         for name in [m["name"] or m["tag"], *NAME.findall(m["more"] or "")] if group else []:
-            literals.setdefault(name, []).append(m.span(group))
+            code = group == "bare" and is_code(m["bare"], text[m.end() : m.end() + 1])
+            literals.append((name, *m.span(group), code))
             if group == "bare":
-                passed_on.setdefault(m["bare"], set()).add(name)
-    for name, spans in literals.items():
-        good = [(a, b) for a, b in spans if literal_score(text[a:b])]
-        if not good:
-            continue
-        reached, ahead = {name}, [name]
-        while ahead:
-            ahead = [n for n in set().union(*(passed_on.get(x, ()) for x in ahead)) if n not in reached]
-            reached.update(ahead)
-        sensitive = max(map(name_score, reached))
-        for a, b in good:
-            if sensitive >= 2 and sensitive + literal_score(text[a:b]) >= MIN_SCORE:
-                yield a, b, "literal"
+                sources.setdefault(name, set()).add(m["bare"])
+    best = reached_scores({name for name, *_ in literals}, sources)
+    for name, a, b, code in literals:
+        if best[name] >= 2 and not code and (score := literal_score(text[a:b])) and best[name] + score >= MIN_SCORE:
+            yield a, b, "literal"
 
 
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
-    """All spans by start, then kind.  A literal that a fixed pattern already covers in part isn't reported again."""
-    spans = list(base_spans(text))
+    """All spans by start, then kind.  A literal that fixed patterns cover as a whole isn't reported again."""
+    spans = sorted(base_spans(text))
     if "=" in text or ":" in text or "</" in text:
-        spans += [s for s in set(literal_spans(text)) if not any(s[0] < b and a < s[1] for a, b, _ in spans)]
+        covered: list[list[int]] = []
+        for a, b, _ in spans:
+            if covered and a <= covered[-1][1]:
+                covered[-1][1] = max(b, covered[-1][1])
+            else:
+                covered.append([a, b])
+        for a, b, kind in set(literal_spans(text)):
+            before = bisect_right(covered, a, key=lambda c: c[0])
+            if not before or covered[before - 1][1] < b:
+                spans.append((a, b, kind))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 

@@ -133,7 +133,9 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
                         held = []
             yield pa.RecordBatch.from_pylist(held, schema)
 
-    return manifest.select("file").repartition("file").mapInArrow(read, RECORDS)
+    # The list of files is small, so without a number adaptive execution would give all archives to one task.
+    tasks = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return manifest.select("file").repartition(tasks, "file").mapInArrow(read, RECORDS)
 
 
 def parse(file: gzip.GzipFile) -> Iterator[dict]:
