@@ -99,17 +99,17 @@ def find_personal_data(df: DataFrame, text: str = "text") -> DataFrame:
         spans(searched, CANDIDATE, "", "[0-9@:]|[(\\[]at[)\\]]"),
         lambda c: (F.size(possible_kinds(c["value"])) > 0) & ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])),
     )
-    rows = rows.withColumn("instances", F.concat("base", unseen))
-    around = F.transform("instances", lambda s: F.struct(s["kind"], s["start"], s["end"], s["value"], contexts(searched, s).alias("contexts")))
-    rows = stored(rows.withColumn("instances", around).drop(text), "personal-data")
-    instances = rows.select("__row", F.inline("instances")).withColumn("context", F.explode("contexts")).drop("contexts")
+    rows = rows.withColumn("__instances", F.concat("base", unseen))
+    around = F.transform("__instances", lambda s: F.struct(s["kind"], s["start"], s["end"], s["value"], contexts(searched, s).alias("contexts")))
+    rows = stored(rows.withColumn("__instances", around).drop(text), "personal-data")
+    instances = rows.select("__row", F.inline("__instances")).withColumn("context", F.explode("contexts")).drop("contexts")
     discovered = unseen_identifiers(stored(instances, "identifiers"))
-    more = discovered.groupBy("__row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("more"))
+    more = discovered.groupBy("__row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("__more"))
     plain = F.transform("base", lambda s: F.struct(s["kind"], s["start"], s["end"]))
-    both = F.concat(plain, F.coalesce("more", F.expr("cast(array() AS array<struct<kind: string, start: int, end: int>>)")))
+    both = F.concat(plain, F.coalesce("__more", F.expr("cast(array() AS array<struct<kind: string, start: int, end: int>>)")))
     order = F.transform(both, lambda s: F.struct(F.array_position(F.array(*map(F.lit, KINDS)), s["kind"]).alias("k"), s["start"], s["end"], s["kind"]))
     found = F.transform(F.array_sort(order), lambda s: F.struct(s["kind"], s["start"], s["end"]))
-    return rows.join(more, "__row", "left").withColumns({"base": plain, "found": found}).drop("__row", "more", "instances")
+    return rows.join(more, "__row", "left").withColumns({"base": plain, "found": found}).drop("__row", "__more", "__instances")
 
 
 def possible_kinds(value: Column) -> Column:
