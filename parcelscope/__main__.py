@@ -17,7 +17,8 @@ import importlib
 JOB_MODULES = (
     "parcelscope.plans.delivery", "parcelscope.plans.sellers", "parcelscope.plans.geography",
     "parcelscope.plans.tables", "parcelscope.plans.quality", "parcelscope.plans.features",
-    "parcelscope.plans.models", "parcelscope.plans.alerts", "parcelscope.plans.backtest", "parcelscope.plans.payments", "parcelscope.plans.sql", "parcelscope.streaming.orders",
+    "parcelscope.plans.models", "parcelscope.plans.alerts", "parcelscope.plans.backtest", "parcelscope.plans.payments", "parcelscope.plans.exports",
+    "parcelscope.plans.forecasts", "parcelscope.plans.sql", "parcelscope.streaming.orders",
     "parcelscope.streaming.scoring",
 )
 

@@ -7,6 +7,7 @@ declared schema binds columns by name; a missing input raises.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,11 +51,14 @@ def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
 
     Every field is read as text first (quotes escaped by doubling, commas and line breaks inside quoted
     fields kept, leading zeros kept), then numeric columns are converted; text that is not a number becomes
-    NULL.  A declared column missing from the header raises."""
+    NULL.  A field with nothing in it is NULL, and one of two quotes is empty text.  A declared column missing from the
+    header raises.  As fields may hold line breaks, one task reads each file: large exports should come as a folder of files."""
     schema = RAW_SCHEMAS[name]
     text = (
         spark.read.option("header", True).option("inferSchema", False).option("multiLine", True)
-        .option("escape", '"').option("mode", "FAILFAST").csv(path)
+        .option("escape", '"').option("mode", "FAILFAST")
+        # The reader takes text equal to this mark for NULL, so the mark is new each time and no export can hold it.
+        .option("nullValue", uuid.uuid4().hex).csv(path)
     )
     missing = [f.name for f in schema.fields if f.name not in text.columns]
     if missing:
