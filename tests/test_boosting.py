@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import tempfile
 
+import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
 
+from parcelscope.operators import boosting as B
 from parcelscope.plans import models as M
 from tests.conftest import data_dir
 
@@ -56,3 +61,33 @@ def test_shuffle_partitions_do_not_change_the_forest(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert found[0] == found[1]
+
+
+@pytest.fixture(scope="module")
+def invented(spark):
+    """Made-up rows: three measures, two indicators and a label that depends on them and on chance."""
+    u = [F.rand(i) for i in range(6)]
+    x = F.array(u[0], F.floor(u[1] * 9).cast("double"), u[2] * u[2], (u[3] < 0.3).cast("double"), (u[3] > 0.6).cast("double"))
+    rows = spark.range(3000, numPartitions=3).select("id", x.alias("x"), u[4].alias("luck"))
+    label = (F.col("x")[0] + F.col("x")[1] / 9 + F.col("x")[3] + F.col("luck") > 1.6).cast("double")
+    return rows.select("id", array_to_vector("x").alias("features"), label.alias("label"), (1 + 2 * label).alias("weight")).checkpoint()
+
+
+def test_trees_are_those_of_sparks_own_boosting(invented):
+    ours = B.boosted_trees(invented, 8, 4, 0.1, 1)
+    sparks = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.1, weightCol="weight", seed=1).fit(invented)
+    margins = [
+        np.array([r[0] for r in m.transform(invented).orderBy("id").select(vector_to_array("rawPrediction")[1]).collect()]) for m in (ours, sparks)
+    ]
+    assert np.abs(margins[0] - margins[1]).max() < 1e-6
+
+
+def test_rows_spread_over_tasks_give_the_same_trees_in_few_jobs(spark, invented, monkeypatch):
+    alone = B.boosted_trees(invented, 12, 4, 0.1, 1, save_every=6)
+    monkeypatch.setattr(B, "ROWS_A_PARTITION", 1000)
+    spark.sparkContext.setJobGroup("spread-boosting", "")
+    together = B.boosted_trees(invented, 12, 4, 0.1, 1, save_every=6)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("spread-boosting")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert together.toDebugString.split("\n", 1)[1] == alone.toDebugString.split("\n", 1)[1]
+    assert len(jobs) < 48  # one job for each level of each tree would be 48
