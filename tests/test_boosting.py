@@ -91,3 +91,11 @@ def test_rows_spread_over_tasks_give_the_same_trees_in_few_jobs(spark, invented,
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert together.toDebugString.split("\n", 1)[1] == alone.toDebugString.split("\n", 1)[1]
     assert len(jobs) < 48  # one job for each level of each tree would be 48
+
+
+def test_tasks_need_not_run_at_once(spark, invented, monkeypatch):
+    alone = B.boosted_trees(invented, 2, 3, 0.1, 1)
+    monkeypatch.setattr(B, "ROWS_A_PARTITION", 300)
+    monkeypatch.setattr(B, "task_slots", lambda spark: 2 * spark.sparkContext.defaultParallelism)
+    spread = B.boosted_trees(invented, 2, 3, 0.1, 1)
+    assert spread.toDebugString.split("\n", 1)[1] == alone.toDebugString.split("\n", 1)[1]
