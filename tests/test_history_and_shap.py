@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import time
 
 import numpy as np
 import pytest
@@ -100,3 +101,12 @@ def test_tree_shap_matches_brute_force():
                     w = math.factorial(k) * math.factorial(nf - k - 1) / math.factorial(nf)
                     brute[r, i] += w * (v(x[r], set(s) | {i}) - v(x[r], set(s)))
     assert np.allclose(brute, phi, atol=1e-12)
+
+
+def test_deep_trees_are_explained_in_little_time():
+    rng = np.random.default_rng(1)
+    tree, x = _random_tree(rng, 10, 30), rng.normal(size=(2000, 30))
+    start = time.process_time()
+    phi = ensemble_shap([tree], x, 30)
+    assert time.process_time() - start < 1.3
+    assert np.allclose(ensemble_expected([tree]) + phi.sum(1), ensemble_margin([tree], x))
