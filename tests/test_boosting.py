@@ -99,3 +99,8 @@ def test_tasks_need_not_run_at_once(spark, invented, monkeypatch):
     monkeypatch.setattr(B, "task_slots", lambda spark: 2 * spark.sparkContext.defaultParallelism)
     spread = B.boosted_trees(invented, 2, 3, 0.1, 1)
     assert spread.toDebugString.split("\n", 1)[1] == alone.toDebugString.split("\n", 1)[1]
+
+
+def test_partitions_grow_slower_than_the_rows(spark):
+    sizes = [B.fixed_layout(spark.range(n), "id").rdd.getNumPartitions() for n in (3_000, 300_000, 4_800_000)]
+    assert sizes == [1, 4, 18]
