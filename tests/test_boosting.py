@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -104,3 +105,19 @@ def test_tasks_need_not_run_at_once(spark, invented, monkeypatch):
 def test_partitions_grow_slower_than_the_rows(spark):
     sizes = [B.fixed_layout(spark.range(n), "id").rdd.getNumPartitions() for n in (3_000, 300_000, 4_800_000)]
     assert sizes == [1, 4, 18]
+
+
+def test_few_passes_count_the_bins_of_many_features():
+    """Made-up rows: two measures, thirty indicators of one state each, and one indicator beside them."""
+    draw = np.random.default_rng(7)
+    n, states = 500, 30
+    x = np.column_stack([draw.random(n), draw.integers(0, 9, n), np.eye(states + 1)[draw.integers(0, states + 1, n)][:, 1:], draw.random(n) < 0.4])
+    cuts = [B.cut_points(column, np.ones(n)) for column in x.T]
+    batch = pa.RecordBatch.from_pydict({"x": x.tolist(), "side": [1.0, -1.0] * (n // 2), "weight": [1.0, 2.0] * (n // 2), "margin": [0.0] * n})
+    rows = B.BinnedRows(iter([batch.slice(0, 200), batch.slice(200)]), cuts, 2.0**-30)
+    assert len(rows.codes) == 2
+    rows.start(True)
+    counts = rows.histograms(B.GrowingTree(cuts))[0, 0]
+    weight = np.array([1.0, 2.0] * (n // 2))
+    bins = [np.bincount(np.searchsorted(c, column), weight, B.BINS) for c, column in zip(cuts[:2], x.T)]
+    assert counts.tolist() == np.concatenate([[weight.sum()], *bins, weight @ x[:, 2:]]).tolist()
