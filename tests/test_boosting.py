@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+import threading
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -121,3 +123,16 @@ def test_few_passes_count_the_bins_of_many_features():
     weight = np.array([1.0, 2.0] * (n // 2))
     bins = [np.bincount(np.searchsorted(c, column), weight, B.BINS) for c, column in zip(cuts[:2], x.T)]
     assert counts.tolist() == np.concatenate([[weight.sum()], *bins, weight @ x[:, 2:]]).tolist()
+
+
+def test_models_are_fitted_side_by_side(spark, monkeypatch):
+    together = threading.Barrier(len(M.MODEL_ORDER))
+
+    def fit(name, *_):
+        together.wait(timeout=20)
+        return {"auc": 0.5, "precision": 0.5, "recall": 0.5, "f1": len(name) / 100}
+
+    monkeypatch.setattr(M, "training_data", lambda *_: SimpleNamespace(feature_names=[], vocab=M.Vocabulary((), ()), medians={}))
+    monkeypatch.setattr(M, "fit_model", fit)
+    done = M.train_all(spark, data_dir("sf0.01"), SMALL, store=M.ModelStore(spark, tempfile.mkdtemp(prefix="run-side-")))
+    assert list(done.results) == list(M.MODEL_ORDER) and done.meta.winner == "random_forest"
