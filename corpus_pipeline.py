@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelscope.llm import bpe, exact_dedup, mixing, ngram_join, quality
-from parcelscope.llm.shared import read_table, stored, word_count
+from parcelscope.llm.shared import join_few, read_table, stored, word_count
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,8 +30,8 @@ def dissimilar_documents(spark: SparkSession, docs: DataFrame, folder: str) -> D
     rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("__row").alias("row"))
     groups = ngram_join.similar_texts(rows.withColumn("__key", key), size=5, percent=80, key="__key")
-    copies = groups.where("__key.row != component_id.row").select(F.col("__key.row").alias("__row"))
-    return rows.join(stored(copies, "near-copies"), "__row", "left_anti").select(docs.columns)
+    copies = groups.where("__key.row != component_id.row").select(F.col("__key.row").alias("__row"), F.lit(True).alias("__copy"))
+    return join_few(rows, stored(copies, "near-copies"), "__row").where("__copy IS NULL").select(docs.columns)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelscope.llm.shared import among, stored
+from parcelscope.llm.shared import among, join_few, stored
 
 BEGINNING = 256
 
@@ -41,7 +41,7 @@ def mark_duplicates(df: DataFrame, text: str = "text", key: str = "doc_id", keep
     last = F.max(F.struct(F.col(key).alias("id"), "__row"))
     groups = hashed.groupBy("__whole").agg(F.count("*").alias("group_size"), last.alias("__last")).where("group_size > 1")
     return (
-        hashed.join(stored(groups, "copies"), "__whole", "left")
+        join_few(hashed, stored(groups, "copies"), "__whole")
         .withColumns(
             {
                 "keep_id": F.when(F.col("group_size").isNull(), F.col(key)).otherwise(F.col("__last.id")),

@@ -86,7 +86,8 @@ def mix(df: DataFrame, size: str, source: str = "source", key: str = "doc_id", s
         "mix-copies",
     )
     same = F.col(key).eqNullSafe(F.col("__of_key")) & F.col(size).eqNullSafe(F.col("__of_size"))
-    out = df.join(decided, same & F.col(source).eqNullSafe(F.col("__of_source"))).drop("__of_source", "__of_key", "__of_size")
+    # There are about as many decisions as rows, so they are never worth a broadcast.
+    out = df.join(decided.hint("merge"), same & F.col(source).eqNullSafe(F.col("__of_source"))).drop("__of_source", "__of_key", "__of_size")
     return out.join(F.broadcast(plan.select("of", "source_size", "target")), F.col(source).eqNullSafe(F.col("of"))).drop("of")
 
 

@@ -15,7 +15,8 @@ every text's set.
 * Counting.  For a pair that is left, the n-grams in common are counted fragment by fragment and summed.
 * Large groups.  All pairs within a group of near copies would grow with its square.  Texts that share a fragment are
   compared with one hub first, the one with the most company.  Only texts that no chain of links joins by then, and
-  whose sketches allow a link, are compared with each other, so no link between components is lost.
+  whose sketches allow a link, are compared with each other, so no link between components is lost.  Where two texts
+  share several fragments in a row, they are compared for the first of them only.
 """
 
 from __future__ import annotations
@@ -171,30 +172,47 @@ def similar_texts(
 def find_links(texts: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) between set names that join the same components as all links would."""
     members = stored(meeting_sets(rows), "ngram-members")
-    company = members.groupBy("set").agg(F.sum("company").alias("total"))
+    # Company counts within a size class: what a set shares in other classes says nothing about this one's members.
+    classed = members.withColumn("class", fragment_class())
+    company = classed.groupBy("set", "class").agg(F.sum("company").alias("total"))
     side = F.struct("set", "n", "share", *SKETCH)
-    hubs = members.join(company, "set").groupBy("fragment").agg(F.max(F.struct("total", side.alias("x")))["x"].alias("x"))
+    hubs = classed.join(company, ["set", "class"]).groupBy("fragment").agg(F.max(F.struct("total", side.alias("x")))["x"].alias("x"))
     pairs = members.select("fragment", side.alias("y")).join(hubs, "fragment").where("x.set != y.set").where(may_link(percent))
     links = stored(counted_links(texts, rows, pairs, size, percent), "ngram-links")
     near = components(links).withColumnRenamed("node", "set")
-    apart = members.join(near, "set", "left").select("fragment", F.coalesce("component", "set").alias("component"), side.alias("y"))
-    others = apart.select("fragment", F.col("component").alias("other"), F.col("y").alias("x"))
-    pairs = apart.join(others, "fragment").where("x.set < y.set AND component != other").where(may_link(percent))
+    pairs = pairs_apart(members, near, percent)
     return links.union(counted_links(texts, rows, pairs, size, percent))
 
 
+def pairs_apart(members: DataFrame, near: DataFrame, percent: int) -> DataFrame:
+    """The pairs (x, y) of sets that share a fragment, may be linked and aren't in one component of ``near`` yet.  A pair
+    comes once for each run of fragments that it shares."""
+    side = F.struct("set", "n", "share", *SKETCH)
+    apart = members.join(near, "set", "left").select("fragment", "before", F.coalesce("component", "set").alias("component"), side.alias("y"))
+    others = apart.select("fragment", F.col("before").alias("before_other"), F.col("component").alias("other"), F.col("y").alias("x"))
+    pairs = apart.join(others, "fragment").where("x.set < y.set AND component != other")
+    # Two sets that also share the fragment before this one have met there.
+    return pairs.where("coalesce(before != before_other, true)").where(may_link(percent))
+
+
 def meeting_sets(rows: DataFrame) -> DataFrame:
-    """(fragment, company, set, n, share, sketch) of every distinct set at every fragment that others have too."""
+    """(fragment, before, company, set, n, share, sketch) of every distinct set at every fragment that others have too.
+    ``before`` is the fragment that precedes it in the set's size class, null for the first."""
     sets = rows.where("set IS NOT NULL").groupBy("set").agg(F.first("n").alias("n"), F.first("classes").alias("classes"))
     sets = stored(sets, "ngram-distinct")
     # Both uses of the fragments read the same shuffle.
-    fragments = sets.select("set", F.explode(F.flatten("classes.fragments")).alias("fragment")).repartition("fragment")
+    chained = "transform(fragments, (f, i) -> struct(f AS fragment, if(i > 0, fragments[i - 1], null) AS before))"
+    fragments = sets.select("set", F.explode("classes.fragments").alias("fragments")).select("set", F.expr(f"inline({chained})")).repartition("fragment")
     shared = fragments.groupBy("fragment").agg(F.count("*").alias("company")).where("company > 1")
     sketches = sets.select("set", "n", F.inline("classes")).drop("fragments")
-    members = fragments.join(shared, "fragment").withColumn("class", F.col("fragment").bitwiseAND(F.lit(255)))
+    members = fragments.join(shared, "fragment").withColumn("class", fragment_class())
     return members.join(sketches, ["set", "class"]).drop("class")
 
 
+def fragment_class() -> Column:
+    return F.col("fragment").bitwiseAND(F.lit(255))
+
+
 def may_link(percent: int) -> Column:
     """Whether the sizes and sketches of x and y allow a link.
 
