@@ -136,3 +136,16 @@ def test_models_are_fitted_side_by_side(spark, monkeypatch):
     monkeypatch.setattr(M, "fit_model", fit)
     done = M.train_all(spark, data_dir("sf0.01"), SMALL, store=M.ModelStore(spark, tempfile.mkdtemp(prefix="run-side-")))
     assert list(done.results) == list(M.MODEL_ORDER) and done.meta.winner == "random_forest"
+
+
+def test_trees_are_saved_while_the_next_ones_grow(invented, monkeypatch):
+    growing, grow, met = threading.Event(), B.grow, []
+
+    def noted(rows, cuts, tasks, unit, start, *more):
+        if start:
+            growing.set()
+        return grow(rows, cuts, tasks, unit, start, *more)
+
+    monkeypatch.setattr(B, "grow", noted)
+    B.boosted_trees(invented, 4, 2, 0.1, 1, save_every=2, save=lambda model: met.append(growing.wait(60)))
+    assert met == [True, True]
