@@ -149,3 +149,13 @@ def test_trees_are_saved_while_the_next_ones_grow(invented, monkeypatch):
     monkeypatch.setattr(B, "grow", noted)
     B.boosted_trees(invented, 4, 2, 0.1, 1, save_every=2, save=lambda model: met.append(growing.wait(60)))
     assert met == [True, True]
+
+
+def test_training_rows_are_ready_before_their_medians(spark, monkeypatch):
+    ready, find = threading.Event(), M.exact_percentiles
+    monkeypatch.setattr(M, "exact_percentiles", lambda *asked: ready.wait(60) and find(*asked))
+    store = M.ModelStore(spark, tempfile.mkdtemp(prefix="run-medians-"))
+    data = M.training_data(spark, data_dir("sf0.01"), SMALL, store, "early")
+    assert not data.pending.done()
+    ready.set()
+    assert set(data.medians) == set(SMALL.numerics) and store.finished("early", "rows")["medians"] == data.medians
